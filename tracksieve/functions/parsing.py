@@ -16,22 +16,26 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _CONTENT_THEN_COMMA = rf'"?+((?<="){_QUOTED_CONTENT}|[^,]*+)"?+,'
 
 
-def text_or_null(name: str) -> Column:
+def text_or_null_sql(name: str) -> str:
     """The text unchanged, or null if it is empty."""
-    return F.expr(f"nullif({quoted(name)}, '')")
+    return f"CASE WHEN {quoted(name)} != '' THEN {quoted(name)} END"
 
 
-def whole_number(name: str) -> Column:
+def whole_number_sql(name: str) -> str:
     """Digits with an optional sign and padding, as a 32-bit integer."""
     raw = quoted(name)
-    return F.expr(f"CASE WHEN {raw} RLIKE r'{_WHOLE_NUMBER}' THEN try_cast({raw} AS int) END")
+    return f"CASE WHEN {raw} RLIKE r'{_WHOLE_NUMBER}' THEN try_cast({raw} AS int) END"
 
 
-def finite_number(name: str) -> Column:
-    """A finite number in decimal or exponent notation, with optional padding, as a double."""
+def decimal_number_sql(name: str) -> str:
+    """A number in decimal or exponent notation, with optional padding, as a double."""
     raw = quoted(name)
-    value = f"CASE WHEN {raw} RLIKE r'{_DECIMAL_NUMBER}' THEN try_cast({raw} AS double) END"
-    return F.expr(f"nullif(nullif({value}, double('inf')), double('-inf'))")
+    return f"CASE WHEN {raw} RLIKE r'{_DECIMAL_NUMBER}' THEN try_cast({raw} AS double) END"
+
+
+def finite_or_null_sql(name: str) -> str:
+    """A double unchanged, or null if it overflowed."""
+    return f"CASE WHEN abs({quoted(name)}) < double('inf') THEN {quoted(name)} END"
 
 
 def csv_fields(name: str) -> Column:

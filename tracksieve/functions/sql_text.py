@@ -4,6 +4,8 @@ Wide expressions are written as SQL text: one string reaches the JVM in one call
 same tree built from Column operators takes several calls for each node.
 """
 
+import math
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier, whatever characters it holds."""
@@ -12,7 +14,7 @@ def quoted(name: str) -> str:
 
 def double(value: float) -> str:
     """A double constant with every bit of ``value``."""
-    return f"double('{float(value)!r}')"
+    return f"{float(value)!r}d" if math.isfinite(value) else f"double('{float(value)}')"
 
 
 def text(value: str) -> str:

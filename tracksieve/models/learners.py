@@ -86,7 +86,7 @@ class Boosting:
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.input_share)),
             # A lost executor then costs at most this many trees' worth of recomputation.
-            checkpointInterval=5,
+            checkpointInterval=10,
             seed=seed,
         )
 

@@ -16,10 +16,10 @@ from tracksieve.operators.splitting import ClassCounts
 from tracksieve.session import materialize
 from tracksieve.sources.files import read_document, write_document
 
-# Training makes a pass for every tree level, so very small tasks are mostly overhead, while
-# very large ones no longer fit the cache.
-_MIN_TASK_ROWS = 4_000
-_MAX_TASK_ROWS = 500_000
+# Every pass of the training scans each task's rows and then merges one histogram per task. A
+# histogram costs about as much as this many rows, and the sum is least at the square root.
+_ROWS_PER_HISTOGRAM = 3_000
+_MAX_TASK_ROWS = 1_000_000
 
 
 def weight_column(weights: ClassWeights) -> Column:
@@ -35,11 +35,10 @@ def _with_inputs(tracks: DataFrame, components: Components) -> DataFrame:
 def _arranged(examples: DataFrame, rows: int) -> DataFrame:
     """Store the examples in an order that depends only on their ids.
 
-    Spark ML samples by position, so this makes a model independent of the input's file layout,
-    and lets a recomputed task draw the same rows again.
+    Spark ML samples by position, so this makes a model independent of the input's file layout
+    and of the cluster's size, and lets a recomputed task draw the same rows again.
     """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS))
+    tasks = max(2, math.isqrt(rows // _ROWS_PER_HISTOGRAM), math.ceil(rows / _MAX_TASK_ROWS))
     ordered = examples.repartition(tasks, "track_id").sortWithinPartitions("track_id")
     return materialize(ordered.drop("track_id"))
 

@@ -7,7 +7,13 @@ first complete listing of its track, and it must be in range.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracksieve.functions.parsing import finite_number, text_or_null, whole_number
+from tracksieve.functions.parsing import (
+    decimal_number_sql,
+    finite_or_null_sql,
+    text_or_null_sql,
+    whole_number_sql,
+)
+from tracksieve.functions.sql_text import quoted
 from tracksieve.functions.validity import (
     first_missing_field,
     first_outlying_field,
@@ -24,14 +30,17 @@ def type_fields(raw: DataFrame) -> DataFrame:
     Other columns pass through. The numbers come out of a one-row generator, because Spark would
     otherwise copy their parsing into every later filter that mentions them.
     """
-    numbers = F.struct(
-        whole_number("popularity").alias("popularity"),
-        *(finite_number(name).alias(name) for name in AUDIO),
-    )
-    return raw.select(
-        *(name for name in raw.columns if name not in TRACK_FIELDS),
-        *(text_or_null(name).alias(name) for name in present(raw, TEXT_FIELDS)),
-        F.inline(F.array(numbers)),
+    numbers = [
+        f"{whole_number_sql('popularity')} AS popularity",
+        *(f"{decimal_number_sql(name)} AS {name}" for name in AUDIO),
+    ]
+    return raw.selectExpr(
+        *(quoted(name) for name in raw.columns if name not in TRACK_FIELDS),
+        *(f"{text_or_null_sql(name)} AS {name}" for name in present(raw, TEXT_FIELDS)),
+        f"inline(array(struct({', '.join(numbers)})))",
+    ).selectExpr(
+        f"* EXCEPT ({', '.join(AUDIO)})",
+        *(f"{finite_or_null_sql(name)} AS {name}" for name in AUDIO),
     )
 
 
@@ -46,7 +55,7 @@ def _first_listing(typed: DataFrame, eligible: Column, *aggregates: Column) -> D
     ``row_id`` is unique, so the columns can be picked one by one. That lets Spark prune unused
     ones from the scan and the shuffle.
     """
-    values = [name for name in typed.columns if name != "track_id"]
+    values = [quoted(name) for name in typed.columns if name != "track_id"]
     return (
         typed.withColumn("_place", F.when(eligible, F.col("row_id")))
         .groupBy("track_id")

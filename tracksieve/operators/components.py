@@ -120,9 +120,10 @@ class Components:
         return replace(self, loadings=self.loadings[:count], variances=self.variances[:count])
 
     def project(self, rows: DataFrame) -> DataFrame:
-        """Add each row's scores, centered on the means that the components were fitted with."""
+        """Add each row's scores, centered on the fitted means. A null counts as the mean."""
         centered = [
-            f"({quoted(name)} - {double(mean)})" for name, mean in zip(self.columns, self.means)
+            f"coalesce({quoted(name)} - {double(mean)}, 0d)"
+            for name, mean in zip(self.columns, self.means)
         ]
         scores = (
             " + ".join(f"{value} * {double(weight)}" for value, weight in zip(centered, axis))

@@ -1,6 +1,6 @@
 """Descriptive reports: how likes are spread over features, genres and artists."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracksieve.functions.sql_text import double, quoted, text
@@ -13,6 +13,9 @@ from tracksieve.rules import MAX_POPULARITY
 from tracksieve.schema import feature_columns, feature_name
 
 _DECILES = 10
+# The histogram suits standardized values. Others crowd into fewer bins, which only costs time.
+_BINS = 2_048
+_BINS_PER_DEVIATION = 256
 
 
 def _feature_values(handoff: DataFrame) -> DataFrame:
@@ -47,23 +50,57 @@ def threshold_sweep(tracks: DataFrame) -> DataFrame:
     )
 
 
+def _decile_sql(smaller_rows: str) -> str:
+    return f"int(1 + {_DECILES} * ({smaller_rows}) DIV tracks_total)"
+
+
+def _bins_on_boundaries(binned: DataFrame) -> list[int]:
+    """The bins whose first and last row would fall in different deciles: up to nine a feature."""
+    feature = Window.partitionBy("place")
+    crossed = (
+        binned.groupBy("place", "bin")
+        .count()
+        .withColumn("tracks_so_far", F.sum("count").over(feature.orderBy("bin")))
+        .withColumn("tracks_total", F.sum("count").over(feature))
+        .where(f"{_decile_sql('tracks_so_far - count')} < {_decile_sql('tracks_so_far - 1')}")
+    )
+    return [row.bin for row in crossed.collect()]
+
+
 def like_rate_by_decile(handoff: DataFrame) -> DataFrame:
-    """The share of liked tracks in each exact decile of each feature; ties share a decile."""
-    spans = (
-        _feature_values(handoff)
-        .groupBy("feature", "value")
-        .agg(F.count("*").alias("tracks"), F.sum("liked").alias("liked_tracks"))
+    """The share of liked tracks in each exact decile of each feature; ties share a decile.
+
+    A histogram first shows which bins hold a boundary. Only their values are put in order one by
+    one; every other bin lies within one decile and is shuffled as a single row.
+    """
+    columns = feature_columns(handoff)
+    names = ", ".join(text(feature_name(name)) for name in columns)
+    values = ", ".join(f"double({quoted(name)})" for name in columns)
+    step = f"int(least(greatest(value * {_BINS_PER_DEVIATION} + {_BINS // 2}, 0), {_BINS - 1}))"
+    binned = (
+        handoff.selectExpr("liked", f"posexplode(array({values})) AS (place, value)")
+        .where("value IS NOT NULL")
+        .selectExpr("*", f"place * {_BINS} + {step} AS bin")
+    )
+    on_boundary = f"bin IN ({', '.join(map(str, _bins_on_boundaries(binned))) or 'NULL'})"
+    spans = binned.groupBy("place", "bin", F.expr(f"if({on_boundary}, value, 0) AS exact")).agg(
+        F.expr("count(*) AS tracks"),
+        F.expr("sum(liked) AS liked_tracks"),
+        F.expr("min(value) AS min_value"),
+        F.expr("max(value) AS max_value"),
     )
-    decile = f"int(1 + {_DECILES} * (tracks_so_far - tracks) DIV tracks_total)"
     return (
-        running_totals(spans, ["feature"], ["value"], ["tracks"])
-        .groupBy("feature", F.expr(decile).alias("decile"))
+        running_totals(spans, ["place"], ["min_value"], ["tracks"])
+        .groupBy(
+            F.expr(f"array({names})[place] AS feature"),
+            F.expr(f"{_decile_sql('tracks_so_far - tracks')} AS decile"),
+        )
         .agg(
             F.expr("sum(tracks) AS tracks"),
             F.expr("sum(liked_tracks) AS liked_tracks"),
             F.expr("sum(liked_tracks) / sum(tracks) AS like_rate"),
-            F.expr("min(value) AS min_value"),
-            F.expr("max(value) AS max_value"),
+            F.expr("min(min_value) AS min_value"),
+            F.expr("max(max_value) AS max_value"),
         )
     )
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracksieve.rules import FOLDS, SEED, TEST_SIZE
@@ -107,14 +107,18 @@ def _find_cuts(
     return ClassCounts(sizes[0], sizes[1]), cuts
 
 
-def _cuts_passed(cuts: dict[int, list[str]]) -> Column:
-    """How many of its class's cuts lie at or before a track's place."""
-    terms = [
-        f"int(liked = {label} AND _place >= string(X'{cut.encode().hex()}'))"
+def _reaches_sql(cuts: dict[int, list[str]], index: int) -> str:
+    """The condition that a track lies at or beyond its class's cut of this index."""
+    # A place holds an id, which may be any text; hex digits need no escaping.
+    by_class = [
+        f"WHEN {label} THEN string(X'{places[index].encode().hex()}')"
         for label, places in cuts.items()
-        for cut in places
     ]
-    return F.expr(" + ".join(["0", *terms]))
+    return f"_place >= CASE liked {' '.join(by_class)} END" if by_class else "false"
+
+
+def _fold_sql(cuts: dict[int, list[str]], folds: int) -> str:
+    return " + ".join(["0", *(f"int({_reaches_sql(cuts, index)})" for index in range(folds - 1))])
 
 
 @dataclass(frozen=True)
@@ -148,14 +152,11 @@ def split_by_class(
         return [math.floor(size * share) * fold // folds for fold in range(1, folds + 1)]
 
     sizes, cuts = _find_cuts(tracks, seed, fold_ends)
-    assigned = (
-        _with_place(tracks, seed)
-        .withColumn("_part", _cuts_passed(cuts))
-        .selectExpr(
-            "* EXCEPT (_place, _part)",
-            f"if(_part < {folds}, 'train', 'test') AS split_name",
-            f"nullif(_part, {folds}) AS fold_no",
-        )
+    held_out = _reaches_sql(cuts, folds - 1)
+    assigned = _with_place(tracks, seed).selectExpr(
+        "* EXCEPT (_place)",
+        f"if({held_out}, 'test', 'train') AS split_name",
+        f"if({held_out}, NULL, {_fold_sql(cuts, folds)}) AS fold_no",
     )
     return Split(assigned, ClassCounts(*(math.floor(size * share) for size in sizes)))
 
@@ -163,7 +164,8 @@ def split_by_class(
 def deal_folds(tracks: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold_no`` to all tracks; within a class, fold sizes differ by at most one."""
     _, cuts = _find_cuts(tracks, seed, lambda size: [size * n // folds for n in range(1, folds)])
-    return _with_place(tracks, seed).withColumn("fold_no", _cuts_passed(cuts)).drop("_place")
+    fold_no = F.expr(_fold_sql(cuts, folds))
+    return _with_place(tracks, seed).withColumn("fold_no", fold_no).drop("_place")
 
 
 def split_by_hash(tracks: DataFrame, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:

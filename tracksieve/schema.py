@@ -44,9 +44,15 @@ RECOMMENDATION_COLUMNS = (
     "popularity",
 )
 
-FEED_SCHEMA = "update_id bigint, fetched_at timestamp_ntz, arrived_at timestamp_ntz, " + ", ".join(
-    f"{name} string" for name in TRACK_FIELDS
-)
+_RAW_FIELDS = ", ".join(f"{name} string" for name in TRACK_FIELDS)
+_PREDICTION = "track_id string, run_date date, model_name string, liked int, like_probability double"
+
+CATALOG_SCHEMA = f"row_id bigint, {_RAW_FIELDS}"
+FEED_SCHEMA = f"update_id bigint, fetched_at timestamp_ntz, arrived_at timestamp_ntz, {_RAW_FIELDS}"
+DELIVERY_SCHEMA = "file_id bigint, line_no bigint, line_text string"
+FOLD_SCORE_SCHEMA = f"{_PREDICTION}, fold_no int"
+HOLDOUT_SCORE_SCHEMA = f"""{_PREDICTION}, engagement_score double, popularity int,
+                           track_name string, artists string, track_genre string"""
 
 
 def feature_columns(handoff: DataFrame) -> list[str]:

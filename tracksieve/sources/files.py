@@ -1,11 +1,20 @@
 """Small file operations, through Hadoop's file system API so that they work on any storage."""
 
 import json
+import re
+from collections.abc import Iterator
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _FINISHED_MARKER = "_SUCCESS"
+_WHOLE_AND_MARKED = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+# A large output has too many files to list them all; a wrong folder shows in the first few.
+_ENTRIES_CHECKED = 200
 
 
 def _locate(spark: SparkSession, path: str):
@@ -40,18 +49,29 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return finished_at(spark, path) is not None
 
 
-def replacing(table: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its whole target and marks it as finished on commit."""
-    return (
-        table.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+def _entries(spark: SparkSession, path: str) -> Iterator[str]:
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        listing = file_system.listStatusIterator(location)
+        while listing.hasNext():
+            yield listing.next().getPath().getName()
+
+
+def replacing(table: DataFrame, path: str, file_format: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at the path, and marks the new one as finished.
+
+    A path that holds anything but such an output is refused, so a mistyped one loses nothing.
+    """
+    own = re.compile(rf"_.*|\..*crc|\.spark-staging.*|\w+=.*|part-.*\.{file_format}")
+    for name in islice(_entries(table.sparkSession, path), _ENTRIES_CHECKED):
+        if not own.fullmatch(name):
+            raise FileExistsError(f"{path} holds {name}, which is no earlier {file_format} output")
+    return table.write.format(file_format).mode("overwrite").options(path=path, **_WHOLE_AND_MARKED)
 
 
 def replace_parquet(table: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table and return it as stored."""
-    replacing(table).parquet(path)
+    replacing(table, path, "parquet").save()
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

@@ -48,8 +48,8 @@ class GenreTable:
         gathered = tracks.withColumn(_FOLDER, _folder_of(F.col("track_genre"))).hint(
             "rebalance", _FOLDER
         )
-        writer = replacing(gathered).option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(_FOLDER).parquet(self.path)
+        writer = replacing(gathered, self.path, "parquet").partitionBy(_FOLDER)
+        writer.save(partitionOverwriteMode=overwrite_mode)
 
     def _schema(self) -> StructType:
         stored = read_document(self.spark, f"{self.path}/_schema.json")

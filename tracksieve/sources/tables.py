@@ -2,8 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracksieve import schema
 from tracksieve.sources.handoff import read_handoff
 
+_SCHEMAS = {
+    "raw_tracks": schema.CATALOG_SCHEMA,
+    "track_updates": schema.FEED_SCHEMA,
+    "track_lines": schema.DELIVERY_SCHEMA,
+    "holdout_scores": schema.HOLDOUT_SCORE_SCHEMA,
+    "fold_scores": schema.FOLD_SCORE_SCHEMA,
+}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies; it may be one file or a folder of files."""
@@ -11,10 +20,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table with its stored schema."""
-    return spark.read.parquet(table_path(folder, name))
+    """One of the tables whose columns are fixed, with its declared schema."""
+    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's handoff, ``track_features``, validated."""
+    """The folder's handoff, ``track_features``, validated. Its stored schema names the features."""
     return read_handoff(spark, table_path(folder, "track_features"))
