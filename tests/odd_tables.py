@@ -56,12 +56,13 @@ GENRES = [
 POPULARITIES = [
     *(" 7 ", "+7", "007", "\t61\n", "-0", "0", "60", "61", "100", "101", "-1", "0" * 30 + "9"),
     *("55.0", "55.5", "1e1", "x", "٧", "2147483647", "2147483648", "-2147483648", "+", " ", ""),
-    *("7\x00", "\xa07", "+ 7", None),
+    *("7\x00", "\xa07", "+ 7", "7 7", "7.", "+-7", "\x0b7\x0c", None),
 ]
 NUMBERS = [
     *(".5", "5.", "+.5e+0", "2.7e-06", "1E0", " 0.5 ", "\x0b0.5\x0c", "0", "-0.0", "1.004", "90"),
-    *("89.99", "129.99", "130", "-60", "-60.01", "0.01", "1e-999", "1e999", "NaN", "inf", "-Infinity"),
-    *("0,5", "120 bpm", "1d", "1f", "0x1p-1", "1_0", ".", "e5", "1e", "--1", "\x010.5", " ", "", None),
+    *("89.99", "129.99", "130", "-60", "-60.01", "0.01", "1e-999", "1e999", "NaN", "inf"),
+    *("-Infinity", "0,5", "120 bpm", "1d", "1f", "0x1p-1", "1_0", ".", "e5", "1e", "--1"),
+    *("1 2", "1.2.3", "1e1.5", "1-", "+ 1", "\x010.5", " ", "", None),
 ]
 IDS = ["a", "A", "a ", "é", "￿", "🎧", "it's", "back\\slash", "${id}"]
 PROBABILITIES = [0.0, -0.0, 0.5, 1.0, 0.57, 0.29, 0.58, 0.1, 0.7, 0.5000001, 1.5, -0.1, None]
@@ -206,7 +207,8 @@ def holdout_scores() -> list[dict]:
             for model in models:
                 tied = rng.choice([*PROBABILITIES, float("nan")])
                 probability = rng.choice([tied, rng.random()]) if rows else 0.8
-                rows.append({**shared, "model_name": model, "like_probability": probability, **fixed})
+                prediction = {"model_name": model, "like_probability": probability}
+                rows.append(shared | prediction | fixed)
     return rows
 
 
@@ -233,6 +235,7 @@ def write_table(folder: Path, table: str, rows: list[dict], files: int = 3) -> s
 
 def write_all(folder: Path, rows: int | None = None) -> str:
     """Write all tables, or the first ``rows`` of each."""
-    for make in (raw_tracks, track_updates, track_lines, track_features, holdout_scores, fold_scores):
+    makers = raw_tracks, track_updates, track_lines, track_features, holdout_scores, fold_scores
+    for make in makers:
         write_table(folder, make.__name__, make()[:rows])
     return str(folder)

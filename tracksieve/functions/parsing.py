@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tracksieve.functions.sql_text import quoted
 
-# Spark's own casts also accept 'NaN', '1d', hexadecimal and control characters.
-_WHOLE_NUMBER = r"\A\s*+[+-]?+\d++\s*+\z"
-_DECIMAL_NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+# Spark's casts check a number's syntax, but also accept 'NaN', '1d', hexadecimal and control
+# characters. Limiting the alphabet rules those out at a fraction of a full grammar's cost.
+_NUMBER_ALPHABET = r"\A[-+.0123456789eE \t\n\x0B\f\r]+\z"
 
 # RFC 4180. Possessive loops keep matching linear and off the stack for records of any length.
 _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
@@ -21,16 +21,13 @@ def text_or_null_sql(name: str) -> str:
     return f"CASE WHEN {quoted(name)} != '' THEN {quoted(name)} END"
 
 
-def whole_number_sql(name: str) -> str:
-    """Digits with an optional sign and padding, as a 32-bit integer."""
-    raw = quoted(name)
-    return f"CASE WHEN {raw} RLIKE r'{_WHOLE_NUMBER}' THEN try_cast({raw} AS int) END"
-
+def number_sql(name: str, kind: str) -> str:
+    """A number with optional sign and padding, as the SQL type ``kind``.
 
-def decimal_number_sql(name: str) -> str:
-    """A number in decimal or exponent notation, with optional padding, as a double."""
+    An ``int`` must be all digits, while a ``double`` may be in decimal or exponent notation.
+    """
     raw = quoted(name)
-    return f"CASE WHEN {raw} RLIKE r'{_DECIMAL_NUMBER}' THEN try_cast({raw} AS double) END"
+    return f"CASE WHEN {raw} RLIKE r'{_NUMBER_ALPHABET}' THEN try_cast({raw} AS {kind}) END"
 
 
 def finite_or_null_sql(name: str) -> str:

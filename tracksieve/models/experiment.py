@@ -1,10 +1,11 @@
 """A handoff made ready for training, and cross-validation on it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tracksieve.models.learners import DEFAULT_SETTINGS, Boosting, Learner, TrainingSettings
 from tracksieve.models.like_model import LikeModel
@@ -13,10 +14,16 @@ from tracksieve.operators.evaluation import outcome_counts, with_f1_spread
 from tracksieve.operators.scaling import Scaling
 from tracksieve.operators.splitting import Split, count_classes, deal_folds, split_by_class
 from tracksieve.schema import FEATURES, feature_columns
-from tracksieve.session import concurrently, materialize
+from tracksieve.session import JobPool, materialize
+
+# The scored tracks of each fold, in fold order, while their models are still being trained.
+PendingFolds = Sequence[Future[DataFrame]]
 
 _VALIDATION_COLUMNS = ("fold_no", "liked", "like_probability")
 
+# Every running fit caches its own copy of the train tracks, a forest at a few kilobytes each.
+_CACHED_TRACKS_PER_CORE = 250_000
+
 
 @dataclass(frozen=True)
 class Experiment:
@@ -35,14 +42,18 @@ class Experiment:
         components = Components.fit(split.train, feature_columns(handoff), settings.components)
         return cls(split, components, settings)
 
+    def pool(self) -> JobPool:
+        """A pool that runs as many of this experiment's fits at once as the cluster can hold."""
+        return _fit_pool(self.split.tracks.sparkSession, sum(self.split.train_rows), self.settings)
+
     def fit(self, learner: Learner) -> LikeModel:
         """Train a model on all train tracks."""
         return LikeModel.fit(
             self.split.train, self.split.train_rows, self.components, learner, self.settings.seed
         )
 
-    def cross_validate(self, learner: Learner) -> DataFrame:
-        """Predict each fold from the others, on the shared components; one row per fold.
+    def start_folds(self, pool: JobPool, learner: Learner) -> PendingFolds:
+        """Begin to predict each fold from the others, on the shared components.
 
         The boosted model's class weight is a setting of the whole run, whereas the forest
         balances whichever tracks it is given.
@@ -53,29 +64,42 @@ class Experiment:
             model = LikeModel.fit(rest, counts, self.components, learner, self.settings.seed)
             return model.score(fold).select(*_VALIDATION_COLUMNS)
 
-        scores = _score_folds(self.split.train, score_fold, self.settings)
-        return _fold_report(scores, self.settings.folds)
+        return _start_folds(pool, self.split.train, self.settings.folds, score_fold)
+
+    def cross_validate(self, learner: Learner) -> DataFrame:
+        """The ``fold_report`` of one learner."""
+        with self.pool() as pool:
+            return fold_report(self.start_folds(pool, learner))
+
+
+def _fit_pool(spark: SparkSession, tracks: int, settings: TrainingSettings) -> JobPool:
+    room = spark.sparkContext.defaultParallelism * _CACHED_TRACKS_PER_CORE
+    return JobPool(spark, settings.concurrent_fits or max(1, room // max(tracks, 1)))
 
 
-def _score_folds(
+def _start_folds(
+    pool: JobPool,
     dealt: DataFrame,
+    folds: int,
     score_fold: Callable[[DataFrame, DataFrame], DataFrame],
-    settings: TrainingSettings,
-) -> DataFrame:
-    """The union of ``score_fold(other folds, fold)``. Each is stored, which frees its model."""
+) -> PendingFolds:
+    """Run ``score_fold(other folds, fold)`` for each fold. Storing the result frees its model."""
 
     def held_out(fold_no: int) -> DataFrame:
         rest, fold = dealt.where(f"fold_no != {fold_no}"), dealt.where(f"fold_no = {fold_no}")
         return materialize(score_fold(rest, fold))
 
-    folds = range(settings.folds)
-    scored = concurrently(dealt.sparkSession, held_out, folds, settings.concurrent_fits)
-    return reduce(DataFrame.unionByName, scored)
+    return [pool.submit(held_out, fold_no) for fold_no in range(folds)]
+
 
+def _gathered(folds: PendingFolds) -> DataFrame:
+    return reduce(DataFrame.unionByName, (fold.result() for fold in folds))
 
-def _fold_report(scores: DataFrame, folds: int) -> DataFrame:
+
+def fold_report(folds: PendingFolds) -> DataFrame:
     """Outcome counts and F1 of every fold, empty ones included, with F1's mean and spread."""
-    every_fold = scores.sparkSession.range(folds).selectExpr("int(id) AS fold_no")
+    scores = _gathered(folds)
+    every_fold = scores.sparkSession.range(len(folds)).selectExpr("int(id) AS fold_no")
     counts = every_fold.join(outcome_counts(scores, ["fold_no"]), "fold_no", "left").fillna(0)
     return with_f1_spread(counts, []).orderBy("fold_no")
 
@@ -99,15 +123,21 @@ def cross_validate_unscaled(
 
     stored = materialize(tracks.select("track_id", "liked", *FEATURES))
     split = split_by_class(stored, settings.test_size, settings.folds, settings.seed)
-    return _fold_report(_score_folds(split.train, score_fold, settings), settings.folds)
+    with _fit_pool(tracks.sparkSession, sum(split.train_rows), settings) as pool:
+        return fold_report(_start_folds(pool, split.train, settings.folds, score_fold))
 
 
 def score_out_of_fold(
     handoff: DataFrame, learner: Learner, settings: TrainingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Every track with its ``fold_no``, scored by components and a model that never saw it."""
-    return _score_folds(
-        deal_folds(handoff, settings.folds, settings.seed),
-        lambda rest, fold: _fit_from_scratch(rest, learner, settings).score(fold),
-        settings,
-    )
+    """Every track with its ``fold_no``, scored by components and a model that never saw it.
+
+    The feature columns are left out of the result.
+    """
+
+    def score_fold(rest: DataFrame, fold: DataFrame) -> DataFrame:
+        return _fit_from_scratch(rest, learner, settings).score(fold).drop(*feature_columns(fold))
+
+    dealt = deal_folds(handoff, settings.folds, settings.seed)
+    with _fit_pool(handoff.sparkSession, handoff.count(), settings) as pool:
+        return _gathered(_start_folds(pool, dealt, settings.folds, score_fold))

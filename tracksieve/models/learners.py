@@ -100,8 +100,8 @@ CLASSIFIER_TYPES = {FOREST: RandomForestClassificationModel, BOOSTED: GBTClassif
 class TrainingSettings:
     """Everything that shapes a training run.
 
-    ``concurrent_fits`` models are trained at a time. Each caches its own binned copy of the
-    train tracks, so lower it where one fit already fills the cluster.
+    ``concurrent_fits`` models are trained at a time. Left open, it follows from the number of
+    tracks per core: many small fits share the cluster, and a large one has it alone.
     """
 
     forest: Forest = Forest()
@@ -110,7 +110,7 @@ class TrainingSettings:
     test_size: float = TEST_SIZE
     folds: int = FOLDS
     seed: int = SEED
-    concurrent_fits: int = 6
+    concurrent_fits: int | None = None
 
 
 DEFAULT_SETTINGS = TrainingSettings()

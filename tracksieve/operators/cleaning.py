@@ -7,12 +7,7 @@ first complete listing of its track, and it must be in range.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracksieve.functions.parsing import (
-    decimal_number_sql,
-    finite_or_null_sql,
-    text_or_null_sql,
-    whole_number_sql,
-)
+from tracksieve.functions.parsing import finite_or_null_sql, number_sql, text_or_null_sql
 from tracksieve.functions.sql_text import quoted
 from tracksieve.functions.validity import (
     first_missing_field,
@@ -31,8 +26,8 @@ def type_fields(raw: DataFrame) -> DataFrame:
     otherwise copy their parsing into every later filter that mentions them.
     """
     numbers = [
-        f"{whole_number_sql('popularity')} AS popularity",
-        *(f"{decimal_number_sql(name)} AS {name}" for name in AUDIO),
+        f"{number_sql('popularity', 'int')} AS popularity",
+        *(f"{number_sql(name, 'double')} AS {name}" for name in AUDIO),
     ]
     return raw.selectExpr(
         *(quoted(name) for name in raw.columns if name not in TRACK_FIELDS),
@@ -114,10 +109,11 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
     ``field_name`` is the first field at fault, and ``duplicate_of`` the listing that came first.
     """
+    track_key = "coalesce(track_id, '')" if "track_id" in raw.columns else "row_id"
     checked = type_keeping_text(raw).select(
         "row_id",
         "original",
-        F.expr("coalesce(track_id, '') AS track_key"),
+        F.expr(track_key).alias("track_key"),
         first_missing_field().alias("missing"),
         first_outlying_field().alias("outlying"),
     )
@@ -133,7 +129,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
              WHEN first_row_id < row_id THEN 'duplicate'
              WHEN outlying IS NOT NULL THEN 'out_of_range' END""")
     return (
-        join_lookup(checked, repeated, "track_key", salt_by="row_id")
+        join_lookup(checked, repeated, "track_key", salt=F.xxhash64("row_id"))
         .withColumn("reason", reason)
         .where("reason IS NOT NULL")
         .selectExpr(

@@ -17,6 +17,9 @@ from tracksieve.schema import OPTIONAL_FIELDS, REQUIRED_FIELDS, TRACK_FIELDS
 
 LINE_KEY = ("file_id", "line_no")
 
+# When headers are too many to broadcast, a file meets its header in blocks of this many lines.
+_BLOCK_LINES = 10_000
+
 
 def _in_header_sql(field: str) -> str:
     return f"coalesce(places[{TRACK_FIELDS.index(field)}] >= 0, false)"
@@ -46,8 +49,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         f"CASE WHEN NOT malformed THEN get(fields, places[{place}]) END AS {field}"
         for place, field in enumerate(TRACK_FIELDS)
     )
+    block = F.expr(f"xxhash64(line_no DIV {_BLOCK_LINES})")
     return type_fields(
-        join_lookup(lines.distinct(), _layouts(lines), "file_id", salt_by="line_no")
+        join_lookup(lines.distinct(), _layouts(lines), "file_id", salt=block)
         .withColumn("fields", csv_fields("line_text"))
         .selectExpr("*", "coalesce(array_size(fields) != width, true) AS malformed")
         .selectExpr(*LINE_KEY, "line_text", "places", "malformed", *values)

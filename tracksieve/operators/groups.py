@@ -55,22 +55,20 @@ def _leading(rows: DataFrame, groups: Sequence[str], order: Order, count: int) -
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    salt_by: str,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, key: str, salt: Column | None = None
 ) -> DataFrame:
-    """Left-join a table with one row per ``key`` to rows in which any key may be hot.
+    """Left-join a table with one row per ``key``, broadcasting it only if it measures small.
 
-    The lookup is measured, and broadcast only if it is small. Otherwise the rows are salted by
-    ``salt_by``, and each lookup row is repeated for just the salts that occur with its key.
+    Where a key may be hot, give a ``salt``: a whole number that differs among that key's rows.
+    A lookup too large to broadcast is then repeated for just the salts that occur with each key.
     """
     lookup = materialize(lookup)
     measured = f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES})"
-    if (lookup.selectExpr(measured).first()[0] or 0) <= broadcast_bytes:
+    if (lookup.selectExpr(measured).first()[0] or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, "left")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(_JOIN_SALTS)))
+    if salt is None:
+        return rows.join(lookup, key, "left")
+    salted = rows.withColumn("_salt", F.pmod(salt, F.lit(_JOIN_SALTS)))
     spread = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(spread, [key, "_salt"], "left").drop("_salt")
 
@@ -108,7 +106,9 @@ def running_totals(
         )
     )
     piece = Window.partitionBy(_PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(piece) for name in amounts}
+    so_far = {
+        f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(piece) for name in amounts
+    }
     joined = sliced.select("*", _piece(groups)).join(carried, _PIECE)
     return joined.withColumns(so_far).drop(_PIECE, SLICE)
 
@@ -116,19 +116,21 @@ def running_totals(
 def with_previous(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], column: str
 ) -> DataFrame:
-    """Add ``previous_<column>``: its value in the group's preceding row in ascending ``order``."""
-    previous = f"previous_{column}"
+    """Add ``previous_<column>``: its value in the group's preceding row in ascending ``order``.
+
+    Each slice borrows the last row of the slice before it, and then needs no other.
+    """
     sliced = materialize(in_slices(rows, groups, order))
-    across = Window.partitionBy(*groups).orderBy(SLICE)
-    carried = (
-        sliced.groupBy(*groups, SLICE)
-        .agg(F.max_by(column, F.struct(*order)).alias(column))
-        .select(_piece(groups), F.lag(column).over(across).alias(previous))
+    borrowed = first_row(sliced, [SLICE], [*groups, *order], last=True).withColumns(
+        {SLICE: F.lead(SLICE).over(Window.orderBy(SLICE)), "_borrowed": F.lit(True)}
+    )
+    piece = Window.partitionBy(*groups, SLICE).orderBy(*order)
+    return (
+        sliced.unionByName(borrowed, allowMissingColumns=True)
+        .withColumn(f"previous_{column}", F.lag(column).over(piece))
+        .where("_borrowed IS NULL")
+        .drop(SLICE, "_borrowed")
     )
-    piece = Window.partitionBy(_PIECE).orderBy(*order)
-    value = F.when(F.row_number().over(piece) > 1, F.lag(column).over(piece))
-    joined = sliced.select("*", _piece(groups)).join(carried, _PIECE)
-    return joined.withColumn(previous, value.otherwise(F.col(previous))).drop(_PIECE, SLICE)
 
 
 def numbered(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
@@ -154,7 +156,7 @@ def numbered(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
         )
     )
     return (
-        join_lookup(sliced.select("*", _piece(groups)), shifts, _PIECE, salt_by="_place")
+        join_lookup(sliced.select("*", _piece(groups)), shifts, _PIECE)
         .withColumn("rank_no", F.expr("_place + _shift"))
         .drop(_PIECE, SLICE, "_place", "_shift")
     )

@@ -7,11 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksieve.operators.cleaning import clean
 from tracksieve.operators.features import engineer
-from tracksieve.operators.updates import newest, valid_updates
+from tracksieve.operators.updates import catalog_rows, newest, overlay, valid_updates
 from tracksieve.plans.ingest import standardized_handoff
-from tracksieve.schema import TRACK_FIELDS
+from tracksieve.session import materialize
 from tracksieve.sources.published import PublishedTable
 
 log = logging.getLogger(__name__)
@@ -26,8 +25,8 @@ _COMPACT_AT_SHARE = 0.5
 class Catalog:
     """A large ``base`` table, and a small table of ``changes`` whose rows override it.
 
-    A merge rewrites only the changes, so its cost doesn't depend on the size of the catalog.
-    Both tables are replaced atomically, and a stop at any point leaves the last state readable.
+    A merge rewrites only the changes; the base is rewritten when they have grown large.
+    Both tables are replaced atomically, so a stop at any point leaves the last state readable.
     """
 
     spark: SparkSession
@@ -47,14 +46,12 @@ class Catalog:
 
     def create(self, raw: DataFrame) -> None:
         """Store the clean tracks of a raw catalog that have an id."""
-        tracks = clean(raw.where("track_id != ''")).selectExpr(
-            *TRACK_FIELDS, "bigint(NULL) AS update_id", "CAST(NULL AS timestamp_ntz) AS fetched_at"
-        )
-        self._base.replace(tracks)
+        self._base.replace(catalog_rows(raw))
 
     def read(self) -> DataFrame:
-        """One row per track with its current values, engineered."""
-        return engineer(self._current_rows())
+        """One row per track with its current values, and the fetch that they come from."""
+        base = self._base.read()
+        return overlay(base, self._changes.read()) if self._changes.current() else base
 
     def merged_through(self) -> datetime | None:
         """The arrival time up to which the feed has been merged."""
@@ -81,17 +78,10 @@ class Catalog:
         edition = self._changes.current()
         if edition is None or self._changes.read().count() <= at_share * self._base.read().count():
             return False
-        self._base.replace(self._current_rows())
+        self._base.replace(self.read())
         self._changes.replace(self._changes.read().limit(0), note=edition.note)
         return True
 
-    def _current_rows(self) -> DataFrame:
-        base = self._base.read()
-        if self._changes.current() is None:
-            return base
-        changes = self._changes.read()
-        return base.join(changes.select("track_id"), "track_id", "anti").unionByName(changes)
-
 
 def _arrived(comparison: str, moment: datetime | None) -> str:
     return f"arrived_at {comparison} TIMESTAMP_NTZ '{moment.isoformat()}'" if moment else "true"
@@ -121,11 +111,11 @@ def update_catalog(raw: DataFrame, feed: DataFrame, path: str, batches: int = BA
     return catalog
 
 
-def refresh_handoff(catalog: Catalog, handoff_path: str) -> DataFrame:
-    """Rebuild the handoff from the current catalog, and return it.
+def refresh_handoff(tracks: DataFrame, handoff_path: str) -> DataFrame:
+    """Rebuild the handoff from the catalog's current tracks, and return it.
 
     The old handoff stays readable until the new one is complete.
     """
-    handoff = PublishedTable(catalog.spark, handoff_path)
-    handoff.replace(standardized_handoff(catalog.read()))
+    handoff = PublishedTable(tracks.sparkSession, handoff_path)
+    handoff.replace(standardized_handoff(engineer(materialize(tracks))))
     return handoff.read()

@@ -52,18 +52,26 @@ def ingest_table(raw: DataFrame, handoff_path: str) -> Ingested:
 
 
 def ingest_csv(
-    spark: SparkSession, raw_path: str, handoff_path: str, source: DataFrame | None = None
+    spark: SparkSession,
+    raw_path: str,
+    handoff_path: str,
+    source: DataFrame | None = None,
+    multi_line: bool = True,
 ) -> Ingested:
-    """Ingest the CSV catalog at ``raw_path``; a ``source`` is landed there first if need be."""
+    """Ingest the CSV catalog at ``raw_path``; a ``source`` is landed there first if need be.
+
+    Turn ``multi_line`` off for huge files whose fields hold no line breaks.
+    """
     if source is not None:
         land_csv(source, raw_path)
-    return ingest_table(read_catalog_csv(spark, raw_path), handoff_path)
+    return ingest_table(read_catalog_csv(spark, raw_path, multi_line), handoff_path)
 
 
 def _log_audit(audit: Row) -> None:
     log.info(
         "%(raw_rows)d raw rows, %(clean_rows)d clean, %(dropped_rows)d dropped: "
-        "%(incomplete_rows)d incomplete, %(duplicate_rows)d repeated, %(out_of_range_rows)d outliers",
+        "%(incomplete_rows)d incomplete, %(duplicate_rows)d repeated, "
+        "%(out_of_range_rows)d outliers",
         audit.asDict(),
     )
     log.info("liked: %d (%.1f%%)", audit.liked_rows, audit.liked_pct or 0)

@@ -2,7 +2,8 @@
 
 from tracksieve.queries.shared_sql import BY_ENGAGEMENT, F1, WITH_SCORES
 
-_LISTED = "track_id, track_name, artists, track_genre, engagement_score, like_probability, popularity"
+_LISTED = """track_id, track_name, artists, track_genre, engagement_score, like_probability,
+             popularity"""
 
 _WITH_CANDIDATES = f"""{WITH_SCORES},
 candidates AS (
@@ -51,7 +52,8 @@ RANKING_PRECISION = f"""{WITH_SCORES},
 lists AS (
     SELECT *, 'filter_then_rank' AS strategy,
            CASE WHEN predicted = 1
-                THEN row_number() OVER (PARTITION BY run_date, model_name, predicted {BY_ENGAGEMENT})
+                THEN row_number() OVER (
+                    PARTITION BY run_date, model_name, predicted {BY_ENGAGEMENT})
            END AS place
     FROM counted
     UNION ALL

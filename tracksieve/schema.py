@@ -45,7 +45,8 @@ RECOMMENDATION_COLUMNS = (
 )
 
 _RAW_FIELDS = ", ".join(f"{name} string" for name in TRACK_FIELDS)
-_PREDICTION = "track_id string, run_date date, model_name string, liked int, like_probability double"
+_PREDICTION = """track_id string, run_date date, model_name string, liked int,
+                 like_probability double"""
 
 CATALOG_SCHEMA = f"row_id bigint, {_RAW_FIELDS}"
 FEED_SCHEMA = f"update_id bigint, fetched_at timestamp_ntz, arrived_at timestamp_ntz, {_RAW_FIELDS}"

@@ -3,8 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,9 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -65,16 +61,19 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int
-) -> list[Result]:
-    """Submit independent Spark jobs side by side, so that each fills the others' idle cores.
+class JobPool(ThreadPoolExecutor):
+    """Runs independent Spark jobs side by side, so that each fills the others' idle cores.
 
-    The jobs keep the caller's job group, tags and scheduler pool. Results are in item order.
+    The jobs keep the caller's job group, tags and scheduler pool. If the ``with`` block fails,
+    those that have not begun are cancelled.
     """
-    with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        try:
-            return [future.result() for future in futures]
-        finally:
-            pool.shutdown(cancel_futures=True)
+
+    def __init__(self, spark: SparkSession, at_once: int) -> None:
+        super().__init__(at_once)
+        self._spark = spark
+
+    def submit(self, job: Callable, /, *args, **kwargs) -> Future:
+        return super().submit(inheritable_thread_target(self._spark)(job), *args, **kwargs)
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        self.shutdown(cancel_futures=error is not None)

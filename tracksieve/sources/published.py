@@ -51,7 +51,7 @@ class PublishedTable:
         """Publish new rows, which may derive from the current ones, together with a note."""
         last = self.current()
         folder = next(path for path in self._folders() if last is None or path != last.path)
-        replacing(rows).parquet(folder)
+        replacing(rows, folder, "parquet").save()
         stamp = {"number": last.number + 1 if last else 1, "note": note}
         write_document(self.spark, f"{folder}/{_STAMP}", stamp)
 

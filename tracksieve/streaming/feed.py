@@ -4,6 +4,10 @@ A fetch or its repeat may arrive any time later, so no job sets a watermark: tha
 late rows or let late repeats through. The price is one stored key for each update.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,21 +15,37 @@ from pyspark.sql.streaming import StreamingQuery
 from tracksieve.models.like_model import LikeModel
 from tracksieve.operators.cleaning import type_fields, type_keeping_text
 from tracksieve.operators.features import engineer
-from tracksieve.operators.ranking import most_engaging
-from tracksieve.operators.updates import FETCH_ORDER, faulty_field, newest, valid_updates
+from tracksieve.operators.updates import faulty_field, newest, valid_updates
 from tracksieve.plans.releases import SCORE_COLUMNS
 from tracksieve.rules import LIKED_ABOVE
-from tracksieve.schema import DERIVED, FEED_SCHEMA, TEXT_FIELDS, TRACK_FIELDS
+from tracksieve.schema import DERIVED, FEED_SCHEMA, NUMBER_FIELDS, TRACK_FIELDS
 from tracksieve.session import small_table
+from tracksieve.streaming.leaderboard import TRACKED_COLUMNS, Leaderboard
 from tracksieve.streaming.runtime import StreamJob
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
-_ACCEPTED_COLUMNS = ("update_id", "fetched_at", *TRACK_FIELDS, "liked", "engagement_score", *DERIVED)
+_ENGINEERED = ("liked", "engagement_score", *DERIVED)
+_ACCEPTED_COLUMNS = ("update_id", "fetched_at", *TRACK_FIELDS, *_ENGINEERED)
 _SCORED_SCHEMA = """update_id bigint, track_id string, liked int, engagement_score double,
                     like_probability double, predicted_liked int"""
 
 
+def _once_each(updates: DataFrame) -> DataFrame:
+    """Let every ``update_id`` through once, across batches and restarts.
+
+    A stream's de-duplication does nothing ahead of its shuffle, so an update that is sent over
+    and over would swamp one task. Repeats within an Arrow batch are dropped where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["update_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return updates.mapInArrow(thin_out, updates.schema).dropDuplicates(["update_id"])
+
+
 def _sorted_out(feed: DataFrame) -> DataFrame:
     checked = engineer(type_keeping_text(feed)).withColumn("field_name", faulty_field())
     return checked.selectExpr(
@@ -42,8 +62,7 @@ def start_ingest(job: StreamJob) -> StreamingQuery:
 
     The two are partitions of one table, so each batch commits both or neither.
     """
-    distinct = job.read_source(FEED_SCHEMA).dropDuplicates(["update_id"])
-    return job.append(_sorted_out(distinct), "status")
+    return job.append(_sorted_out(_once_each(job.read_source(FEED_SCHEMA))), "status")
 
 
 def _ingested(job: StreamJob, status: str) -> DataFrame:
@@ -66,31 +85,24 @@ def quarantined_updates(job: StreamJob) -> DataFrame:
 def start_top_list(job: StreamJob) -> StreamingQuery:
     """Keep the list of the most engaging tracks that are currently liked.
 
-    The state holds every track's newest values, since any of them may rise into the list when
-    another's score falls.
+    The state holds every track's newest values, so a late, older fetch changes nothing. A batch
+    passes on only the tracks that it fetched.
     """
-    shown = (*TEXT_FIELDS, "popularity", "engagement_score")
-
-    def top_list(tracks: DataFrame) -> DataFrame:
-        top = most_engaging(tracks.where(f"popularity > {LIKED_ABOVE}"))
-        return top.select("rank_no", *shown, "update_id")
-
-    fetches = engineer(valid_updates(job.read_source(FEED_SCHEMA))).select(*FETCH_ORDER, *shown)
-    return job.publish(newest(fetches), top_list)
+    fetches = engineer(valid_updates(job.read_source(FEED_SCHEMA))).select(*TRACKED_COLUMNS)
+    return job.on_change(newest(fetches), Leaderboard(job.table_path, job.output).absorb)
 
 
 def start_daily_audit(job: StreamJob) -> StreamingQuery:
     """Keep one row per day of fetch with its volume, late rows, rejects and class balance."""
+    checked = type_fields(job.read_source(FEED_SCHEMA).where("fetched_at IS NOT NULL")).select(
+        "update_id",
+        F.expr("date(fetched_at) AS fetch_date"),
+        F.expr(f"arrived_at > fetched_at + {LATE_AFTER} AS late"),
+        faulty_field().isNull().alias("valid"),
+        "popularity",
+    )
     days = (
-        type_fields(job.read_source(FEED_SCHEMA).where("fetched_at IS NOT NULL"))
-        .select(
-            "update_id",
-            F.expr("date(fetched_at) AS fetch_date"),
-            F.expr(f"arrived_at > fetched_at + {LATE_AFTER} AS late"),
-            faulty_field().isNull().alias("valid"),
-            "popularity",
-        )
-        .dropDuplicates(["update_id"])
+        _once_each(checked)
         .groupBy("fetch_date")
         .agg(
             F.expr("count(*) AS updates"),
@@ -116,7 +128,8 @@ def start_scoring(job: StreamJob, model_path: str) -> StreamingQuery:
     else:
         model = LikeModel.load(job.spark, model_path)
         model.save(job.spark, pinned)
-    distinct = valid_updates(job.read_source(FEED_SCHEMA)).dropDuplicates(["update_id"])
+    updates = valid_updates(job.read_source(FEED_SCHEMA))
+    distinct = _once_each(updates.select("update_id", "track_id", *NUMBER_FIELDS))
     scored = model.score_unscaled(engineer(distinct))
     return job.append(scored.select("update_id", "track_id", *SCORE_COLUMNS))
 

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a file source, two kinds of sink, and a checkpoint."""
+"""What all streaming jobs share: a file source, the sinks, and a checkpoint."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -10,8 +10,13 @@ from pyspark.sql.types import StructType
 from tracksieve.sources.files import is_file
 from tracksieve.sources.published import PublishedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the feed: keep it off the heap, and store only its changes after a batch.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -56,26 +61,33 @@ class StreamJob:
     def publish(
         self, aggregate: DataFrame, report: Callable[[DataFrame], DataFrame]
     ) -> StreamingQuery:
-        """After each batch, replace the table with a ``report`` on a running aggregate."""
+        """After each batch, replace the table with a ``report`` on a small running aggregate."""
 
         def replace_table(state: DataFrame, _batch_id: int) -> None:
             PublishedTable(state.sparkSession, self.table_path).replace(report(state))
 
         return self._start(aggregate.writeStream.outputMode("complete").foreachBatch(replace_table))
 
+    def on_change(
+        self, aggregate: DataFrame, absorb: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Hand ``absorb`` each batch's id and the rows of a large aggregate that it touched."""
+        return self._start(aggregate.writeStream.outputMode("update").foreachBatch(absorb))
+
     def read_published(self) -> DataFrame:
-        """The latest report of ``publish``."""
+        """The latest edition of a table that is replaced after each batch."""
         return PublishedTable(self.spark, self.table_path).read()
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger)
-        if self.spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        # State grows with the feed, so keep it off the heap unless the session has chosen a
-        # store. A query copies the settings as it starts, and the session gets its own back.
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
+        # The session's own choices win. A query copies the settings as it starts, so the
+        # defaults can be withdrawn right away.
+        unset = [key for key in _STATE_DEFAULTS if self.spark.conf.get(key, None) is None]
+        for key in unset:
+            self.spark.conf.set(key, _STATE_DEFAULTS[key])
         try:
             return writer.start()
         finally:
-            self.spark.conf.unset(_STATE_STORE)
+            for key in unset:
+                self.spark.conf.unset(key)
