@@ -4,8 +4,11 @@ import os
 
 import pytest
 
-from tests import odd_tables
+from tests import learnable_tables, odd_tables
+from tracksieve.models.like_model import LikeModel
+from tracksieve.plans.recommend import train_from_raw
 from tracksieve.session import build_session
+from tracksieve.sources.tables import read_table
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +18,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
@@ -60,3 +64,16 @@ def single(tmp_path_factory):
 def empty(tmp_path_factory):
     """Tables without rows."""
     return odd_tables.write_all(tmp_path_factory.mktemp("empty"), rows=0)
+
+
+@pytest.fixture(scope="session")
+def learnable(tmp_path_factory):
+    """Small tables with odd text, in which the sound predicts the likes."""
+    return learnable_tables.write_all(tmp_path_factory.mktemp("learnable"))
+
+
+@pytest.fixture(scope="session")
+def raw_model(spark, learnable, tmp_path_factory):
+    """A small boosted model that was trained from raw tracks, and so knows its scaling."""
+    raw, workspace = read_table(spark, learnable, "raw_tracks"), tmp_path_factory.mktemp("model")
+    return LikeModel.load(spark, train_from_raw(raw, str(workspace), learnable_tables.SMALL_MODELS))

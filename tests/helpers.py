@@ -1,7 +1,9 @@
 """Comparison of results, and brute-force versions of what the library computes."""
 
+import csv
 import math
 import os
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -10,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tests.odd_tables import SCHEMAS
+from tracksieve.queries.shared_sql import with_split
 
 
 def run_sql(tables: str, sql: str) -> pa.Table:
@@ -28,6 +31,11 @@ def sql_frame(tables: str, sql: str) -> pd.DataFrame:
     return run_sql(tables, sql).to_pandas()
 
 
+def split_features(tables: str) -> pd.DataFrame:
+    """A folder's handoff with each track's ``split_name``, in id order."""
+    return sql_frame(tables, f"SELECT * FROM {with_split('track_features')} ORDER BY track_id")
+
+
 def _type_name(kind: pa.DataType) -> str:
     return f"list<{kind.value_type}>" if pa.types.is_list(kind) else str(kind)
 
@@ -67,6 +75,25 @@ def f1(labels, predictions) -> float:
     return 2 * (labels * predictions).sum() / max(labels.sum() + predictions.sum(), 1)
 
 
+def read_csv_rows(folder: Path) -> list[dict]:
+    """The records of a folder's CSV files, as Python's own reader sees them."""
+    rows = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
+def file_versions(folder: Path, pattern: str = "*") -> dict[Path, int]:
+    """When each file below a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob(pattern) if path.is_file()}
+
+
+def failing(table: DataFrame) -> DataFrame:
+    """The same table, except that any job that computes it stops with an error."""
+    return table.where("isnull(raise_error(concat('stopped in task ', spark_partition_id())))")
+
+
 def plan_of(table: DataFrame) -> str:
     """The physical plan, as text."""
     return table._jdf.queryExecution().executedPlan().toString()

@@ -1,22 +1,19 @@
 """Every query that SQL can state gives the same table as its DuckDB statement."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
 from tests.helpers import assert_same_table, run_sql
-
-AREAS = ("ingest", "features", "analysis", "evaluation", "ranking", "updates", "streams")
+from tracksieve.queries.index import all_queries
 
 
 def stated_queries():
-    for area in AREAS:
-        queries = import_module(f"tracksieve.queries.{area}")
-        statements = import_module(f"tracksieve.queries.{area}_sql")
-        for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__:
-                if sql := getattr(statements, name.upper(), None):
-                    yield pytest.param(query, sql, id=name)
+    for name, query in all_queries().items():
+        module = f"{query.__module__}_sql"
+        if find_spec(module) and (sql := getattr(import_module(module), name.upper(), None)):
+            yield pytest.param(query, sql, id=name)
 
 
 QUERIES = list(stated_queries())
