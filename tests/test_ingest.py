@@ -14,6 +14,7 @@ from tracksieve.queries import features_sql, ingest_sql
 from tracksieve.queries import ingest as queries
 from tracksieve.schema import OPTIONAL_FIELDS, TRACK_FIELDS
 from tracksieve.sources.handoff import read_handoff
+from tracksieve.sources.published import PublishedTable
 from tracksieve.sources.tables import read_table
 
 
@@ -21,6 +22,7 @@ def test_ingest_audits_and_replaces_the_handoff(spark, odd, tmp_path, caplog):
     caplog.set_level(logging.INFO, "tracksieve")
     handoff_path = f"{tmp_path}/handoff"
     spark.range(5).write.parquet(handoff_path)
+    PublishedTable(spark, handoff_path).replace(spark.range(6))
     raw = read_table(spark, odd, "raw_tracks")
     ingested = ingest.ingest_csv(spark, f"{tmp_path}/raw", handoff_path, raw)
 

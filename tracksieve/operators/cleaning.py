@@ -110,15 +110,10 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     ``field_name`` is the first field at fault, and ``duplicate_of`` the listing that came first.
     """
     track_key = "coalesce(track_id, '')" if "track_id" in raw.columns else "row_id"
-    checked = type_keeping_text(raw).select(
-        "row_id",
-        "original",
-        F.expr(track_key).alias("track_key"),
-        first_missing_field().alias("missing"),
-        first_outlying_field().alias("outlying"),
-    )
+    keyed = raw.withColumn("track_key", F.expr(track_key))
     repeated = (
-        checked.where("missing IS NULL")
+        type_fields(keyed)
+        .where(is_complete())
         .groupBy("track_key")
         .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("listings"))
         .where("listings > 1")
@@ -129,7 +124,8 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
              WHEN first_row_id < row_id THEN 'duplicate'
              WHEN outlying IS NOT NULL THEN 'out_of_range' END""")
     return (
-        join_lookup(checked, repeated, "track_key", salt=F.xxhash64("row_id"))
+        type_keeping_text(join_lookup(keyed, repeated, "track_key", salt=F.xxhash64("row_id")))
+        .withColumns({"missing": first_missing_field(), "outlying": first_outlying_field()})
         .withColumn("reason", reason)
         .where("reason IS NOT NULL")
         .selectExpr(

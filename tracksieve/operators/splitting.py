@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracksieve.functions.songs import song_key
 from tracksieve.rules import FOLDS, SEED, TEST_SIZE
 from tracksieve.session import materialize
 
@@ -176,6 +177,25 @@ def split_by_hash(tracks: DataFrame, test_size: float = TEST_SIZE, seed: int = S
     )
 
 
+def songs_on_both_sides(split: Split) -> DataFrame:
+    """Songs with releases among both the train and the test tracks.
+
+    The split goes by id, so a model may be tested on a song that it was trained on. That
+    flatters it where the releases agree on the label, and misleads it where they don't.
+    """
+    key = song_key()
+    return (
+        split.tracks.withColumns(key)
+        .groupBy(*key)
+        .agg(
+            F.expr("count_if(split_name = 'train') AS train_releases"),
+            F.expr("count_if(split_name = 'test') AS test_releases"),
+            F.expr("min(liked) = max(liked) AS labels_agree"),
+        )
+        .where("train_releases > 0 AND test_releases > 0")
+    )
+
+
 def count_classes(tracks: DataFrame) -> ClassCounts:
     """Count the tracks of each label."""
     return ClassCounts(*tracks.selectExpr("count_if(liked = 0)", "count_if(liked = 1)").first())

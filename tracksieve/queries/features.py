@@ -61,6 +61,11 @@ def stratified_folds(spark: SparkSession, tables: str) -> DataFrame:
     return split.train.select("track_id", "liked", "fold_no")
 
 
+def songs_across_split(spark: SparkSession, tables: str) -> DataFrame:
+    """The re-released songs that the stratified split puts on both sides."""
+    return splitting.songs_on_both_sides(splitting.split_by_class(read_features(spark, tables)))
+
+
 def class_weights(spark: SparkSession, tables: str) -> DataFrame:
     """The weights that offset the class imbalance for the two models."""
     return splitting.class_weight_table(read_features(spark, tables))

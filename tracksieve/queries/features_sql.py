@@ -30,6 +30,13 @@ SELECT track_id, liked, ('0x' || left(md5('42:' || track_id), 8))::BIGINT AS dra
        CASE WHEN draw < 3435973837 THEN 'train' ELSE 'test' END AS split_name
 FROM track_features"""
 
+SONGS_ACROSS_SPLIT = f"""
+SELECT lower(trim(track_name, ' ')) AS song, lower(trim(coalesce(artists, ''), ' ')) AS credit,
+       count(*) FILTER (split_name = 'train') AS train_releases,
+       count(*) FILTER (split_name = 'test') AS test_releases,
+       count(DISTINCT liked) = 1 AS labels_agree
+FROM {with_split("track_features")} GROUP BY song, credit HAVING count(DISTINCT split_name) = 2"""
+
 CLASS_WEIGHTS = f"""
 WITH sizes AS (
     SELECT count(*) FILTER (liked = 0) AS n0, count(*) FILTER (liked = 1) AS n1

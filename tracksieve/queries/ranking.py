@@ -14,9 +14,12 @@ GENRE_LIST_LENGTH = 10
 _LISTED = ("track_id", *RECOMMENDATION_COLUMNS)
 
 
+def _boosted_scores(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "holdout_scores").where(f"model_name = '{BOOSTED}'")
+
+
 def _boosted_candidates(spark: SparkSession, tables: str) -> DataFrame:
-    scores = read_table(spark, tables, "holdout_scores").where(f"model_name = '{BOOSTED}'")
-    return ranking.candidates(scores).select("run_date", *_LISTED)
+    return ranking.candidates(_boosted_scores(spark, tables)).select("run_date", *_LISTED)
 
 
 def filter_then_rank(spark: SparkSession, tables: str) -> DataFrame:
@@ -60,3 +63,14 @@ def ranking_precision(spark: SparkSession, tables: str) -> DataFrame:
 def recommendation_churn(spark: SparkSession, tables: str) -> DataFrame:
     """The tracks that entered, left or stayed in the top list from one run to the next."""
     return ranking.list_changes(_boosted_candidates(spark, tables))
+
+
+def missed_hits(spark: SparkSession, tables: str) -> DataFrame:
+    """Each run's most engaging liked tracks that the boosted model filters out."""
+    top = ranking.most_engaging(ranking.missed(_boosted_scores(spark, tables)), ["run_date"])
+    return top.select("run_date", "rank_no", *_LISTED)
+
+
+def genre_exposure(spark: SparkSession, tables: str) -> DataFrame:
+    """How the filter and the ranking each shift the genre mix of a run."""
+    return ranking.genre_shares(_boosted_scores(spark, tables), ["run_date"])

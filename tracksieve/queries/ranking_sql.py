@@ -86,3 +86,21 @@ places AS (
 SELECT *, CASE WHEN rank_no IS NULL THEN 'left'
                WHEN previous_rank_no IS NULL THEN 'entered' ELSE 'stayed' END AS status
 FROM places"""
+
+MISSED_HITS = f"""{WITH_SCORES}
+SELECT run_date, (row_number() OVER (PARTITION BY run_date {BY_ENGAGEMENT}))::INTEGER AS rank_no,
+       {_LISTED}
+FROM counted WHERE model_name = 'gbt' AND liked = 1 AND predicted = 0 QUALIFY rank_no <= 100"""
+
+GENRE_EXPOSURE = f"""{WITH_SCORES},
+genres AS (
+    SELECT run_date, track_genre, count(*) AS scored_tracks,
+           count(*) FILTER (predicted = 1) AS candidate_tracks,
+           count(*) FILTER (predicted = 1 AND place <= 100) AS listed_tracks
+    FROM (SELECT *, row_number() OVER (PARTITION BY run_date, predicted {BY_ENGAGEMENT}) AS place
+          FROM counted WHERE model_name = 'gbt')
+    GROUP BY ALL)
+SELECT *, scored_tracks / sum(scored_tracks) OVER run AS scored_share,
+       candidate_tracks / nullif(sum(candidate_tracks) OVER run, 0) AS candidate_share,
+       listed_tracks / nullif(sum(listed_tracks) OVER run, 0) AS listed_share
+FROM genres WINDOW run AS (PARTITION BY run_date)"""

@@ -8,6 +8,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# The two folders in which the editions of a published table take turns.
+EDITION_FOLDERS = ("blue", "green")
+
 _FINISHED_MARKER = "_SUCCESS"
 _WHOLE_AND_MARKED = {
     "partitionOverwriteMode": "static",
@@ -64,7 +67,7 @@ def replacing(table: DataFrame, path: str, file_format: str) -> DataFrameWriter:
     """
     own = re.compile(rf"_.*|\..*crc|\.spark-staging.*|\w+=.*|part-.*\.{file_format}")
     for name in islice(_entries(table.sparkSession, path), _ENTRIES_CHECKED):
-        if not own.fullmatch(name):
+        if not own.fullmatch(name) and name not in EDITION_FOLDERS:
             raise FileExistsError(f"{path} holds {name}, which is no earlier {file_format} output")
     return table.write.format(file_format).mode("overwrite").options(path=path, **_WHOLE_AND_MARKED)
 

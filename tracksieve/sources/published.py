@@ -4,9 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracksieve.sources.files import read_document, replacing, write_document
+from tracksieve.sources.files import EDITION_FOLDERS, read_document, replacing, write_document
 
-_SLOTS = ("blue", "green")
 _STAMP = "_edition.json"
 
 
@@ -56,4 +55,4 @@ class PublishedTable:
         write_document(self.spark, f"{folder}/{_STAMP}", stamp)
 
     def _folders(self) -> list[str]:
-        return [f"{self.path}/{slot}" for slot in _SLOTS]
+        return [f"{self.path}/{name}" for name in EDITION_FOLDERS]
