@@ -1,16 +1,19 @@
 """The command line, from an invented catalog to recommendations."""
 
 import json
+from datetime import date
 
 import pandas as pd
 import pytest
 
-from tests.helpers import read_csv_rows
+from tests.helpers import assert_same_table, read_csv_rows
 from tracksieve.cli import build_parser, main
+from tracksieve.queries.evaluation import cv_summary, run_manifests
+from tracksieve.queries.ranking import recommend_with_best_model
 from tracksieve.sources.csv_files import land_csv
 from tracksieve.sources.handoff import read_handoff
 from tracksieve.sources.published import PublishedTable
-from tracksieve.sources.tables import read_table, table_path
+from tracksieve.sources.tables import read_features, read_table, table_path
 
 QUICK = "--boosting-trees 2 --boosting-depth 2 --forest-trees 2 --forest-depth 2 --folds 2".split()
 
@@ -40,6 +43,27 @@ def test_ingest_train_and_score(tracksieve, odd, tmp_path):
     assert pd.read_parquet(tmp_path / "new").like_probability.between(0, 1).all()
 
 
+def test_an_archived_run_gives_the_same_reports(tracksieve, spark, learnable, tmp_path):
+    handoff, output, archive = (tmp_path / name for name in ("handoff", "output", "archive"))
+    read_features(spark, learnable).write.parquet(str(handoff))
+    # A tree without splits cannot beat a forest, so the winner is not the default model.
+    uneven = "--boosting-trees 1 --boosting-depth 0 --forest-trees 9 --forest-depth 3 --folds 2"
+    archiving = ["--archive", archive, "--run-date", "2025-06-01"]
+    tracksieve("train", handoff, output, "--use-winner", *archiving, *uneven.split())
+
+    manifest = json.loads((output / "run_manifest.json").read_text())
+    [run] = run_manifests(spark, str(archive)).collect()
+    assert run.run_date == date(2025, 6, 1)
+    assert run.best_model == manifest["best_model"] == "random_forest"
+    assert run.random_forest_auc_roc == manifest["random_forest"]["auc_roc"]
+
+    listed = recommend_with_best_model(spark, str(archive)).orderBy("rank_no").collect()
+    exported = read_csv_rows(output / "top_recommendations")
+    assert [row.track_name for row in listed] == [row["track_name"] for row in exported]
+    folds = cv_summary(spark, str(archive)).drop("run_date", "tracks")
+    assert_same_table(folds, spark.read.parquet(f"{output}/cross_validation").select(folds.columns))
+
+
 def test_both_stages_in_one_run(tracksieve, tmp_path):
     tracksieve("run", tmp_path / "raw", tmp_path, "--synthetic", 600, "--no-line-breaks", *QUICK)
     tracksieve("recommend", tmp_path / "handoff", tmp_path / "again", *QUICK)

@@ -3,13 +3,14 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tracksieve.models.learners import DEFAULT_SETTINGS, Boosting, Forest, TrainingSettings
 from tracksieve.models.tuning import tune
 from tracksieve.plans import catalog, ingest, recommend, releases
-from tracksieve.plans.training import run_training
+from tracksieve.plans.training import archive_run, run_training
 from tracksieve.queries.index import all_queries
 from tracksieve.schema import FEED_SCHEMA
 from tracksieve.session import build_session
@@ -84,7 +85,10 @@ def _ingest_deliveries(spark: SparkSession, args: Arguments) -> None:
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Test the features, train and evaluate both classifiers, and recommend."""
     require_finished_handoff(spark, args.handoff)
-    run_training(spark, args.handoff, args.output, _settings(args)).show(1, False, vertical=True)
+    manifest = run_training(spark, args.handoff, args.output, _settings(args), args.use_winner)
+    manifest.show(truncate=False, vertical=True)
+    if args.archive:
+        archive_run(spark, args.output, args.archive, args.run_date)
 
 
 def _recommend(spark: SparkSession, args: Arguments) -> None:
@@ -186,7 +190,7 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
     }
     group = parser.add_argument_group("training settings")
     for flag, value in defaults.items():
-        group.add_argument(flag, type=type(value), default=value, metavar="N", help=f"({value})")
+        group.add_argument(flag, type=type(value), default=value, help=f"default {value}")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -211,7 +215,14 @@ def build_parser() -> argparse.ArgumentParser:
     _add_fallback(job)
 
     command("ingest-deliveries", _ingest_deliveries, "lines", "handoff", "output")
-    _add_settings(command("train", _train, "handoff", "output"))
+
+    job = command("train", _train, "handoff", "output")
+    job.add_argument("--use-winner", action="store_true", help="recommend with the better model")
+    job.add_argument("--archive", metavar="TABLES", help="add the predictions to this folder")
+    job.add_argument(
+        "--run-date", type=date.fromisoformat, default=date.today(), help="names the archived run"
+    )
+    _add_settings(job)
 
     job = command("recommend", _recommend, "handoff", "output")
     job.add_argument("--whole-catalog", action="store_true", help="rank all tracks, out of fold")

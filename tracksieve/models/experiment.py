@@ -19,7 +19,7 @@ from tracksieve.session import JobPool, materialize
 # The scored tracks of each fold, in fold order, while their models are still being trained.
 PendingFolds = Sequence[Future[DataFrame]]
 
-_VALIDATION_COLUMNS = ("fold_no", "liked", "like_probability")
+_VALIDATION_COLUMNS = ("track_id", "fold_no", "liked", "like_probability")
 
 # Every running fit caches its own copy of the train tracks, a forest at a few kilobytes each.
 _CACHED_TRACKS_PER_CORE = 250_000
@@ -92,13 +92,14 @@ def _start_folds(
     return [pool.submit(held_out, fold_no) for fold_no in range(folds)]
 
 
-def _gathered(folds: PendingFolds) -> DataFrame:
+def fold_scores(folds: PendingFolds) -> DataFrame:
+    """Wait for all folds, and return their scored tracks as one table."""
     return reduce(DataFrame.unionByName, (fold.result() for fold in folds))
 
 
 def fold_report(folds: PendingFolds) -> DataFrame:
     """Outcome counts and F1 of every fold, empty ones included, with F1's mean and spread."""
-    scores = _gathered(folds)
+    scores = fold_scores(folds)
     every_fold = scores.sparkSession.range(len(folds)).selectExpr("int(id) AS fold_no")
     counts = every_fold.join(outcome_counts(scores, ["fold_no"]), "fold_no", "left").fillna(0)
     return with_f1_spread(counts, []).orderBy("fold_no")
@@ -140,4 +141,4 @@ def score_out_of_fold(
 
     dealt = deal_folds(handoff, settings.folds, settings.seed)
     with _fit_pool(handoff.sparkSession, handoff.count(), settings) as pool:
-        return _gathered(_start_folds(pool, dealt, settings.folds, score_fold))
+        return fold_scores(_start_folds(pool, dealt, settings.folds, score_fold))

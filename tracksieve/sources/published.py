@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tracksieve.sources.files import EDITION_FOLDERS, read_document, replacing, write_document
 
@@ -15,6 +16,7 @@ class Edition:
 
     number: int
     path: str
+    schema: StructType
     note: str | None
 
 
@@ -33,7 +35,7 @@ class PublishedTable:
     def current(self) -> Edition | None:
         """The newest finished edition, if there is one."""
         editions = [
-            Edition(stamp["number"], folder, stamp["note"])
+            Edition(stamp["number"], folder, StructType.fromJson(stamp["schema"]), stamp["note"])
             for folder in self._folders()
             if (stamp := read_document(self.spark, f"{folder}/{_STAMP}"))
         ]
@@ -44,14 +46,15 @@ class PublishedTable:
         edition = self.current()
         if edition is None:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
-        return self.spark.read.parquet(edition.path)
+        return self.spark.read.schema(edition.schema).parquet(edition.path)
 
     def replace(self, rows: DataFrame, note: str | None = None) -> None:
         """Publish new rows, which may derive from the current ones, together with a note."""
         last = self.current()
         folder = next(path for path in self._folders() if last is None or path != last.path)
         replacing(rows, folder, "parquet").save()
-        stamp = {"number": last.number + 1 if last else 1, "note": note}
+        number = last.number + 1 if last else 1
+        stamp = {"number": number, "schema": rows.schema.jsonValue(), "note": note}
         write_document(self.spark, f"{folder}/{_STAMP}", stamp)
 
     def _folders(self) -> list[str]:
