@@ -73,6 +73,10 @@ def test_both_stages_in_one_run(tracksieve, tmp_path):
     )
     assert listed and listed == again
 
+    tracksieve("explain", tmp_path / "handoff", tmp_path / "model", tmp_path / "explained")
+    sizes = {path.name: len(pd.read_parquet(path)) for path in (tmp_path / "explained").iterdir()}
+    assert sizes == {"importances": 8, "shuffle_importance": 11, "loss_curve": 2}
+
 
 def test_update_catalog(tracksieve, spark, odd, tmp_path):
     raw, handoff, feed = f"{tmp_path}/raw", f"{tmp_path}/handoff", table_path(odd, "track_updates")

@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracksieve.models.learners import DEFAULT_SETTINGS, Boosting, Forest, TrainingSettings
 from tracksieve.models.tuning import tune
 from tracksieve.plans import catalog, ingest, recommend, releases
+from tracksieve.plans.explain import explain_model
 from tracksieve.plans.training import archive_run, run_training
 from tracksieve.queries.index import all_queries
 from tracksieve.schema import FEED_SCHEMA
@@ -40,6 +41,17 @@ _LOCATIONS = {
     "tables": "a folder with raw_tracks.parquet and the other input tables",
     "output": "the folder for the results",
 }
+_SETTINGS = {
+    "--forest-trees": DEFAULT_SETTINGS.forest.trees,
+    "--forest-depth": DEFAULT_SETTINGS.forest.depth,
+    "--boosting-trees": DEFAULT_SETTINGS.boosting.trees,
+    "--boosting-depth": DEFAULT_SETTINGS.boosting.depth,
+    "--learning-rate": DEFAULT_SETTINGS.boosting.learning_rate,
+    "--components": DEFAULT_SETTINGS.components,
+    "--test-size": DEFAULT_SETTINGS.test_size,
+    "--folds": DEFAULT_SETTINGS.folds,
+    "--seed": DEFAULT_SETTINGS.seed,
+}
 
 
 def _settings(args: Arguments) -> TrainingSettings:
@@ -117,6 +129,12 @@ def _tune(spark: SparkSession, args: Arguments) -> None:
     replace_parquet(tuned.report, f"{args.output}/trials")
 
 
+def _explain(spark: SparkSession, args: Arguments) -> None:
+    """Report what a saved model relies on, and whether it overfits."""
+    handoff = _finished_handoff(spark, args)
+    explain_model(handoff, args.model, args.output, args.test_size, args.seed)
+
+
 def _update_catalog(spark: SparkSession, args: Arguments) -> None:
     """Merge the fetches that have arrived since the last merge into the stored catalog."""
     stored = catalog.update_catalog(_raw(spark, args), _feed(spark, args), args.catalog)
@@ -176,20 +194,10 @@ def _add_fallback(parser: argparse.ArgumentParser) -> None:
     )
 
 
-def _add_settings(parser: argparse.ArgumentParser) -> None:
-    defaults = {
-        "--forest-trees": DEFAULT_SETTINGS.forest.trees,
-        "--forest-depth": DEFAULT_SETTINGS.forest.depth,
-        "--boosting-trees": DEFAULT_SETTINGS.boosting.trees,
-        "--boosting-depth": DEFAULT_SETTINGS.boosting.depth,
-        "--learning-rate": DEFAULT_SETTINGS.boosting.learning_rate,
-        "--components": DEFAULT_SETTINGS.components,
-        "--test-size": DEFAULT_SETTINGS.test_size,
-        "--folds": DEFAULT_SETTINGS.folds,
-        "--seed": DEFAULT_SETTINGS.seed,
-    }
+def _add_settings(parser: argparse.ArgumentParser, flags: Iterable[str] = _SETTINGS) -> None:
     group = parser.add_argument_group("training settings")
-    for flag, value in defaults.items():
+    for flag in flags:
+        value = _SETTINGS[flag]
         group.add_argument(flag, type=type(value), default=value, help=f"default {value}")
 
 
@@ -235,6 +243,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("tune", _tune, "handoff", "output")
 
+    job = command("explain", _explain, "handoff", "model", "output")
+    _add_settings(job, ["--test-size", "--seed"])
+
     job = command("update-catalog", _update_catalog, "raw", "feed", "catalog")
     job.add_argument("--handoff", help="also rebuild this handoff from the merged catalog")
 

@@ -10,6 +10,7 @@ from itertools import accumulate, combinations, combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracksieve.functions.sql_text import double, quoted, text
 from tracksieve.rules import COMPONENTS
@@ -120,16 +121,16 @@ class Components:
         return replace(self, loadings=self.loadings[:count], variances=self.variances[:count])
 
     def project(self, rows: DataFrame) -> DataFrame:
-        """Add each row's scores, centered on the fitted means. A null counts as the mean."""
-        centered = [
-            f"coalesce({quoted(name)} - {double(mean)}, 0d)"
-            for name, mean in zip(self.columns, self.means)
-        ]
-        scores = (
-            " + ".join(f"{value} * {double(weight)}" for value, weight in zip(centered, axis))
-            for axis in self.loadings
-        )
-        return rows.selectExpr("*", *(f"{sql} AS {name}" for sql, name in zip(scores, self.names)))
+        """Add each row's scores, centered on the fitted means, which also fill missing values."""
+        centered = {
+            f"_centered{place}": F.expr(f"coalesce(nanvl({quoted(name)} - {double(mean)}, 0d), 0d)")
+            for place, (name, mean) in enumerate(zip(self.columns, self.means))
+        }
+        scores = {
+            name: F.expr(" + ".join(f"{x} * {double(weight)}" for x, weight in zip(centered, axis)))
+            for name, axis in zip(self.names, self.loadings)
+        }
+        return rows.withColumns(centered).withColumns(scores).drop(*centered)
 
     def scree(self, spark: SparkSession) -> DataFrame:
         """The variance that each component explains, with its share and the running share."""
