@@ -6,7 +6,7 @@ from datetime import date
 import pandas as pd
 import pytest
 
-from tests.helpers import assert_same_table, read_csv_rows
+from tests.helpers import assert_same_table, file_versions, read_csv_rows
 from tracksieve.cli import build_parser, main
 from tracksieve.queries.evaluation import cv_summary, run_manifests
 from tracksieve.queries.ranking import recommend_with_best_model
@@ -43,6 +43,15 @@ def test_ingest_train_and_score(tracksieve, odd, tmp_path):
     assert pd.read_parquet(tmp_path / "new").like_probability.between(0, 1).all()
 
 
+def test_invented_tracks_never_replace_an_unmarked_catalog(tracksieve, spark, odd, tmp_path):
+    raw = tmp_path / "raw"
+    land_csv(read_table(spark, odd, "raw_tracks"), str(raw))
+    (raw / "_SUCCESS").unlink()
+    before = file_versions(raw)
+    tracksieve("ingest", raw, tmp_path / "handoff", "--synthetic")
+    assert file_versions(raw) == before
+
+
 def test_an_archived_run_gives_the_same_reports(tracksieve, spark, learnable, tmp_path):
     handoff, output, archive = (tmp_path / name for name in ("handoff", "output", "archive"))
     read_features(spark, learnable).write.parquet(str(handoff))

@@ -62,6 +62,14 @@ def test_folds_deal_each_class_of_train_tracks_evenly(spark, odd):
     assert (by_id.diff() == 0).mean() < 0.35
 
 
+def test_class_sizes_outside_a_fold_are_known_without_counting(spark, odd):
+    split = splitting.split_by_class(read_features(spark, odd), folds=7)
+    dealt = split.train.select("liked", "fold_no").collect()
+    for fold_no in range(7):
+        counted = Counter(row.liked for row in dealt if row.fold_no != fold_no)
+        assert split.train_rows.outside_fold(fold_no, 7) == (counted[0], counted[1])
+
+
 def test_folds_ignore_the_row_order(spark, odd):
     tracks = read_features(spark, odd).select("track_id", "liked")
     reordered = tracks.orderBy(tracks.track_id.desc())

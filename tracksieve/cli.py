@@ -16,7 +16,7 @@ from tracksieve.queries.index import all_queries
 from tracksieve.schema import FEED_SCHEMA
 from tracksieve.session import build_session
 from tracksieve.sources.csv_files import read_catalog_csv
-from tracksieve.sources.files import replace_parquet
+from tracksieve.sources.files import holds_data, replace_parquet
 from tracksieve.sources.handoff import read_handoff, require_finished_handoff
 from tracksieve.sources.synthetic import DEFAULT_TRACKS, synthetic_catalog
 from tracksieve.streaming import feed
@@ -66,7 +66,10 @@ def _settings(args: Arguments) -> TrainingSettings:
 
 
 def _fallback(spark: SparkSession, args: Arguments) -> DataFrame | None:
-    return synthetic_catalog(spark, args.synthetic) if args.synthetic else None
+    """An invented catalog, if one is asked for. It never takes the place of existing files."""
+    if args.synthetic and not holds_data(spark, args.raw):
+        return synthetic_catalog(spark, args.synthetic)
+    return None
 
 
 def _raw(spark: SparkSession, args: Arguments) -> DataFrame:

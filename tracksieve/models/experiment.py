@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,13 @@ from tracksieve.models.like_model import LikeModel
 from tracksieve.operators.components import Components
 from tracksieve.operators.evaluation import outcome_counts, with_f1_spread
 from tracksieve.operators.scaling import Scaling
-from tracksieve.operators.splitting import Split, count_classes, deal_folds, split_by_class
+from tracksieve.operators.splitting import (
+    ClassCounts,
+    Split,
+    count_classes,
+    deal_folds,
+    split_by_class,
+)
 from tracksieve.schema import FEATURES, feature_columns
 from tracksieve.session import JobPool, materialize
 
@@ -25,6 +32,14 @@ _VALIDATION_COLUMNS = ("track_id", "fold_no", "liked", "like_probability")
 _CACHED_TRACKS_PER_CORE = 250_000
 
 
+class _Fold(NamedTuple):
+    """The tracks of one fold, those of all other folds, and the class sizes of the latter."""
+
+    held_out: DataFrame
+    rest: DataFrame
+    rest_rows: ClassCounts
+
+
 @dataclass(frozen=True)
 class Experiment:
     """The split, folds and components that all models of one training run share."""
@@ -59,12 +74,13 @@ class Experiment:
         balances whichever tracks it is given.
         """
 
-        def score_fold(rest: DataFrame, fold: DataFrame) -> DataFrame:
-            counts = self.split.train_rows if isinstance(learner, Boosting) else count_classes(rest)
-            model = LikeModel.fit(rest, counts, self.components, learner, self.settings.seed)
-            return model.score(fold).select(*_VALIDATION_COLUMNS)
+        def score(fold: _Fold) -> DataFrame:
+            counts = self.split.train_rows if isinstance(learner, Boosting) else fold.rest_rows
+            model = LikeModel.fit(fold.rest, counts, self.components, learner, self.settings.seed)
+            return model.score(fold.held_out).select(*_VALIDATION_COLUMNS)
 
-        return _start_folds(pool, self.split.train, self.settings.folds, score_fold)
+        folds = _folds(self.split.train, self.split.train_rows, self.settings.folds)
+        return _start_scoring(pool, folds, score)
 
     def cross_validate(self, learner: Learner) -> DataFrame:
         """The ``fold_report`` of one learner."""
@@ -77,19 +93,22 @@ def _fit_pool(spark: SparkSession, tracks: int, settings: TrainingSettings) -> J
     return JobPool(spark, settings.concurrent_fits or max(1, room // max(tracks, 1)))
 
 
-def _start_folds(
-    pool: JobPool,
-    dealt: DataFrame,
-    folds: int,
-    score_fold: Callable[[DataFrame, DataFrame], DataFrame],
-) -> PendingFolds:
-    """Run ``score_fold(other folds, fold)`` for each fold. Storing the result frees its model."""
+def _folds(dealt: DataFrame, counts: ClassCounts, folds: int) -> list[_Fold]:
+    return [
+        _Fold(
+            held_out=dealt.where(f"fold_no = {fold_no}"),
+            rest=dealt.where(f"fold_no != {fold_no}"),
+            rest_rows=counts.outside_fold(fold_no, folds),
+        )
+        for fold_no in range(folds)
+    ]
 
-    def held_out(fold_no: int) -> DataFrame:
-        rest, fold = dealt.where(f"fold_no != {fold_no}"), dealt.where(f"fold_no = {fold_no}")
-        return materialize(score_fold(rest, fold))
 
-    return [pool.submit(held_out, fold_no) for fold_no in range(folds)]
+def _start_scoring(
+    pool: JobPool, folds: list[_Fold], score: Callable[[_Fold], DataFrame]
+) -> PendingFolds:
+    """Each fold's scores are stored as soon as they are there, which frees its model."""
+    return [pool.submit(lambda each: materialize(score(each)), fold) for fold in folds]
 
 
 def fold_scores(folds: PendingFolds) -> DataFrame:
@@ -105,9 +124,9 @@ def fold_report(folds: PendingFolds) -> DataFrame:
     return with_f1_spread(counts, []).orderBy("fold_no")
 
 
-def _fit_from_scratch(train: DataFrame, learner: Learner, settings: TrainingSettings) -> LikeModel:
-    components = Components.fit(train, feature_columns(train), settings.components)
-    return LikeModel.fit(train, count_classes(train), components, learner, settings.seed)
+def _fit_from_scratch(fold: _Fold, learner: Learner, settings: TrainingSettings) -> LikeModel:
+    components = Components.fit(fold.rest, feature_columns(fold.rest), settings.components)
+    return LikeModel.fit(fold.rest, fold.rest_rows, components, learner, settings.seed)
 
 
 def cross_validate_unscaled(
@@ -118,14 +137,16 @@ def cross_validate_unscaled(
     Scaling, components and class weights are all fitted anew on the other folds.
     """
 
-    def score_fold(rest: DataFrame, fold: DataFrame) -> DataFrame:
-        model = _fit_from_scratch(Scaling.fit(rest).apply(rest), learner, settings)
-        return model.score_unscaled(fold).select(*_VALIDATION_COLUMNS)
+    def score(fold: _Fold) -> DataFrame:
+        scaled = fold._replace(rest=Scaling.fit(fold.rest).apply(fold.rest))
+        model = _fit_from_scratch(scaled, learner, settings)
+        return model.score_unscaled(fold.held_out).select(*_VALIDATION_COLUMNS)
 
     stored = materialize(tracks.select("track_id", "liked", *FEATURES))
     split = split_by_class(stored, settings.test_size, settings.folds, settings.seed)
+    folds = _folds(split.train, split.train_rows, settings.folds)
     with _fit_pool(tracks.sparkSession, sum(split.train_rows), settings) as pool:
-        return fold_report(_start_folds(pool, split.train, settings.folds, score_fold))
+        return fold_report(_start_scoring(pool, folds, score))
 
 
 def score_out_of_fold(
@@ -136,9 +157,11 @@ def score_out_of_fold(
     The feature columns are left out of the result.
     """
 
-    def score_fold(rest: DataFrame, fold: DataFrame) -> DataFrame:
-        return _fit_from_scratch(rest, learner, settings).score(fold).drop(*feature_columns(fold))
+    def score(fold: _Fold) -> DataFrame:
+        model = _fit_from_scratch(fold, learner, settings)
+        return model.score(fold.held_out).drop(*model.components.columns)
 
-    dealt = deal_folds(handoff, settings.folds, settings.seed)
-    with _fit_pool(handoff.sparkSession, handoff.count(), settings) as pool:
-        return fold_scores(_start_folds(pool, dealt, settings.folds, score_fold))
+    counts = count_classes(handoff)
+    folds = _folds(deal_folds(handoff, settings.folds, settings.seed), counts, settings.folds)
+    with _fit_pool(handoff.sparkSession, sum(counts), settings) as pool:
+        return fold_scores(_start_scoring(pool, folds, score))

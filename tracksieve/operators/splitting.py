@@ -32,6 +32,11 @@ class ClassCounts(NamedTuple):
     not_liked: int
     liked: int
 
+    def outside_fold(self, fold_no: int, folds: int) -> "ClassCounts":
+        """How many of these tracks are left when they are dealt into folds and one is held out."""
+        edges = (_fold_edges(size, folds) for size in self)
+        return ClassCounts(*(edge[-1] - (edge[fold_no + 1] - edge[fold_no]) for edge in edges))
+
 
 class _Bin(NamedTuple):
     """The tracks of one class whose places begin with ``prefix``."""
@@ -71,6 +76,11 @@ def _train_share(test_size: float) -> Fraction:
     return 1 - Fraction(str(test_size))
 
 
+def _fold_edges(size: int, folds: int) -> list[int]:
+    """The ranks at which the folds of a class begin, and at which the last one ends."""
+    return [size * fold_no // folds for fold_no in range(folds + 1)]
+
+
 def _count_bins(placed: DataFrame, digits: int | None) -> list[_Bin]:
     """The bins of the places cut to ``digits``, or of the whole places, in shuffle order."""
     prefix = F.substring("_place", 1, digits) if digits else F.col("_place")
@@ -150,7 +160,7 @@ def split_by_class(
     share = _train_share(test_size)
 
     def fold_ends(size: int) -> list[int]:
-        return [math.floor(size * share) * fold // folds for fold in range(1, folds + 1)]
+        return _fold_edges(math.floor(size * share), folds)[1:]
 
     sizes, cuts = _find_cuts(tracks, seed, fold_ends)
     held_out = _reaches_sql(cuts, folds - 1)
@@ -164,7 +174,7 @@ def split_by_class(
 
 def deal_folds(tracks: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold_no`` to all tracks; within a class, fold sizes differ by at most one."""
-    _, cuts = _find_cuts(tracks, seed, lambda size: [size * n // folds for n in range(1, folds)])
+    _, cuts = _find_cuts(tracks, seed, lambda size: _fold_edges(size, folds)[1:-1])
     fold_no = F.expr(_fold_sql(cuts, folds))
     return _with_place(tracks, seed).withColumn("fold_no", fold_no).drop("_place")
 

@@ -60,6 +60,11 @@ def _entries(spark: SparkSession, path: str) -> Iterator[str]:
             yield listing.next().getPath().getName()
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """True if the path is a file, or a folder with more in it than markers and temporary files."""
+    return any(not name.startswith(("_", ".")) for name in _entries(spark, path))
+
+
 def replacing(table: DataFrame, path: str, file_format: str) -> DataFrameWriter:
     """A writer that replaces an earlier output at the path, and marks the new one as finished.
 
