@@ -2,12 +2,16 @@
 
 import json
 from datetime import date
+from functools import partial
 
 import pandas as pd
 import pytest
 
 from tests.helpers import assert_same_table, file_versions, read_csv_rows
 from tracksieve.cli import build_parser, main
+from tracksieve.models.learners import Forest
+from tracksieve.models.like_model import LikeModel
+from tracksieve.models.tuning import Candidate, Search, tune
 from tracksieve.queries.evaluation import cv_summary, run_manifests
 from tracksieve.queries.ranking import recommend_with_best_model
 from tracksieve.sources.csv_files import land_csv
@@ -87,6 +91,24 @@ def test_both_stages_in_one_run(tracksieve, tmp_path):
     assert sizes == {"importances": 8, "shuffle_importance": 11, "loss_curve": 2}
 
 
+def test_delivered_tracks_without_ids_can_be_recommended(tracksieve, odd, tmp_path):
+    handoff, output = tmp_path / "handoff", tmp_path / "output"
+    tracksieve("ingest-deliveries", table_path(odd, "track_lines"), handoff, tmp_path / "unusable")
+    tracksieve("recommend", handoff, output, "--whole-catalog", *QUICK)
+    delivered = pd.read_parquet(handoff)
+    assert delivered.track_id.isna().sum() > 1
+    assert pd.read_parquet(output / "scores").track_id.nunique() == len(delivered)
+
+
+def test_tune(tracksieve, spark, learnable, tmp_path, monkeypatch):
+    one_trial = [Search(Candidate(Forest(trees=1, depth=1)), {})]
+    monkeypatch.setattr("tracksieve.cli.tune", partial(tune, searches=one_trial))
+    read_features(spark, learnable).write.parquet(f"{tmp_path}/handoff")
+    tracksieve("tune", tmp_path / "handoff", tmp_path)
+    assert list(pd.read_parquet(tmp_path / "trials").chosen) == [True]
+    assert LikeModel.is_saved(spark, f"{tmp_path}/model")
+
+
 def test_update_catalog(tracksieve, spark, odd, tmp_path):
     raw, handoff, feed = f"{tmp_path}/raw", f"{tmp_path}/handoff", table_path(odd, "track_updates")
     land_csv(read_table(spark, odd, "raw_tracks"), raw)

@@ -53,6 +53,16 @@ def test_catalog_without_optional_columns_is_not_merged(spark, tmp_path):
     assert [(row.row_id, row.reason) for row in rejects] == [(9, "out_of_range")]
 
 
+def test_an_overflowing_feature_is_reported_and_leaves_the_handoff_finite(spark, tmp_path, caplog):
+    rng = random.Random(0)
+    energies = enumerate(["0.1", "0.2", "1e300"])
+    rows = [{"row_id": n, **odd_tables.track(rng, energy=energy)} for n, energy in energies]
+    raw = read_table(spark, odd_tables.write_table(tmp_path, "raw_tracks", rows), "raw_tracks")
+    handoff = ingest.ingest_table(raw, f"{tmp_path}/handoff").handoff
+    assert [row.feat_energy for row in handoff.collect()] == [0, 0, 0]
+    assert "energy has values too large" in caplog.text
+
+
 def test_quarantine_keeps_the_original_text(spark, odd, tmp_path):
     raw = read_table(spark, odd, "raw_tracks")
     quarantine = ingest.quarantine_rejects(raw, str(tmp_path))

@@ -1,10 +1,11 @@
 """The shared folder and the job pool."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from tracksieve.session import JobPool, new_workspace, shared_folder
+from tracksieve.session import JobPool, materialize, new_workspace, shared_folder
 
 
 def session_on(master: str, folder: str | None) -> Mock:
@@ -21,6 +22,14 @@ def test_workspaces_lie_in_the_folder_that_the_session_names(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_intermediate_results_are_files_in_the_shared_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*/part-*"))
+    stored = materialize(spark.range(10, numPartitions=3))
+    assert len(set(shared.glob("*/rdd-*/part-*")) - before) == 3
+    assert stored.count() == 10
+
+
 def test_a_cluster_checkpoints_into_its_shared_folder():
     session = session_on("yarn", "hdfs:///shared")
     assert shared_folder(session) == "hdfs:///shared"

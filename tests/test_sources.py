@@ -132,6 +132,17 @@ def test_one_genre_is_replaced_and_read_on_its_own(spark, odd, tmp_path):
     assert_same_table(table.read(), tracks.where("NOT track_genre <=> 'a/b'").union(revised))
 
 
+def test_a_huge_genre_is_written_by_several_tasks(spark, tmp_path):
+    tracks = spark.range(20_000, numPartitions=8).selectExpr("id", "'hot' AS track_genre")
+    task_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(task_size, "20k")
+    try:
+        GenreTable(spark, str(tmp_path)).replace_all(tracks)
+    finally:
+        spark.conf.unset(task_size)
+    assert len(list(tmp_path.rglob("*.parquet"))) >= 4
+
+
 def test_each_run_has_one_nested_manifest(spark, tmp_path):
     compared = spark.sql("""
         SELECT date'2025-01-01' + int(id) AS run_date,

@@ -1,5 +1,6 @@
 """Standardization of the features to mean 0 and sample deviation 1."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from tracksieve.functions.sql_text import double, quoted
 from tracksieve.schema import FEATURE_PREFIX, FEATURES, feature_columns, feature_name
 from tracksieve.sources.files import read_document, write_document
 
+log = logging.getLogger(__name__)
+
 _METADATA_KEY = "standardized_by"
 
 
@@ -38,14 +41,14 @@ class Scaling:
     @classmethod
     def fit(cls, tracks: DataFrame) -> "Scaling":
         """Fit on engineered tracks."""
-        return cls(
-            {
-                row.feature: [row.mean_value, row.std_dev]
-                if row.std_dev and math.isfinite(row.std_dev)
-                else [0.0, 0.0]
-                for row in feature_statistics(tracks).collect()
-            }
-        )
+        moments = {}
+        for row in feature_statistics(tracks).collect():
+            deviation = row.std_dev or 0.0
+            if not math.isfinite(deviation):
+                log.warning("%s has values too large to standardize, and is set to 0", row.feature)
+                deviation = 0.0
+            moments[row.feature] = [row.mean_value if deviation else 0.0, deviation]
+        return cls(moments)
 
     @classmethod
     def of_handoff(cls, handoff: DataFrame) -> "Scaling | None":
