@@ -40,6 +40,11 @@ def test_default_settings_reach_the_estimators():
     assert (boosting.getSubsamplingRate(), boosting.getFeatureSubsetStrategy()) == (0.8, "0.8")
 
 
+def test_a_single_fold_is_refused():
+    with pytest.raises(ValueError, match="at least 2 folds"):
+        replace(SMALL_MODELS, folds=1)
+
+
 def test_class_weights():
     counts = ClassCounts(not_liked=80, liked=20)
     assert Forest().class_weights(counts) == (0.625, 2.5)

@@ -112,5 +112,9 @@ class TrainingSettings:
     seed: int = SEED
     concurrent_fits: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.folds < 2:
+            raise ValueError(f"cross-validation needs at least 2 folds, not {self.folds}")
+
 
 DEFAULT_SETTINGS = TrainingSettings()

@@ -50,8 +50,10 @@ class Catalog:
 
     def read(self) -> DataFrame:
         """One row per track with its current values, and the fetch that they come from."""
+        # Changes first: should a compaction finish in between, old changes fit the new base too.
+        changes = self._changes.read() if self._changes.current() else None
         base = self._base.read()
-        return overlay(base, self._changes.read()) if self._changes.current() else base
+        return base if changes is None else overlay(base, changes)
 
     def merged_through(self) -> datetime | None:
         """The arrival time up to which the feed has been merged."""
