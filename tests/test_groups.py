@@ -79,3 +79,14 @@ def test_salted_lookup_spreads_a_hot_key(spark, rows, monkeypatch):
     joined = groups.join_lookup(rows, lookup, "key", salt=F.col("place"))
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("found")).collect()
     assert max(found for _, found in per_task) < 100
+
+
+def test_a_weighted_lookup_salts_only_hot_keys_and_reads_the_rows_once(rows, monkeypatch):
+    monkeypatch.setattr(groups, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(groups, "ROWS_PER_SALT", 5)
+    lookup = rows.groupBy("key").count()
+    joined = groups.join_lookup(rows, lookup, "key", F.col("place"), weight="count")
+    assert plan_of(joined).count("RoundRobinPartitioning") == 1
+    assert_same_table(joined, rows.join(lookup, "key", "left"))
+    hot_rows = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == "hot"))
+    assert max(found for _, found in hot_rows.collect()) < 100

@@ -117,14 +117,14 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
         .groupBy("track_key")
         .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("listings"))
         .where("listings > 1")
-        .drop("listings")
     )
+    listed = join_lookup(keyed, repeated, "track_key", F.xxhash64("row_id"), weight="listings")
     reason = F.expr("""
         CASE WHEN missing IS NOT NULL THEN 'incomplete'
              WHEN first_row_id < row_id THEN 'duplicate'
              WHEN outlying IS NOT NULL THEN 'out_of_range' END""")
     return (
-        type_keeping_text(join_lookup(keyed, repeated, "track_key", salt=F.xxhash64("row_id")))
+        type_keeping_text(listed)
         .withColumns({"missing": first_missing_field(), "outlying": first_outlying_field()})
         .withColumn("reason", reason)
         .where("reason IS NOT NULL")

@@ -16,6 +16,7 @@ Order = Sequence[Column | str]
 
 SLICE = "_slice"
 BROADCAST_BYTES = 64 * 2**20
+ROWS_PER_SALT = 10_000
 
 _PIECE = "_piece"
 _ROW_OVERHEAD_BYTES = 128
@@ -55,21 +56,37 @@ def _leading(rows: DataFrame, groups: Sequence[str], order: Order, count: int) -
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, salt: Column | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    salt: Column | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Left-join a table with one row per ``key``, broadcasting it only if it measures small.
 
     Where a key may be hot, give a ``salt``: a whole number that differs among that key's rows.
-    A lookup too large to broadcast is then repeated for just the salts that occur with each key.
+    If the lookup counts each key's rows in a column, name it as ``weight``; only hot keys are
+    then salted. Otherwise an extra pass finds the salts that occur with each key.
     """
     lookup = materialize(lookup)
-    measured = f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES})"
-    if (lookup.selectExpr(measured).first()[0] or 0) <= BROADCAST_BYTES:
+    size, total = lookup.selectExpr(
+        f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES})", f"sum({weight or 1})"
+    ).first()
+    if (size or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, "left")
     if salt is None:
         return rows.join(lookup, key, "left")
-    salted = rows.withColumn("_salt", F.pmod(salt, F.lit(_JOIN_SALTS)))
-    spread = salted.select(key, "_salt").distinct().join(lookup, key)
+    if weight is None:
+        salted = rows.withColumn("_salt", F.pmod(salt, F.lit(_JOIN_SALTS)))
+        spread = salted.select(key, "_salt").distinct().join(lookup, key)
+    else:
+        # A hot key holds more than one in _JOIN_SALTS rows, so there are fewer such keys than that.
+        salts = F.ceil(F.col(weight) / max(ROWS_PER_SALT, total / _JOIN_SALTS))
+        hot = F.broadcast(lookup.select(key, salts.alias("_salt")).where("_salt > 1"))
+        salted = rows.join(hot, key, "left").withColumn(
+            "_salt", F.pmod(salt, F.coalesce("_salt", F.lit(1)))
+        )
+        spread = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(spread, [key, "_salt"], "left").drop("_salt")
 
 
