@@ -1,0 +1,54 @@
+"""Intermediate tables in the session's shared folder, where they outlive any executor."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tracksieve.session import new_workspace
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query as it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _write(table: DataFrame, path: str) -> DataFrame:
+    with releasing_shuffles(table.sparkSession):
+        table.write.parquet(path, compression="zstd")
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def store(table: DataFrame, purpose: str) -> DataFrame:
+    """Compute a table once into a new workspace, and return it as stored."""
+    return _write(table, new_workspace(table.sparkSession, purpose))
+
+
+class Scratch:
+    """A new workspace for tables that are needed only inside a ``with`` block, and go with it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = new_workspace(spark, "scratch")
+        self._numbers = count()
+
+    def store(self, table: DataFrame) -> DataFrame:
+        """Compute a table once, and return it as stored."""
+        return _write(table, f"{self._folder}/{next(self._numbers)}")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
