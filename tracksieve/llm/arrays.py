@@ -16,13 +16,10 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
-def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the wanted values the sorted ``keys`` hold, and the places of those."""
-    if not len(keys):
-        return np.zeros(len(wanted), bool), np.zeros(0, np.int64)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    found = keys[places] == wanted
-    return found, places[found]
+def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The exact sums of consecutive runs of whole numbers. A run may be empty."""
+    so_far = np.append(0, np.cumsum(values, dtype=np.int64))
+    return np.diff(so_far[np.cumsum(lengths, dtype=np.int64)], prepend=0)
 
 
 def mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -10,7 +10,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksieve.llm import bpe, licenses, quality_rules, secret_scan, warc
+from tracksieve.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    kneser_ney,
+    licenses,
+    perplexity,
+    pii,
+    quality_rules,
+    secret_scan,
+    toxicity,
+    warc,
+)
+from tracksieve.llm.pii_patterns import PATTERN_KINDS
+from tracksieve.llm.toxicity_model import ToxicityModel
+from tracksieve.operators.groups import join_lookup
 from tracksieve.session import new_workspace
 from tracksieve.sources.tables import table_path
 
@@ -63,6 +78,37 @@ def warc_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's personal data: what the patterns find, and what the field adds."""
+    documents = read(spark, tables, "documents")
+    found = pii.find_personal_data(documents, pii.train_pii_model(documents))
+    base = F.filter("spans", lambda span: span.by_pattern)
+    return found.select("doc_id", *_span_summary("spans", base, PATTERN_KINDS))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id and the size of its group."""
+    return jaccard.similar_groups(read(spark, tables, "documents"))
+
+
+def _is_held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, tables: str) -> ToxicityModel:
+    """A model of the folder's labels. It never sees the quarter that is held out for testing."""
+    labels = read(spark, tables, "labels").where(~_is_held_out())
+    return toxicity.train_toxicity(toxicity.with_labels(read(spark, tables, "documents"), labels))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from training."""
+    documents, model = read(spark, tables, "documents"), toxicity_model(spark, tables)
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", _is_held_out().alias("held_out"), "score", "predicted"
+    )
+
+
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
     tokenizer = bpe.Tokenizer.load()
@@ -87,6 +133,19 @@ def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     return encoded.select("doc_id", digests("token_ids").alias("of")).select("doc_id", "of.*")
 
 
+def benchmark_quotes(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each document quotes the benchmark, which items, and how fully and closely."""
+    documents, benchmark = read(spark, tables, "documents"), read(spark, tables, "benchmark")
+    return decontamination.find_contamination(documents, benchmark).selectExpr(
+        "doc_id",
+        "size(quotes) > 0 AS contaminated",
+        "bigint(size(quotes)) AS n_items",
+        "array_join(quotes.item_id, ',') AS items",
+        "array_max(quotes.coverage) AS coverage",
+        "array_min(quotes.edits) AS edits",
+    )
+
+
 def license_matches(spark: SparkSession, tables: str) -> DataFrame:
     """The licenses that each document names or quotes, and the best containment among them."""
     names = F.array_sort(F.array_distinct("matches.license"))
@@ -113,3 +172,16 @@ def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
             > {quality_rules.MAX_REPEATED_PERCENT} * statistics.n_words AS base_failed""",
         "kept",
     )
+
+
+def perplexity_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's perplexity, and whether that is low enough for its language.
+
+    The model learns from all documents that are labelled good. It has seen those, so they score
+    lower than equally good ones that it has not.
+    """
+    documents = read(spark, tables, "documents")
+    good = read(spark, tables, "labels").where("quality = 1").select("doc_id", "quality").distinct()
+    trusted = join_lookup(documents.select("doc_id", "text"), good, "doc_id").where("quality = 1")
+    model = kneser_ney.train_language_model(trusted)
+    return perplexity.keep_likely(perplexity.score_perplexity(documents, model))
