@@ -1,6 +1,5 @@
 """Standardization of the features to mean 0 and sample deviation 1."""
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,24 +11,47 @@ from tracksieve.functions.sql_text import double, quoted
 from tracksieve.schema import FEATURE_PREFIX, FEATURES, feature_columns, feature_name
 from tracksieve.sources.files import read_document, write_document
 
-log = logging.getLogger(__name__)
-
 _METADATA_KEY = "standardized_by"
 
+# Beside a huge value, a negligible one changes no digit of a moment. The unit is a power of two,
+# so dividing by it is exact.
+_HUGE, _NEGLIGIBLE, _LARGE_UNIT = double(1e100), double(1e50), double(2.0**540)
+
 
 def feature_statistics(tracks: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """One row per group and feature with its mean and sample deviation, from one pass.
 
     A constant feature has a deviation of exactly 0, free of the rounding noise of partial sums.
+    The squares of huge values would overflow, so the same pass also takes the moments in a much
+    larger unit, and a feature with such a value uses those.
     """
-    rows = ", ".join(
-        f"""struct('{name}' AS feature, {place} AS feature_no, count(*) AS tracks,
-                   avg({name}) AS mean_value,
-                   stddev_samp({name}) * int(min({name}) < max({name})) AS std_dev)"""
-        for place, name in enumerate(FEATURES, start=1)
+
+    def moment(function: str) -> str:
+        in_units = f"if(abs(value) <= {_NEGLIGIBLE}, 0, value / {_LARGE_UNIT})"
+        return f"""if(greatest(max(value), -min(value)) > {_HUGE},
+                      {function}({in_units}) * {_LARGE_UNIT}, {function}(value))"""
+
+    values = tracks.select(*groups, F.posexplode(F.array(*FEATURES)).alias("place", "value"))
+    if not groups:
+        # Rows without a value keep every feature in the result, even if there are no tracks.
+        places = tracks.sparkSession.range(len(FEATURES), numPartitions=1)
+        values = values.union(places.selectExpr("int(id)", "double(NULL)"))
+    return (
+        values.groupBy(*groups, F.expr("int(place + 1) AS feature_no"))
+        .agg(
+            F.expr("count(value) AS tracks"),
+            F.expr(f"{moment('avg')} AS mean_value"),
+            F.expr(f"{moment('stddev_samp')} * int(min(value) < max(value)) AS std_dev"),
+        )
+        .select(
+            *groups,
+            F.element_at(F.lit(list(FEATURES)), F.col("feature_no")).alias("feature"),
+            "feature_no",
+            "tracks",
+            "mean_value",
+            "std_dev",
+        )
     )
-    summary = tracks.groupBy(*groups).agg(F.expr(f"array({rows}) AS features"))
-    return summary.select(*groups, F.inline("features"))
 
 
 @dataclass(frozen=True)
@@ -42,11 +64,10 @@ class Scaling:
     def fit(cls, tracks: DataFrame) -> "Scaling":
         """Fit on engineered tracks."""
         moments = {}
-        for row in feature_statistics(tracks).collect():
+        for row in sorted(feature_statistics(tracks).collect(), key=lambda row: row.feature_no):
             deviation = row.std_dev or 0.0
             if not math.isfinite(deviation):
-                log.warning("%s has values too large to standardize, and is set to 0", row.feature)
-                deviation = 0.0
+                raise OverflowError(f"the deviation of {row.feature} exceeds the largest double")
             moments[row.feature] = [row.mean_value if deviation else 0.0, deviation]
         return cls(moments)
 
@@ -63,7 +84,10 @@ class Scaling:
     def standardized_sql(self, feature: str, value: str) -> str:
         """``value`` in deviations from the feature's mean; null if the feature does not vary."""
         mean, deviation = self.moments[feature]
-        return f"({value} - {double(mean)}) / {double(deviation)}" if deviation else "double(NULL)"
+        if not deviation:
+            return "double(NULL)"
+        # Halving is exact, and keeps the difference of two huge values finite.
+        return f"({value} * 0.5d - {double(mean / 2)}) / {double(deviation / 2)}"
 
     def apply(self, tracks: DataFrame) -> DataFrame:
         """Add a standardized ``feat_`` column for each feature.
