@@ -1,18 +1,25 @@
 """What the ingest jobs write and report, beyond the tables that they return."""
 
 import logging
+import math
 import random
+from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
+from pyspark.errors import PySparkException
 
 from tests import odd_tables
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import assert_same_table, file_versions, run_sql
 from tracksieve.operators import groups
 from tracksieve.operators.scaling import Scaling
 from tracksieve.plans import ingest
-from tracksieve.queries import features_sql, ingest_sql
+from tracksieve.queries import features, features_sql, ingest_sql
 from tracksieve.queries import ingest as queries
 from tracksieve.schema import OPTIONAL_FIELDS, TRACK_FIELDS
+from tracksieve.sources.csv_files import read_catalog_records
+from tracksieve.sources.files import replace_parquet
 from tracksieve.sources.handoff import read_handoff
 from tracksieve.sources.published import PublishedTable
 from tracksieve.sources.tables import read_table
@@ -21,14 +28,14 @@ from tracksieve.sources.tables import read_table
 def test_ingest_audits_and_replaces_the_handoff(spark, odd, tmp_path, caplog):
     caplog.set_level(logging.INFO, "tracksieve")
     handoff_path = f"{tmp_path}/handoff"
-    spark.range(5).write.parquet(handoff_path)
+    replace_parquet(spark.range(5), handoff_path)
     PublishedTable(spark, handoff_path).replace(spark.range(6))
     raw = read_table(spark, odd, "raw_tracks")
     ingested = ingest.ingest_csv(spark, f"{tmp_path}/raw", handoff_path, raw)
 
     [audit] = run_sql(odd, ingest_sql.INGEST_AUDIT).to_pylist()
-    no_nulls = {"null_liked": 0, "null_energy": 0, "null_danceability": 0}
-    assert ingested.audit.asDict() == pytest.approx(audit | no_nulls)
+    no_faults = {"malformed_rows": 0, "null_liked": 0, "null_energy": 0, "null_danceability": 0}
+    assert ingested.audit.asDict() == pytest.approx(audit | no_faults)
     assert ingested.exported_rows == audit["clean_rows"]
     assert f"{audit['raw_rows']} raw rows, {audit['clean_rows']} clean" in caplog.text
 
@@ -53,14 +60,80 @@ def test_catalog_without_optional_columns_is_not_merged(spark, tmp_path):
     assert [(row.row_id, row.reason) for row in rejects] == [(9, "out_of_range")]
 
 
-def test_an_overflowing_feature_is_reported_and_leaves_the_handoff_finite(spark, tmp_path, caplog):
+@pytest.mark.parametrize("huge", [1e120, 1e200, 1.7e308])
+def test_a_huge_value_is_standardized_like_any_other(spark, tmp_path, huge):
     rng = random.Random(0)
-    energies = enumerate(["0.1", "0.2", "1e300"])
-    rows = [{"row_id": n, **odd_tables.track(rng, energy=energy)} for n, energy in energies]
-    raw = read_table(spark, odd_tables.write_table(tmp_path, "raw_tracks", rows), "raw_tracks")
+    tempos = enumerate(["100", "120", "140", repr(huge)])
+    rows = [odd_tables.track(rng, row_id=n, tempo=tempo) for n, tempo in tempos]
+    tables = odd_tables.write_table(tmp_path, "raw_tracks", rows)
+    tempo = features.scaler_stats(spark, tables).where("feature = 'tempo'").first()
+    assert math.isclose(tempo.mean_value, huge / 4) and math.isclose(tempo.std_dev, huge / 2)
+    raw = read_table(spark, tables, "raw_tracks")
     handoff = ingest.ingest_table(raw, f"{tmp_path}/handoff").handoff
-    assert [row.feat_energy for row in handoff.collect()] == [0, 0, 0]
-    assert "energy has values too large" in caplog.text
+    assert sorted(row.feat_tempo for row in handoff.collect()) == pytest.approx([-0.5] * 3 + [1.5])
+
+
+def write_export(path: Path, damaged: dict[int, str]) -> str:
+    """A thousand records, some replaced by damaged ones that are made up for the test."""
+    rng = random.Random(0)
+    plain = {"track_name": "Song", "artists": "Ana", "track_genre": "dub"}
+    tracks = (odd_tables.track(rng, **plain) for _ in range(1_000))
+    lines = [",".join(track[name] for name in TRACK_FIELDS) for track in tracks]
+    lines = [damaged.get(n, "{}").format(line, *line.split(",", 2)) for n, line in enumerate(lines)]
+    path.write_text("\n".join([",".join(TRACK_FIELDS), *lines, ""]))
+    return str(path)
+
+
+@pytest.mark.parametrize(
+    "damaged",
+    [
+        {10: '{1},"open,{3}'},
+        {10: '{1},"open,{3}', 500: '{1},"well, quoted",{3}'},
+        {10: "x," * 13 + '"120'},
+    ],
+    ids=["to the end", "to the next quote", "in the last column"],
+)
+def test_an_unclosed_quote_never_swallows_records_unnoticed(spark, tmp_path, damaged):
+    raw_path, handoff_path = write_export(tmp_path / "raw.csv", damaged), f"{tmp_path}/handoff"
+    audit = ingest.ingest_csv(spark, raw_path, handoff_path, multi_line=False).audit
+    assert (audit.raw_rows, audit.clean_rows) == (1_000, 999)
+
+    before = file_versions(tmp_path / "handoff")
+    with pytest.raises((PySparkException, Py4JJavaError), match="(?i)un(closed|escaped) quote"):
+        ingest.ingest_csv(spark, raw_path, handoff_path)
+    assert file_versions(tmp_path / "handoff") == before
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_malformed_records_are_counted_and_quarantined(spark, tmp_path, multi_line):
+    raw_path = write_export(tmp_path / "raw.csv", {3: "cut,short", 7: "{},extra", 999: "last"})
+    audit = ingest.ingest_csv(spark, raw_path, f"{tmp_path}/handoff", multi_line=multi_line).audit
+    assert (audit.raw_rows, audit.malformed_rows, audit.clean_rows) == (1_000, 3, 997)
+    records = read_catalog_records(spark, raw_path, multi_line)
+    assert records.count() == 1_000
+    rejects = sorted(ingest.quarantine_rejects(records, f"{tmp_path}/quarantine").collect())
+    lines = Path(raw_path).read_text().splitlines()[1:]
+    assert [(row.reason, row.malformed_text) for row in rejects] == [
+        ("malformed", lines[n]) for n in (3, 7, 999)
+    ]
+
+
+def test_a_later_application_finds_the_landed_copy(spark, tmp_path, monkeypatch):
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(queries, "shared_folder", lambda _: str(shared))
+    tables = odd_tables.write_table(tmp_path, "raw_tracks", odd_tables.raw_tracks()[:20])
+    assert queries.land_raw_csv(spark, tables).count() == 20
+    landed = file_versions(shared)
+
+    monkeypatch.setattr(SparkContext, "applicationId", "a-later-application")
+    assert queries.land_raw_csv(spark, tables).count() == 20
+    assert file_versions(shared) == landed
+
+    next(shared.rglob("_SUCCESS")).unlink()
+    next(shared.rglob("*.csv")).unlink()
+    assert queries.land_raw_csv(spark, tables).count() == 20
+    odd_tables.write_table(tmp_path, "raw_tracks", odd_tables.raw_tracks()[:25])
+    assert queries.land_raw_csv(spark, tables).count() == 25
 
 
 def test_quarantine_keeps_the_original_text(spark, odd, tmp_path):

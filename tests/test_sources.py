@@ -88,6 +88,16 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         csv_files.read_catalog_csv(spark, str(tmp_path)).collect()
 
 
+def test_an_unnamed_column_does_not_turn_the_header_check_off(spark, tmp_path):
+    rows = [odd_tables.track(random.Random(0))]
+    for name in ("a.csv", "b 2.csv"):
+        write_csv(tmp_path / name, ["", *TRACK_FIELDS], rows)
+    assert csv_files.read_catalog_csv(spark, str(tmp_path)).count() == 2
+    write_csv(tmp_path / "c.csv", ["", *reversed(TRACK_FIELDS)], rows)
+    with pytest.raises(ValueError, match="same header"):
+        csv_files.read_catalog_csv(spark, str(tmp_path))
+
+
 def test_ranked_report_is_one_file_in_rank_order(spark, tmp_path):
     path = tmp_path / "report"
     for length in (40, 25):
@@ -97,11 +107,24 @@ def test_ranked_report_is_one_file_in_rank_order(spark, tmp_path):
     assert [int(row["id"]) for row in read_csv_rows(path)] == list(reversed(range(25)))
 
 
-def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError, match="notes.txt"):
-        files.replace_parquet(spark.range(3), str(tmp_path))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+@pytest.mark.parametrize(
+    "name", ["notes.txt", "year=2024/ledger.orc", "part-0.parquet", ".git/HEAD", "blue/sky.png"]
+)
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path, name):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("keep me")
+    for path in (tmp_path, tmp_path / name):
+        with pytest.raises(FileExistsError, match="no earlier output"):
+            files.replace_parquet(spark.range(3), str(path))
+    assert (tmp_path / name).read_text() == "keep me"
+
+
+def test_an_output_that_a_stop_left_half_written_can_be_replaced(spark, tmp_path):
+    with pytest.raises(PySparkException, match="stopped"):
+        files.replace_parquet(failing(spark.range(3)), f"{tmp_path}/table")
+    (tmp_path / "table" / "part-0.parquet").write_text("made up, to stand for a leftover")
+    assert files.replace_parquet(spark.range(3), f"{tmp_path}/table").count() == 3
+    assert [path.name for path in tmp_path.iterdir()] == ["table"]
 
 
 def test_published_table_outlives_a_failed_replacement(spark, tmp_path):

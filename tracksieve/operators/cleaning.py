@@ -16,7 +16,9 @@ from tracksieve.functions.validity import (
     is_in_range,
 )
 from tracksieve.operators.groups import join_lookup
-from tracksieve.schema import AUDIO, TEXT_FIELDS, TRACK_FIELDS, present
+from tracksieve.schema import AUDIO, MALFORMED_TEXT, TEXT_FIELDS, TRACK_FIELDS, present
+
+_LISTINGS = ("listings", "complete_listings", "malformed_listings")
 
 
 def type_fields(raw: DataFrame) -> DataFrame:
@@ -58,21 +60,23 @@ def _first_listing(typed: DataFrame, eligible: Column, *aggregates: Column) -> D
     )
 
 
+def _is_malformed(raw: DataFrame) -> Column:
+    return F.col(MALFORMED_TEXT).isNotNull() if MALFORMED_TEXT in raw.columns else F.lit(False)
+
+
 def tally_listings(raw: DataFrame) -> DataFrame:
-    """One row per track: its first complete listing, ``listings`` and ``complete_listings``.
+    """One row per track: its first complete listing, and its numbers of ``_LISTINGS``.
 
     Both the clean catalog and its audit follow from this table without another shuffle. In a
     catalog without a ``track_id`` column, every listing is a track of its own.
     """
     typed = type_fields(raw)
+    columns = [quoted(name) for name in typed.columns if name != MALFORMED_TEXT]
+    counted = zip(_LISTINGS, (F.lit(True), is_complete(), _is_malformed(raw)), strict=True)
     if "track_id" not in typed.columns:
-        return typed.withColumns(
-            {"listings": F.lit(1).cast("long"), "complete_listings": is_complete().cast("long")}
-        )
-    counts = F.count("*").alias("listings"), F.count("_place").alias("complete_listings")
-    return _first_listing(typed, is_complete(), *counts).select(
-        *typed.columns, "listings", "complete_listings"
-    )
+        return typed.select(*columns, *(test.cast("long").alias(name) for name, test in counted))
+    counts = (F.count_if(test).alias(name) for name, test in counted)
+    return _first_listing(typed, is_complete(), *counts).select(*columns, *_LISTINGS)
 
 
 def survives() -> Column:
@@ -82,7 +86,7 @@ def survives() -> Column:
 
 def surviving_tracks(tally: DataFrame) -> DataFrame:
     """The clean tracks of ``tally_listings``."""
-    return tally.where(survives()).drop("listings", "complete_listings")
+    return tally.where(survives()).drop(*_LISTINGS)
 
 
 def clean(raw: DataFrame) -> DataFrame:
@@ -108,6 +112,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     """Every row that ``clean`` drops, with the reason and its original text.
 
     ``field_name`` is the first field at fault, and ``duplicate_of`` the listing that came first.
+    A record that the CSV reader could not split is ``malformed``, and keeps its ``malformed_text``.
     """
     track_key = "coalesce(track_id, '')" if "track_id" in raw.columns else "row_id"
     keyed = raw.withColumn("track_key", F.expr(track_key))
@@ -126,7 +131,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return (
         type_keeping_text(listed)
         .withColumns({"missing": first_missing_field(), "outlying": first_outlying_field()})
-        .withColumn("reason", reason)
+        .withColumn("reason", F.when(_is_malformed(raw), "malformed").otherwise(reason))
         .where("reason IS NOT NULL")
         .selectExpr(
             "row_id",
@@ -134,5 +139,6 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
             "CASE WHEN reason != 'duplicate' THEN coalesce(missing, outlying) END AS field_name",
             "CASE WHEN reason = 'duplicate' THEN first_row_id END AS duplicate_of",
             "original.*",
+            *present(raw, [MALFORMED_TEXT]),
         )
     )

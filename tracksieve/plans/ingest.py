@@ -12,7 +12,7 @@ from tracksieve.operators.quality import cleaning_audit
 from tracksieve.operators.scaling import Scaling
 from tracksieve.schema import HANDOFF_COLUMNS, SCALED, TEXT_FIELDS, present
 from tracksieve.session import materialize
-from tracksieve.sources.csv_files import land_csv, read_catalog_csv
+from tracksieve.sources.csv_files import land_csv, read_catalog_records
 from tracksieve.sources.files import replace_parquet
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,7 @@ def ingest_csv(
     """
     if source is not None:
         land_csv(source, raw_path)
-    return ingest_table(read_catalog_csv(spark, raw_path, multi_line), handoff_path)
+    return ingest_table(read_catalog_records(spark, raw_path, multi_line), handoff_path)
 
 
 def _log_audit(audit: Row) -> None:
@@ -74,6 +74,8 @@ def _log_audit(audit: Row) -> None:
         "%(out_of_range_rows)d outliers",
         audit.asDict(),
     )
+    if audit.malformed_rows:
+        log.warning("%d of the incomplete rows are malformed records", audit.malformed_rows)
     log.info("liked: %d (%.1f%%)", audit.liked_rows, audit.liked_pct or 0)
     log.info("not liked: %d (%.1f%%)", audit.not_liked_rows, audit.not_liked_pct or 0)
     for name in _NULL_CHECKS:

@@ -27,6 +27,9 @@ TRACK_FIELDS = TEXT_FIELDS + NUMBER_FIELDS
 REQUIRED_FIELDS = ("track_name", *NUMBER_FIELDS)
 OPTIONAL_FIELDS = ("track_id", "artists", "track_genre")
 
+# The text of a CSV record that could not be split into the fields of its header.
+MALFORMED_TEXT = "malformed_text"
+
 HANDOFF_COLUMNS = (
     "liked",
     "engagement_score",

@@ -2,22 +2,22 @@
 
 import json
 import re
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
 from typing import Any
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # The two folders in which the editions of a published table take turns.
 EDITION_FOLDERS = ("blue", "green")
 
 _FINISHED_MARKER = "_SUCCESS"
+_OWNER_MARKER = "_tracksieve"
 _WHOLE_AND_MARKED = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
-# A large output has too many files to list them all; a wrong folder shows in the first few.
-_ENTRIES_CHECKED = 200
 
 
 def _locate(spark: SparkSession, path: str):
@@ -52,7 +52,8 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return finished_at(spark, path) is not None
 
 
-def _entries(spark: SparkSession, path: str) -> Iterator[str]:
+def entries(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder, if there is one."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         listing = file_system.listStatusIterator(location)
@@ -62,24 +63,56 @@ def _entries(spark: SparkSession, path: str) -> Iterator[str]:
 
 def holds_data(spark: SparkSession, path: str) -> bool:
     """True if the path is a file, or a folder with more in it than markers and temporary files."""
-    return any(not name.startswith(("_", ".")) for name in _entries(spark, path))
+    return any(not name.startswith(("_", ".")) for name in entries(spark, path))
 
 
-def replacing(table: DataFrame, path: str, file_format: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output at the path, and marks the new one as finished.
+def list_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The data files of a table, each with a version made of its size and modification time."""
+    listed = spark.read.load(path, "binaryFile").selectExpr(
+        "path", "concat(length, '-', unix_millis(modificationTime))"
+    )
+    return dict(sorted(listed.collect()))
 
-    A path that holds anything but such an output is refused, so a mistyped one loses nothing.
+
+def exact_path(path: str) -> str:
+    """A path in which Spark's readers take no character for a wildcard."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def read_files(spark: SparkSession, files: Iterable[str], schema: StructType | str) -> DataFrame:
+    """The rows of just these Parquet files."""
+    return spark.read.schema(schema).parquet(*map(exact_path, files))
+
+
+def _is_own(spark: SparkSession, path: str) -> bool:
+    """True if the path is an output of this library, or holds nothing but editions of one."""
+    return modified_at(spark, f"{path}/{_OWNER_MARKER}") is not None or all(
+        name in EDITION_FOLDERS and not is_file(spark, path) and _is_own(spark, f"{path}/{name}")
+        for name in entries(spark, path)
+    )
+
+
+def replace_output(table: DataFrame, path: str, file_format: str, **options: Any) -> None:
+    """Write a table in place of an earlier output, with the options of ``DataFrameWriter.save``.
+
+    Every output carries a marker, and a path that holds anything without one is refused. While
+    Spark rewrites the folder the marker waits beside it, so that a stopped write can be repeated.
     """
-    own = re.compile(rf"_.*|\..*crc|\.spark-staging.*|\w+=.*|part-.*\.{file_format}")
-    for name in islice(_entries(table.sparkSession, path), _ENTRIES_CHECKED):
-        if not own.fullmatch(name) and name not in EDITION_FOLDERS:
-            raise FileExistsError(f"{path} holds {name}, which is no earlier {file_format} output")
-    return table.write.format(file_format).mode("overwrite").options(path=path, **_WHOLE_AND_MARKED)
+    spark = table.sparkSession
+    file_system, folder = _locate(spark, path)
+    folder = file_system.makeQualified(folder)
+    _, waiting = _locate(spark, f"{folder.getParent()}/{_OWNER_MARKER}-{quote(folder.getName())}")
+    if not file_system.exists(waiting) and not _is_own(spark, path):
+        raise FileExistsError(f"{path} is no earlier output, but has {next(entries(spark, path))}")
+    file_system.create(waiting, True).close()
+    table.write.save(path, file_format, "overwrite", **_WHOLE_AND_MARKED | options)
+    file_system.create(_locate(spark, f"{path}/{_OWNER_MARKER}")[1], True).close()
+    file_system.delete(waiting, False)
 
 
 def replace_parquet(table: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table and return it as stored."""
-    replacing(table, path, "parquet").save()
+    replace_output(table, path, "parquet")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

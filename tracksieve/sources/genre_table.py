@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracksieve.sources.files import read_document, replacing, write_document
+from tracksieve.sources.files import read_document, replace_output, write_document
 
 _FOLDER = "genre_folder"
 _READABLE_LENGTH = 40
@@ -48,8 +48,8 @@ class GenreTable:
         gathered = tracks.withColumn(_FOLDER, _folder_of(F.col("track_genre"))).hint(
             "rebalance", _FOLDER
         )
-        writer = replacing(gathered, self.path, "parquet").partitionBy(_FOLDER)
-        writer.save(partitionOverwriteMode=overwrite_mode)
+        options = {"partitionBy": _FOLDER, "partitionOverwriteMode": overwrite_mode}
+        replace_output(gathered, self.path, "parquet", **options)
 
     def _schema(self) -> StructType:
         stored = read_document(self.spark, f"{self.path}/_schema.json")

@@ -1,11 +1,12 @@
 """A Parquet table that can be replaced while it is being read."""
 
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tracksieve.sources.files import EDITION_FOLDERS, read_document, replacing, write_document
+from tracksieve.sources.files import EDITION_FOLDERS, read_document, replace_output, write_document
 
 _STAMP = "_edition.json"
 
@@ -17,7 +18,7 @@ class Edition:
     number: int
     path: str
     schema: StructType
-    note: str | None
+    note: Any
 
 
 @dataclass(frozen=True)
@@ -48,11 +49,11 @@ class PublishedTable:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         return self.spark.read.schema(edition.schema).parquet(edition.path)
 
-    def replace(self, rows: DataFrame, note: str | None = None) -> None:
-        """Publish new rows, which may derive from the current ones, together with a note."""
+    def replace(self, rows: DataFrame, note: Any = None) -> None:
+        """Publish new rows, which may derive from the current ones, with a JSON note."""
         last = self.current()
         folder = next(path for path in self._folders() if last is None or path != last.path)
-        replacing(rows, folder, "parquet").save()
+        replace_output(rows, folder, "parquet")
         number = last.number + 1 if last else 1
         stamp = {"number": number, "schema": rows.schema.jsonValue(), "note": note}
         write_document(self.spark, f"{folder}/{_STAMP}", stamp)
