@@ -1,16 +1,19 @@
 """The stored catalog ends up the same however its merges are cut, repeated or interrupted."""
 
-from datetime import datetime
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import PySparkException
 
+from tests import odd_tables
 from tests.helpers import assert_same_table, failing, file_versions, run_sql
+from tracksieve.operators.updates import catalog_rows, valid_updates
 from tracksieve.plans import catalog
-from tracksieve.plans.catalog import Catalog, refresh_handoff, update_catalog
+from tracksieve.plans.catalog import refresh_handoff, update_catalog
 from tracksieve.queries.updates_sql import REFRESH_FEATURE_HANDOFF, UPSERT_CATALOG
 from tracksieve.sources.handoff import read_handoff
-from tracksieve.sources.tables import read_table
+from tracksieve.sources.tables import read_table, table_path
+from tracksieve.sources.track_store import TrackStore
 
 MERGED = f"SELECT * EXCLUDE (liked, engagement_score) FROM ({UPSERT_CATALOG})"
 
@@ -21,39 +24,74 @@ def raw(spark, odd):
 
 
 @pytest.fixture
-def feed(spark, odd):
-    return read_table(spark, odd, "track_updates")
+def added(monkeypatch):
+    """The number of rows of each batch that is added to a store."""
+    add, sizes = TrackStore.add, []
 
+    def counting(self, tracks, note=None):
+        stored = add(self, tracks, note)
+        sizes.append(stored.count())
+        return stored
 
-def test_older_fetches_never_win_even_after_compaction(spark, odd, raw, feed, tmp_path):
-    stored = Catalog(spark, str(tmp_path))
-    stored.create(raw)
-    stored.merge(feed.where("fetched_at >= '2025-03-12'"), datetime(2025, 5, 1))
+    monkeypatch.setattr(TrackStore, "add", counting)
+    return sizes
+
+
+def test_older_fetches_never_win_even_after_compaction(spark, odd, raw, tmp_path):
+    fetches = valid_updates(read_table(spark, odd, "track_updates"))
+    stored = TrackStore(spark, str(tmp_path))
+    stored.create(catalog_rows(raw))
+    stored.add(fetches.where("fetched_at >= '2025-03-12'"), note="first")
     assert stored.compact(at_share=0)
+    assert stored.note() == "first"
     for _ in range(2):
-        stored.merge(feed.where("fetched_at < '2025-03-12'"), datetime(2025, 4, 1))
-    assert stored.merged_through() == datetime(2025, 5, 1)
+        stored.add(fetches.where("fetched_at < '2025-03-12'"))
     assert_same_table(stored.read(), run_sql(odd, MERGED))
 
 
-def test_restart_goes_on_with_the_unfinished_batch(spark, odd, raw, feed, tmp_path, monkeypatch):
-    merge, merged = Catalog.merge, []
+def test_a_file_that_appears_late_or_is_rewritten_is_merged(odd, raw, tmp_path):
+    rows = sorted(odd_tables.track_updates(), key=lambda row: row["arrived_at"])
+    undated = [row | {"arrived_at": None} for row in rows[:30]]
+    half = len(rows) // 2
+    for name, some in (("new [1]", rows[half:]), ("old", rows[30:half]), ("old", undated)):
+        odd_tables.write_file(tmp_path / "feed" / f"{name}.parquet", "track_updates", some)
+        stored = update_catalog(raw, f"{tmp_path}/feed", f"{tmp_path}/catalog")
+    assert_same_table(stored.read(), run_sql(odd, MERGED))
+
 
-    def stop_in_second_batch(self, batch, through):
-        merged.append((batch, through))
-        merge(self, failing(batch) if len(merged) == 2 else batch, through)
+def test_a_small_batch_leaves_earlier_files_untouched(raw, tmp_path, added):
+    rows = odd_tables.track_updates()
+    odd_tables.write_file(tmp_path / "feed" / "all.parquet", "track_updates", rows)
+    stored = update_catalog(raw, f"{tmp_path}/feed", f"{tmp_path}/catalog")
+    before = file_versions(tmp_path / "catalog")
+    valid_id = stored.read().where("update_id IS NOT NULL").first().update_id
+    row = next(row for row in rows if row["update_id"] == valid_id)
 
-    monkeypatch.setattr(Catalog, "merge", stop_in_second_batch)
-    with pytest.raises(PySparkException, match="stopped"):
-        update_catalog(raw, feed, str(tmp_path))
-    stored = Catalog(spark, str(tmp_path))
-    assert stored.merged_through() == merged[0][1]
-    assert not stored.read().where("update_id IS NOT NULL").isEmpty()
-
-    base = file_versions(tmp_path / "base")
-    update_catalog(raw, feed, str(tmp_path), batches=1)
-    assert base.items() <= file_versions(tmp_path / "base").items()
-    assert merged[2][0].count() == merged[1][0].count() < feed.count()
+    added.clear()
+    newer = row | {"update_id": -1, "fetched_at": row["fetched_at"] + timedelta(days=1)}
+    odd_tables.write_file(tmp_path / "feed" / "one.parquet", "track_updates", [newer])
+    for _ in range(2):
+        update_catalog(raw, f"{tmp_path}/feed", f"{tmp_path}/catalog")
+    assert added == [1]
+    assert before.items() < file_versions(tmp_path / "catalog").items()
+    assert stored.read().where("update_id = -1").first().track_id == row["track_id"]
+
+
+def test_restart_goes_on_with_the_unfinished_batch(spark, odd, raw, tmp_path, monkeypatch, added):
+    def stop_in_second_batch(batch):
+        return failing(valid_updates(batch)) if added else valid_updates(batch)
+
+    feed_path = table_path(odd, "track_updates")
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="stopped"):
+        patch.setattr(catalog, "valid_updates", stop_in_second_batch)
+        update_catalog(raw, feed_path, str(tmp_path), batches=3)
+    stored = TrackStore(spark, str(tmp_path))
+    assert [stored.read().where("update_id IS NOT NULL").count()] == added
+
+    finished = file_versions(tmp_path, "*.parquet")
+    update_catalog(raw, feed_path, str(tmp_path), batches=1)
+    assert len(added) == 3
+    assert {path for path in finished if "_temporary" not in path.parts} <= set(tmp_path.rglob("*"))
     assert_same_table(stored.read(), run_sql(odd, MERGED))
 
 

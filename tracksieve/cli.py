@@ -15,7 +15,7 @@ from tracksieve.plans.training import archive_run, run_training
 from tracksieve.queries.index import all_queries
 from tracksieve.schema import FEED_SCHEMA
 from tracksieve.session import build_session
-from tracksieve.sources.csv_files import read_catalog_csv
+from tracksieve.sources.csv_files import read_catalog_csv, read_catalog_records
 from tracksieve.sources.files import holds_data, replace_parquet
 from tracksieve.sources.handoff import read_handoff, require_finished_handoff
 from tracksieve.sources.synthetic import DEFAULT_TRACKS, synthetic_catalog
@@ -89,7 +89,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Clean, label and standardize a raw catalog for training."""
     ingest.ingest_csv(spark, args.raw, args.handoff, _fallback(spark, args), args.multi_line)
     if args.quarantine:
-        ingest.quarantine_rejects(_raw(spark, args), args.quarantine)
+        records = read_catalog_records(spark, args.raw, args.multi_line)
+        ingest.quarantine_rejects(records, args.quarantine)
 
 
 def _ingest_deliveries(spark: SparkSession, args: Arguments) -> None:
@@ -139,8 +140,8 @@ def _explain(spark: SparkSession, args: Arguments) -> None:
 
 
 def _update_catalog(spark: SparkSession, args: Arguments) -> None:
-    """Merge the fetches that have arrived since the last merge into the stored catalog."""
-    stored = catalog.update_catalog(_raw(spark, args), _feed(spark, args), args.catalog)
+    """Merge the feed's files that are new since the last merge into the stored catalog."""
+    stored = catalog.update_catalog(_raw(spark, args), args.feed, args.catalog)
     if args.handoff:
         catalog.refresh_handoff(stored.read(), args.handoff)
 

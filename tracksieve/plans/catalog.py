@@ -1,114 +1,77 @@
 """The stored clean catalog, kept current by merging in later fetches."""
 
 import logging
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracksieve.operators.features import engineer
-from tracksieve.operators.updates import catalog_rows, newest, overlay, valid_updates
+from tracksieve.operators.updates import catalog_rows, newest, valid_updates
 from tracksieve.plans.ingest import standardized_handoff
+from tracksieve.schema import FEED_SCHEMA
 from tracksieve.session import materialize
+from tracksieve.sources.files import list_files, read_files
 from tracksieve.sources.published import PublishedTable
+from tracksieve.sources.track_store import TrackStore
 
 log = logging.getLogger(__name__)
 
 BATCHES = 2
 
-# Once the changes are this large a share of the base, they are folded into it.
-_COMPACT_AT_SHARE = 0.5
-
 
 @dataclass(frozen=True)
-class Catalog:
-    """A large ``base`` table, and a small table of ``changes`` whose rows override it.
+class _Progress:
+    """The feed's files, with their versions, that are ``merged`` and that have been ``begun``.
 
-    A merge rewrites only the changes; the base is rewritten when they have grown large.
-    Both tables are replaced atomically, so a stop at any point leaves the last state readable.
+    ``spans`` are SQL conditions for the rows of the begun files that are still to be merged.
     """
 
-    spark: SparkSession
-    path: str
-
-    @property
-    def _base(self) -> PublishedTable:
-        return PublishedTable(self.spark, f"{self.path}/base")
-
-    @property
-    def _changes(self) -> PublishedTable:
-        return PublishedTable(self.spark, f"{self.path}/changes")
-
-    def exists(self) -> bool:
-        """True once ``create`` has finished."""
-        return self._base.current() is not None
-
-    def create(self, raw: DataFrame) -> None:
-        """Store the clean tracks of a raw catalog that have an id."""
-        self._base.replace(catalog_rows(raw))
-
-    def read(self) -> DataFrame:
-        """One row per track with its current values, and the fetch that they come from."""
-        # Changes first: should a compaction finish in between, old changes fit the new base too.
-        changes = self._changes.read() if self._changes.current() else None
-        base = self._base.read()
-        return base if changes is None else overlay(base, changes)
-
-    def merged_through(self) -> datetime | None:
-        """The arrival time up to which the feed has been merged."""
-        edition = self._changes.current()
-        return datetime.fromisoformat(edition.note) if edition else None
-
-    def merge(self, batch: DataFrame, through: datetime) -> None:
-        """Insert the new tracks of a batch of the feed, and replace the outdated ones.
-
-        The newest fetch of a track wins, so the order of batches doesn't matter, and neither
-        does merging one twice.
-        """
-        contenders = valid_updates(batch)
-        if self._changes.current():
-            # Fetches that were folded into the base may be newer than a late one in this batch.
-            folded = self._base.read().where("update_id IS NOT NULL")
-            touched = folded.join(batch.select("track_id").distinct(), "track_id", "semi")
-            contenders = contenders.unionByName(self._changes.read()).unionByName(touched)
-        through = max(through, self.merged_through() or through)
-        self._changes.replace(newest(contenders), note=through.isoformat())
-
-    def compact(self, at_share: float = _COMPACT_AT_SHARE) -> bool:
-        """Fold the changes into the base if they have grown large; say whether that was done."""
-        edition = self._changes.current()
-        if edition is None or self._changes.read().count() <= at_share * self._base.read().count():
-            return False
-        self._base.replace(self.read())
-        self._changes.replace(self._changes.read().limit(0), note=edition.note)
-        return True
-
-
-def _arrived(comparison: str, moment: datetime | None) -> str:
-    return f"arrived_at {comparison} TIMESTAMP_NTZ '{moment.isoformat()}'" if moment else "true"
-
-
-def update_catalog(raw: DataFrame, feed: DataFrame, path: str, batches: int = BATCHES) -> Catalog:
-    """Create the catalog unless it exists, then merge what has arrived since the last merge.
-
-    The pending feed is cut by arrival time into ``batches`` equal spans. Each is committed on
-    its own, so a restart goes on with the rows of the first unfinished one.
+    merged: dict[str, str] = field(default_factory=dict)
+    begun: dict[str, str] = field(default_factory=dict)
+    spans: list[str] = field(default_factory=list)
+
+
+def _arrival_spans(feed: DataFrame, batches: int) -> list[str]:
+    """Equal spans of arrival time that take in every row. One without a time is in the first."""
+    first, last = feed.agg(F.min("arrived_at"), F.max("arrived_at")).first()
+    cuts = [first + (last - first) * n / batches for n in range(1, batches) if first != last]
+    after = [f"(arrived_at > TIMESTAMP_NTZ '{cut.isoformat()}')" for cut in cuts]
+    bounds = zip(["true", *after], [*after, "false"], strict=True)
+    return [f"{start} AND {end} IS NOT TRUE" for start, end in bounds]
+
+
+def _finish(catalog: TrackStore, progress: _Progress) -> _Progress:
+    """Merge the remaining spans, each committed together with the progress that it makes."""
+    while progress.spans:
+        span, *later = progress.spans
+        batch = read_files(catalog.spark, progress.begun, FEED_SCHEMA).where(span)
+        log.info("merging %d files, with %d more batches to go", len(progress.begun), len(later))
+        finished = _Progress(progress.merged | progress.begun)
+        progress = replace(progress, spans=later) if later else finished
+        catalog.add(newest(valid_updates(batch)), asdict(progress))
+    return progress
+
+
+def update_catalog(raw: DataFrame, feed_path: str, path: str, batches: int = BATCHES) -> TrackStore:
+    """Create the catalog unless it exists, then merge the feed's files that it has not seen.
+
+    Progress is kept by file, so one that appears late or is rewritten is merged whatever times its
+    rows have. The new files are cut by arrival time into ``batches``. Each is stored as a delta of
+    its own, and a restart goes on with the first unfinished one.
     """
-    catalog = Catalog(raw.sparkSession, path)
+    spark = raw.sparkSession
+    catalog = TrackStore(spark, path)
     if not catalog.exists():
-        catalog.create(raw)
-
-    # A batch includes the instant at which the last one ended: more rows of that instant may
-    # have come in since, and merging the others again is harmless.
-    start = catalog.merged_through()
-    pending = feed.where(_arrived(">=", start))
-    first, last = pending.agg(F.min("arrived_at"), F.max("arrived_at")).first()
-    if first is not None:
-        for end in sorted({first + (last - first) * n / batches for n in range(1, batches + 1)}):
-            catalog.merge(feed.where(f"{_arrived('>=', start)} AND {_arrived('<=', end)}"), end)
-            log.info("merged the fetches that arrived through %s", end)
-            start = end
+        catalog.create(catalog_rows(raw), asdict(_Progress()))
+
+    files, progress = list_files(spark, feed_path).items(), _Progress(**catalog.note())
+    if progress.begun.items() <= files:
+        progress = _finish(catalog, progress)
+    merged = progress.merged.items()
+    if new := dict(sorted(files - merged)):
+        spans = _arrival_spans(read_files(spark, new, FEED_SCHEMA), batches)
+        _finish(catalog, _Progress(dict(sorted(files & merged)), new, spans))
     catalog.compact()
     return catalog
 
