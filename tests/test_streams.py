@@ -1,19 +1,24 @@
 """Streams give the batch answer whatever the arrival order, the batches and the restarts."""
 
 import logging
+import os
 import random
+import re
+import time
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from tests import odd_tables
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import assert_same_table, plan_of, run_sql
 from tracksieve.operators.features import engineer
 from tracksieve.operators.updates import valid_updates
 from tracksieve.queries import streams_sql
 from tracksieve.queries.shared_sql import FEED
+from tracksieve.schema import FEED_SCHEMA
 from tracksieve.session import small_table
+from tracksieve.sources import track_store
 from tracksieve.sources.published import PublishedTable
 from tracksieve.sources.tables import read_features, read_table
 from tracksieve.streaming import feed
@@ -21,6 +26,9 @@ from tracksieve.streaming.handoff import start_hypothesis_tests
 from tracksieve.streaming.leaderboard import Leaderboard
 from tracksieve.streaming.runtime import StreamJob
 
+TRACKED = """track_id string, track_name string, artists string, track_genre string,
+             popularity int, engagement_score double, fetched_at timestamp_ntz, update_id long"""
+
 
 def forget_last_commit(job: StreamJob) -> None:
     """Leave the checkpoint as a stop between writing a batch and recording it would."""
@@ -31,14 +39,19 @@ def forget_last_commit(job: StreamJob) -> None:
 
 
 def run_with_a_stop(spark, folder: Path, table: str, start) -> StreamJob:
-    """Deliver a table shuffled in three files, with an unclean stop after the first."""
+    """Deliver a table shuffled in three files, with an unclean stop after the first.
+
+    Each file is dated a month before the one that came before it, as those of a backfill may be.
+    """
     rows = getattr(odd_tables, table)()
     random.Random(0).shuffle(rows)
     job = StreamJob(spark, f"{folder}/source", f"{folder}/output", files_per_batch=1)
 
     def deliver(*parts: int) -> None:
         for part in parts:
-            odd_tables.write_file(folder / "source" / f"{part}.parquet", table, rows[part::3])
+            path = folder / "source" / f"part {part}+%.parquet"
+            odd_tables.write_file(path, table, rows[part::3])
+            os.utime(path, (0, time.time() - timedelta(days=30 * part).total_seconds()))
         start(job).awaitTermination()
 
     deliver(0)
@@ -54,6 +67,34 @@ def test_every_update_is_accepted_or_quarantined_once(spark, odd, tmp_path):
     assert_same_table(feed.quarantined_updates(job).drop("field_name"), run_sql(odd, invalid))
 
 
+def test_a_hot_update_is_combined_before_the_shuffle_and_without_python(spark, tmp_path, capsys):
+    at = odd_tables.FEED_START
+    update = odd_tables.track(random.Random(0), update_id=1, fetched_at=at, arrived_at=at)
+    odd_tables.write_file(tmp_path / "source" / "0.parquet", "track_updates", [update] * 5_000)
+    job, batches = StreamJob(spark, f"{tmp_path}/source", f"{tmp_path}/output"), []
+    query = job.on_new_rows(
+        FEED_SCHEMA, "update_id", lambda rows, _: batches.append((plan_of(rows), rows.count()))
+    )
+    query.awaitTermination()
+    query.explain()
+    [(batch_plan, count)] = batches
+    assert count == 1
+    for plan in (batch_plan, capsys.readouterr().out):
+        assert re.search(r"Exchange .*\n.*partial_count", plan)
+        assert not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_a_half_written_batch_is_not_read(spark, tmp_path):
+    job, schema = StreamJob(spark, f"{tmp_path}/source", str(tmp_path)), spark.range(0).schema
+    assert job.read_appended(schema).isEmpty()
+    job.append(spark.range(2), 9)
+    job.append(spark.range(2, 5), 10)
+    (tmp_path / "table" / "batch=10" / "_SUCCESS").unlink()
+    assert_same_table(job.read_appended(schema), spark.range(2))
+    job.append(spark.range(2, 5), 10)
+    assert_same_table(job.read_appended(schema), spark.range(5))
+
+
 def test_top_list(spark, odd, tmp_path):
     job = run_with_a_stop(spark, tmp_path, "track_updates", feed.start_top_list)
     assert_same_table(job.read_published(), run_sql(odd, streams_sql.STREAM_TOP_TRACKS))
@@ -89,8 +130,6 @@ def test_scoring_keeps_its_first_model_and_matches_a_batch(spark, odd, tmp_path,
 def test_leaderboard_brings_back_tracks_from_beyond_its_shortlist(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "tracksieve")
     board = Leaderboard(f"{tmp_path}/list", f"{tmp_path}/work", length=2, shortlist_length=4)
-    schema = """track_id string, track_name string, artists string, track_genre string,
-                popularity int, engagement_score double, fetched_at timestamp_ntz, update_id long"""
     # Batch id, new popularity by track, and whether the shortlist runs out. Batch 2 is replayed.
     batches = [
         (0, {"a": 99, "b": 98, "c": 90, "d": 80, "e": 80, "f": 75, "g": 70, "h": 10}, False),
@@ -106,10 +145,21 @@ def test_leaderboard_brings_back_tracks_from_beyond_its_shortlist(spark, tmp_pat
         at = odd_tables.FEED_START + timedelta(days=batch_id)
         rows = [(key, key, None, None, n, n / 100, at, batch_id) for key, n in changes.items()]
         caplog.clear()
-        board.absorb(small_table(spark, rows, schema), batch_id)
+        board.absorb(small_table(spark, rows, TRACKED), batch_id)
 
         current |= changes
         liked = sorted((-popularity, key) for key, popularity in current.items() if popularity > 60)
         listed = sorted(PublishedTable(spark, board.list_path).read().collect())
         assert [row.track_id for row in listed] == [key for _, key in liked[:2]]
         assert ("refilling" in caplog.text) == refilled
+
+
+def test_the_leaderboard_stores_tracks_rather_than_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(track_store, "MAX_DELTAS", 1)
+    board, files = Leaderboard(f"{tmp_path}/list", f"{tmp_path}/work"), []
+    for batch_id in range(6):
+        row = ("a", "a", None, None, 70, 0.7, odd_tables.FEED_START, batch_id)
+        board.absorb(small_table(spark, [row], TRACKED), batch_id)
+        files.append(len(list((tmp_path / "work").rglob("_SUCCESS"))))
+    assert files[2:] == [files[2]] * 4
+    assert track_store.TrackStore(spark, f"{tmp_path}/work/tracks").read().first().update_id == 5

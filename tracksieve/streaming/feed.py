@@ -4,13 +4,10 @@ A fetch or its repeat may arrive any time later, so no job sets a watermark: tha
 late rows or let late repeats through. The price is one stored key for each update.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tracksieve.models.like_model import LikeModel
 from tracksieve.operators.cleaning import type_fields, type_keeping_text
@@ -18,8 +15,9 @@ from tracksieve.operators.features import engineer
 from tracksieve.operators.updates import faulty_field, newest, valid_updates
 from tracksieve.plans.releases import SCORE_COLUMNS
 from tracksieve.rules import LIKED_ABOVE
-from tracksieve.schema import DERIVED, FEED_SCHEMA, NUMBER_FIELDS, TRACK_FIELDS
+from tracksieve.schema import DERIVED, FEED_SCHEMA, TRACK_FIELDS
 from tracksieve.session import small_table
+from tracksieve.sources.published import PublishedTable
 from tracksieve.streaming.leaderboard import TRACKED_COLUMNS, Leaderboard
 from tracksieve.streaming.runtime import StreamJob
 
@@ -31,21 +29,6 @@ _SCORED_SCHEMA = """update_id bigint, track_id string, liked int, engagement_sco
                     like_probability double, predicted_liked int"""
 
 
-def _once_each(updates: DataFrame) -> DataFrame:
-    """Let every ``update_id`` through once, across batches and restarts.
-
-    A stream's de-duplication does nothing ahead of its shuffle, so an update that is sent over
-    and over would swamp one task. Repeats within an Arrow batch are dropped where they are read.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["update_id"], return_index=True)
-            yield batch.take(firsts)
-
-    return updates.mapInArrow(thin_out, updates.schema).dropDuplicates(["update_id"])
-
-
 def _sorted_out(feed: DataFrame) -> DataFrame:
     checked = engineer(type_keeping_text(feed)).withColumn("field_name", faulty_field())
     return checked.selectExpr(
@@ -62,7 +45,11 @@ def start_ingest(job: StreamJob) -> StreamingQuery:
 
     The two are partitions of one table, so each batch commits both or neither.
     """
-    return job.append(_sorted_out(_once_each(job.read_source(FEED_SCHEMA))), "status")
+
+    def absorb(updates: DataFrame, batch_id: int) -> None:
+        job.append(_sorted_out(updates), batch_id, "status")
+
+    return job.on_new_rows(FEED_SCHEMA, "update_id", absorb)
 
 
 def _ingested(job: StreamJob, status: str) -> DataFrame:
@@ -94,26 +81,31 @@ def start_top_list(job: StreamJob) -> StreamingQuery:
 
 def start_daily_audit(job: StreamJob) -> StreamingQuery:
     """Keep one row per day of fetch with its volume, late rows, rejects and class balance."""
-    checked = type_fields(job.read_source(FEED_SCHEMA).where("fetched_at IS NOT NULL")).select(
-        "update_id",
-        F.expr("date(fetched_at) AS fetch_date"),
-        F.expr(f"arrived_at > fetched_at + {LATE_AFTER} AS late"),
-        faulty_field().isNull().alias("valid"),
-        "popularity",
-    )
-    days = (
-        _once_each(checked)
-        .groupBy("fetch_date")
-        .agg(
-            F.expr("count(*) AS updates"),
-            F.expr("count_if(late) AS late_updates"),
-            F.expr("count_if(valid) AS valid_updates"),
-            F.expr("count_if(NOT valid) AS rejected_updates"),
-            F.expr(f"count_if(valid AND popularity > {LIKED_ABOVE}) AS liked_updates"),
+    is_valid = faulty_field().isNull()
+    counted = {
+        "updates": F.lit(True),
+        "late_updates": F.expr(f"arrived_at > fetched_at + {LATE_AFTER}"),
+        "valid_updates": is_valid,
+        "rejected_updates": ~is_valid,
+        "liked_updates": is_valid & (F.col("popularity") > LIKED_ABOVE),
+    }
+
+    def absorb(updates: DataFrame, batch_id: int) -> None:
+        audit = PublishedTable(updates.sparkSession, job.table_path)
+        edition = audit.current()
+        if edition and edition.note == batch_id:
+            return
+        counts = type_fields(updates.where("fetched_at IS NOT NULL")).select(
+            F.expr("date(fetched_at) AS fetch_date"),
+            *(F.when(test, 1).otherwise(0).alias(name) for name, test in counted.items()),
         )
-    )
-    liked_pct = "try_divide(100 * liked_updates, valid_updates) AS liked_pct"
-    return job.publish(days, lambda counts: counts.selectExpr("*", liked_pct))
+        if edition:
+            counts = counts.unionByName(audit.read().drop("liked_pct"))
+        days = counts.groupBy("fetch_date").agg(*(F.sum(name).alias(name) for name in counted))
+        liked_pct = "try_divide(100 * liked_updates, valid_updates) AS liked_pct"
+        audit.replace(days.selectExpr("*", liked_pct), note=batch_id)
+
+    return job.on_new_rows(FEED_SCHEMA, "update_id", absorb)
 
 
 def start_scoring(job: StreamJob, model_path: str) -> StreamingQuery:
@@ -128,12 +120,14 @@ def start_scoring(job: StreamJob, model_path: str) -> StreamingQuery:
     else:
         model = LikeModel.load(job.spark, model_path)
         model.save(job.spark, pinned)
-    updates = valid_updates(job.read_source(FEED_SCHEMA))
-    distinct = _once_each(updates.select("update_id", "track_id", *NUMBER_FIELDS))
-    scored = model.score_unscaled(engineer(distinct))
-    return job.append(scored.select("update_id", "track_id", *SCORE_COLUMNS))
+
+    def absorb(updates: DataFrame, batch_id: int) -> None:
+        scored = model.score_unscaled(engineer(valid_updates(updates)))
+        job.append(scored.select("update_id", "track_id", *SCORE_COLUMNS), batch_id)
+
+    return job.on_new_rows(FEED_SCHEMA, "update_id", absorb)
 
 
 def scored_updates(job: StreamJob) -> DataFrame:
     """What ``start_scoring`` has stored."""
-    return job.read_appended(_SCORED_SCHEMA)
+    return job.read_appended(StructType.fromDDL(_SCORED_SCHEMA))

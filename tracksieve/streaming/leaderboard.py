@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracksieve.operators.ranking import most_engaging
-from tracksieve.operators.updates import FETCH_ORDER, newest, overlay
+from tracksieve.operators.updates import FETCH_ORDER, overlay
 from tracksieve.rules import LIKED_ABOVE, LIST_LENGTH
 from tracksieve.schema import TEXT_FIELDS
-from tracksieve.sources.files import replace_parquet
 from tracksieve.sources.published import PublishedTable
+from tracksieve.sources.track_store import TrackStore
 
 log = logging.getLogger(__name__)
 
@@ -38,25 +38,29 @@ class Leaderboard:
     length: int = LIST_LENGTH
     shortlist_length: int = 2_000
 
-    def absorb(self, changed: DataFrame, batch_id: int) -> None:
+    def absorb(self, changed: DataFrame, _batch_id: int) -> None:
         """Take in the current values of a batch's tracks. Repeating the last batch is harmless."""
         spark = changed.sparkSession
-        history_path = f"{self.work_path}/history"
-        changed = replace_parquet(changed, f"{history_path}/batch={batch_id}")
+        tracks = TrackStore(spark, f"{self.work_path}/tracks")
+        if tracks.exists():
+            changed = tracks.add(changed)
+        else:
+            tracks.create(changed)
+            changed = tracks.read()
         shortlist = PublishedTable(spark, f"{self.work_path}/shortlist")
 
         contenders, uncut = _contenders(shortlist, changed)
         count = contenders.count()
         if count < self.length and not uncut:
             log.info("the shortlist is down to %d tracks; refilling it from all tracks", count)
-            history = spark.read.parquet(history_path).select(changed.columns)
-            contenders, uncut = newest(history).where(_LIKED), True
+            contenders, uncut = tracks.read().where(_LIKED), True
             count = contenders.count()
 
         note = _UNCUT if uncut and count <= self.shortlist_length else None
         shortlist.replace(most_engaging(contenders, count=self.shortlist_length), note)
         top = shortlist.read().where(f"rank_no <= {self.length}")
         PublishedTable(spark, self.list_path).replace(top.select("rank_no", *_SHOWN, "update_id"))
+        tracks.compact()
 
 
 def _contenders(shortlist: PublishedTable, changed: DataFrame) -> tuple[DataFrame, bool]:

@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tracksieve.sources.files import is_file
+from tracksieve.session import small_table
+from tracksieve.sources.files import entries, is_file, is_finished, read_files, replace_output
 from tracksieve.sources.published import PublishedTable
 
 # State grows with the feed: keep it off the heap, and store only its changes after a batch.
@@ -18,6 +21,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default Spark skips a file that is dated a week before the newest, as a backfill's may be.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -46,17 +52,53 @@ class StreamJob:
             # A file stream takes a folder or a pattern, but not the plain name of a file.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.schema(schema).parquet(path)
-
-    def append(self, rows: DataFrame, *partition_by: str) -> StreamingQuery:
-        """Append each row exactly once to a Parquet table."""
-        writer = rows.writeStream.format("parquet").option("path", self.table_path)
-        return self._start(writer.partitionBy(*partition_by))
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
 
-    def read_appended(self, schema: StructType | str) -> DataFrame:
-        """The committed rows of ``append``."""
-        return self.spark.read.schema(schema).parquet(self.table_path)
+    def on_new_rows(
+        self, schema: str, key: str, absorb: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Hand ``absorb`` each batch's id, and one row for each ``key`` that no earlier batch had.
+
+        A stream's own ``dropDuplicates`` shuffles every row, so a key that is sent over and over
+        would swamp one task. Counting is an aggregation, which each task does for its own rows
+        first. The state is a count per key, and a key is new if this batch accounts for all of it.
+        """
+
+        def absorb_new(totals: DataFrame, batch_id: int) -> None:
+            totals.persist()
+            try:
+                files = [unquote(row.file) for row in totals.where("file IS NOT NULL").collect()]
+                rows = read_files(totals.sparkSession, files, schema)
+                sent = rows.groupBy(key).agg(
+                    F.count("*").alias("sent"), F.first(F.struct("*")).alias("row")
+                )
+                known = totals.where("file IS NULL")
+                is_new = sent[key].eqNullSafe(known.key) & (known["count"] <= sent.sent)
+                absorb(sent.join(known, is_new, "semi").select("row.*"), batch_id)
+            finally:
+                totals.unpersist()
+
+        # Counting each row under its file too tells the batch which files are its own.
+        keys = self.read_source(StructType([StructType.fromDDL(schema)[key]])).selectExpr(
+            f"stack(2, {key}, NULL, NULL, _metadata.file_path) AS (key, file)"
+        )
+        return self.on_change(keys.groupBy("key", "file").count(), absorb_new)
+
+    def append(self, rows: DataFrame, batch_id: int, *partition_by: str) -> None:
+        """Add a batch's rows to a Parquet table. A batch that is repeated replaces itself."""
+        path = f"{self.table_path}/batch={batch_id}"
+        replace_output(rows, path, "parquet", partitionBy=list(partition_by) or None)
+
+    def read_appended(self, schema: StructType) -> DataFrame:
+        """The rows of the finished batches of ``append``. Only the last can be unfinished."""
+        folders = (name.partition("batch=") for name in entries(self.spark, self.table_path))
+        last = max((int(number) for _, _, number in folders if number), default=None)
+        if last is None:
+            return small_table(self.spark, [], schema.toDDL())
+        finished = last if is_finished(self.spark, f"{self.table_path}/batch={last}") else last - 1
+        table = self.spark.read.schema(f"{schema.toDDL()}, batch bigint").parquet(self.table_path)
+        return table.where(f"batch <= {finished}").select(schema.names)
 
     def publish(
         self, aggregate: DataFrame, report: Callable[[DataFrame], DataFrame]
