@@ -5,7 +5,10 @@ import re
 import pytest
 
 from tests.helpers import plan_of
+from tracksieve.operators import groups
+from tracksieve.operators.cleaning import rejected_rows
 from tracksieve.queries import analysis, evaluation, features, ingest, ranking
+from tracksieve.sources.tables import read_table
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -54,3 +57,33 @@ def test_the_candidate_filter_reaches_the_scan(spark, odd):
 
 def test_each_number_is_parsed_once(spark, odd):
     assert plan_of(ingest.duplicate_track_conflicts(spark, odd)).count("RLIKE") == 10
+
+
+@pytest.mark.parametrize("query", [evaluation.roc_points, evaluation.roc_corner_points])
+def test_a_curve_shuffles_its_points_twice_and_sorts_them_in_one_window(spark, odd, query):
+    curve = query(spark, odd)
+    curve.collect()
+    plan = plan_of(curve).partition("== Initial Plan ==")[0]
+    feeding_a_shuffle = re.findall(r"- Exchange .*\n(.*)", plan)
+    assert sum("score#" in step and "max_by" not in step for step in feeding_a_shuffle) == 2
+    assert len(re.findall(r"Sort \[.*score#\d+ DESC", plan)) == 1
+    assert plan.count("FileScan") == 1 and "rangepartitioning" not in plan
+
+
+def test_rejects_need_one_more_scan_even_if_the_repeats_are_too_many_to_broadcast(
+    spark, odd, monkeypatch
+):
+    monkeypatch.setattr(groups, "BROADCAST_BYTES", 0)
+    plan = plan_of(rejected_rows(read_table(spark, odd, "raw_tracks")))
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_the_hypothesis_tests_take_few_jobs(spark, odd):
+    context = spark.sparkContext
+    context.setJobGroup("hypothesis-tests", "")
+    try:
+        analysis.hypothesis_tests(spark, odd).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("hypothesis-tests")) <= 5
