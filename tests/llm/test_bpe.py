@@ -71,4 +71,5 @@ def test_another_kind_of_tokenizer_is_refused():
 
 
 def test_empty_table(spark, ours):
-    assert bpe.decode_documents(bpe.encode_documents(documents(spark, []), ours), ours).collect() == []
+    encoded = bpe.encode_documents(documents(spark, []), ours)
+    assert bpe.decode_documents(encoded, ours).collect() == []

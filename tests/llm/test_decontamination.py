@@ -54,7 +54,8 @@ def test_search_equals_full_alignment(monkeypatch, settings, hits_at_once):
     rng = random.Random(0)
     items = [prose(rng, words) for words in (3, 6, 7, 9, 12, 20, 30)] + ["ab " * 30]
     texts = [
-        f"{prose(rng, n % 4)} {with_typos(rng, item, len(item) * (n % 25) // 100)} {prose(rng, n % 3)}"
+        f"{prose(rng, n % 4)} {with_typos(rng, item, len(item) * (n % 25) // 100)} "
+        + prose(rng, n % 3)
         for n, item in enumerate(items * 20)
     ]
     texts += [items[4][:35], items[4][35:], "", items[6][20:130].upper(), "ab " * 300]

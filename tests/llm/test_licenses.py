@@ -30,7 +30,8 @@ def test_every_template_is_found_and_taken_for_no_other(spark):
     rows = numbered(text for _, text in cases)
     result = licenses.find_licenses(documents(spark, rows))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(result))
-    assert bag((row.doc_id, *{one.license for one in row.matches}) for row in result.collect()) == bag(
+    found = result.collect()
+    assert bag((row.doc_id, *{one.license for one in row.matches}) for row in found) == bag(
         (doc_id, *filter(None, [cases[doc_id or 0][0]])) for doc_id, _ in rows
     )
 

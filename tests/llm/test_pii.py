@@ -1,6 +1,5 @@
 """Patterns equal plain matching, the field equals enumeration, and it finds what patterns miss."""
 
-import hashlib
 import random
 import re
 
@@ -42,13 +41,6 @@ def plain_spans(text):
     ]
 
 
-def expected_summary(doc_id, text):
-    spans = plain_spans(text)
-    spelled = ",".join(":".join(map(str, span)) for span in spans)
-    counts = [sum(span[0] == kind for span in spans) for kind, *_ in PLAIN_RULES]
-    return doc_id, *counts, hashlib.sha256(spelled.encode()).hexdigest()
-
-
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
@@ -58,12 +50,13 @@ def model(spark):
 
 def test_pattern_spans_equal_plain_matching(spark, model):
     rng = random.Random(1)
-    parts = ["a", "_", "@", "b.c", ".", "1.2", "255", "256", "007", "+", "+49 30", " ", "-", "(", ")"]
+    parts = [*"a_@.+ -()", "b.c", "1.2", "255", "256", "007", "+49 30"]
     parts += ["\n", "😀", "é", "٣", CARD, "1234567", "x@y.org", "1.2.3.4"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(400)]
     rows = numbered(["a@b.c_d@e.f", *texts, *ODD_TEXTS, "7" * 5_000, f"é {CARD}, " * 2_000])
     found = pii.find_personal_data(documents(spark, rows), model).collect()
-    assert bag((row.doc_id, *(one[:3] for one in row.spans if one.by_pattern)) for row in found) == bag(
+    spans = ((row.doc_id, *(one[:3] for one in row.spans if one.by_pattern)) for row in found)
+    assert bag(spans) == bag(
         (doc_id, *plain_spans(text)) for doc_id, text in rows
     )
 
@@ -89,7 +82,8 @@ def test_the_field_adds_what_patterns_miss(spark, model):
 
 
 def test_held_out_accuracy(model):
-    examples = invented_examples("quick brown foxes jump over lazy dogs daily".split(), 3_500)[3_000:]
+    words = "quick brown foxes jump over lazy dogs daily".split()
+    examples = invented_examples(words, 3_500)[3_000:]
     truth = {(number, span) for number, (_, spans) in enumerate(examples) for span in spans}
     found = set(pii.model_spans(model, [line for line, _ in examples]))
     assert 2 * len(found & truth) / (len(found) + len(truth)) > 0.97
@@ -101,7 +95,7 @@ def cuts(start, end, candidates, labels):
         yield []
         return
     options = [(start, start, 0)]
-    options += [(start, last, label) for first, last in candidates if first == start for label in labels]
+    options += [(a, b, label) for a, b in candidates if a == start for label in labels]
     for segment in options:
         yield from ([segment, *rest] for rest in cuts(segment[1] + 1, end, candidates, labels))
 
@@ -112,9 +106,10 @@ def test_the_dynamic_programs_equal_enumeration(seed):
     spans = [(a, b) for start, end in sequences for a in range(start, end) for b in range(a, end)]
     candidates = [(first, last) for first, last in spans if last - first < 3 and rng.random() < 0.7]
     first, last = np.array(candidates).T
-    lattice = Lattice(np.array([5, 1, 4]), 3, last, last - first, rng.integers(9, size=(len(last), 2)))
+    features = rng.integers(9, size=(len(last), 2))
+    lattice = Lattice(np.array([5, 1, 4]), 3, last, last - first, features)
     field = SemiCrf(rng.normal(size=(9, 2)), rng.normal(size=(3, 3)))
-    own = {span: field.weights[features].sum(0) for span, features in zip(candidates, lattice.features)}
+    own = dict(zip(candidates, field.weights[features].sum(1)))
 
     def score(cut):
         moves = sum(field.transitions[one[2], other[2]] for one, other in zip(cut, cut[1:]))

@@ -1,4 +1,4 @@
-"""The statistics equal a plain recount, and the cascade is ordered and cut short as it should be."""
+"""The statistics equal a plain recount, and the cascade is well ordered and cut short."""
 
 import random
 import re
@@ -53,7 +53,8 @@ def test_each_rule_rejects_its_kind_of_junk_in_any_order():
         "shouting": good.upper(),
     }
     for order in (quality_rules.RULES, quality_rules.RULES[::-1]):
-        assert quality_rules.first_rejection(order, pa.array(junk.values())).to_pylist() == list(junk)
+        reasons = quality_rules.first_rejection(order, pa.array(junk.values()))
+        assert reasons.to_pylist() == list(junk)
 
 
 def test_a_rejected_text_reaches_no_later_rule():

@@ -1,4 +1,4 @@
-"""The kernel equals its definition, and the machine finds insults that it has not seen spelled so."""
+"""The kernel equals its definition, and the machine finds insults in spellings new to it."""
 
 import math
 import random
@@ -52,7 +52,8 @@ def test_kernel_and_machine_equal_the_definition():
     expected = np.array([[kernel_by_definition(word, one) for one in anchors] for word in words])
     landmarks, coefficients = string_kernel.Landmarks(anchors), np.array([2.0, -1.0, 0.5])
     assert landmarks.kernel(words) == pytest.approx(expected, abs=1e-6)
-    assert landmarks.machine(coefficients, 3).margins(words) == pytest.approx(expected @ coefficients + 3)
+    margins = landmarks.machine(coefficients, 3).margins(words)
+    assert margins == pytest.approx(expected @ coefficients + 3)
 
 
 @pytest.mark.parametrize(
@@ -85,13 +86,15 @@ def test_tables(spark, model):
     assert bag((row.doc_id, row.predicted) for row in scored) == bag(
         (doc_id, int(doc_id in (0, 1, None))) for doc_id, _ in rows
     )
-    assert bag(toxicity.drop_toxic(table, model).collect()) == bag(table.where("doc_id > 1").collect())
+    kept = toxicity.drop_toxic(table, model)
+    assert bag(kept.collect()) == bag(table.where("doc_id > 1").collect())
     assert toxicity.score_toxicity(documents(spark, []), model).collect() == []
 
 
 @pytest.mark.parametrize("rows", [[], [("all is well", 0)], [(None, 0), ("", 0)]])
 def test_without_toxic_rows_nothing_is_toxic(spark, rows):
-    scores = toxicity.train_toxicity(labelled(spark, rows), SETTINGS).score(pa.array(["dimwit", ""]))
+    model = toxicity.train_toxicity(labelled(spark, rows), SETTINGS)
+    scores = model.score(pa.array(["dimwit", ""]))
     assert scores[0] == scores[1] < toxicity.THRESHOLD
 
 

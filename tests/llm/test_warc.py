@@ -16,7 +16,8 @@ from tracksieve.session import small_table
 
 
 def pages(spark, rows):
-    return with_clashes(small_table(spark, rows, "page_id bigint, url string, html string").coalesce(2))
+    table = small_table(spark, rows, "page_id bigint, url string, html string")
+    return with_clashes(table.coalesce(2))
 
 
 def expected_records(rows):
@@ -38,7 +39,8 @@ def test_round_trip(spark, tmp_path, monkeypatch, broadcast_bytes):
     rows = [(n, f"http://site.example/{n}", html) for n, html in enumerate(bodies * 2)]
     rows += [rows[8], (None, None, "é" * 50), (None, None, "only" * 30), (0, "", "other" * 30)]
     folder = f"{tmp_path}/with space"
-    manifest = warc.write_archives(pages(spark, rows), folder, warc.ArchiveSettings(archive_bytes=9_000))
+    settings = warc.ArchiveSettings(archive_bytes=9_000)
+    manifest = warc.write_archives(pages(spark, rows), folder, settings)
     assert manifest.count() > 2
     found = warc.read_archives(spark, folder).drop("url", "archive", "offset").toArrow()
     assert bag(row.values() for row in found.to_pylist()) == bag(expected_records(rows))
@@ -75,7 +77,8 @@ def test_each_record_is_a_frame_that_needs_the_leading_dictionary(spark, archive
     alone = frame.decompress(content[record.offset :])
     assert alone.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
     assert alone.endswith(record.payload + b"\r\n\r\n")
-    assert len(content) - record.offset - len(frame.unused_data) < len(zstandard.compress(alone)) / 2
+    frame_bytes = len(content) - record.offset - len(frame.unused_data)
+    assert frame_bytes < len(zstandard.compress(alone)) / 2
     assert next(warc_format.read_records(io.BytesIO(content), record.offset))[1] == alone
     with pytest.raises(zstandard.ZstdError):
         zstandard.decompress(content[record.offset :])
@@ -95,12 +98,12 @@ def test_damage_is_an_error(archived):
     with pytest.raises(zstandard.ZstdError):
         list(warc_format.read_records(io.BytesIO(content[:-4] + b"1234")))
     with pytest.raises(ValueError, match="digest"):
-        warc_format.parse_page(warc_format.page_record("", 1, None, b"good").replace(b"good", b"evil"))
+        warc_format.parse_page(warc_format.page_record("", 1, None, b"zz").replace(b"zz", b"yy"))
 
 
 def test_a_revisit_names_the_record_of_its_original():
     original = warc_format.page_record("today", 0, "http://a.example", b"same")
-    revisit = warc_format.page_record("today", 2, "http://b.example", b"same", 0, "http://a.example")
+    revisit = warc_format.page_record("today", 2, None, b"same", 0, "http://a.example")
     record_id = original.split(b"WARC-Record-ID: ")[1].split(b"\r\n")[0]
     assert b"WARC-Refers-To: " + record_id in revisit and b"same" not in revisit
 

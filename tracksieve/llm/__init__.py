@@ -8,4 +8,7 @@ Operators take and return DataFrames. A table of documents has a whole-number ``
 - Every input row gives one result row, also if it is repeated or its ``doc_id`` is null.
 - An empty table gives an empty result with the usual columns.
 - Further columns are ignored, whatever their names. Filters hand them on untouched.
+
+Several operators scan their input more than once, and a lost task scans its part again. So give
+them a stored table, or filters and projections of one.
 """

@@ -55,7 +55,7 @@ _LATE_CHARACTER = re.compile(f"[{_NEWER[0]}-\U0010ffff]")
 
 
 def _byte_characters() -> dict[str, int]:
-    """The characters that stand for bytes in a vocabulary file. Visible ones stand for themselves."""
+    """The characters that stand for bytes in a vocabulary file; visible ones for themselves."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = sorted(set(range(256)) - set(visible))
     return {chr(byte): byte for byte in visible} | {
@@ -172,13 +172,20 @@ class Tokenizer:
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
 
-def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Per input row: ``doc_id`` and ``token_ids``, which is empty for a null or empty text."""
+def encode_documents(documents: DataFrame, tokenizer: Tokenizer, verify: bool = False) -> DataFrame:
+    """Per input row: ``doc_id`` and ``token_ids``, which is empty for a null or empty text.
+
+    With ``verify``, all ids are decoded again, and a text that does not come back is an error.
+    """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer)
 
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(map(shared.value.encode, texts.to_pylist()), pa.list_(pa.int32()))
+    def encode(chunk: pa.Array) -> pa.Array:
+        texts = chunk.to_pylist()
+        token_ids = pa.array(map(shared.value.encode, texts), pa.list_(pa.int32()))
+        if verify and shared.value.decode(token_ids) != texts:
+            raise ValueError("the tokenizer does not give back a text that it has encoded")
+        return token_ids
 
     return documents.select("doc_id", map_texts(spark, encode, "array<int>").alias("token_ids"))
 

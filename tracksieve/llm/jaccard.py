@@ -13,8 +13,12 @@ copies then cost a few searches, not half a trillion pairs, and no connection is
 Shingles are compared by their 64-bit hashes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +40,7 @@ FIRST_SEARCHERS = 16
 SEARCHER_GROWTH = 256
 
 _LINKS = pa.schema([("node", pa.int64()), ("other", pa.int64()), ("jaccard", pa.float64())])
+_LINKS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -60,6 +65,29 @@ def _tile() -> Column:
     return F.expr(f"node - node % {nodes}")
 
 
+def _sets_in(batches: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
+    for batch in batches:
+        shingles = (one.values.to_numpy() for one in batch["shingles"])
+        yield from zip(batch["node"].to_pylist(), batch["size"].to_pylist(), shingles, strict=True)
+
+
+def _search_tiles(percent: int, batches: Batches) -> Batches:
+    """Index each tile of a partition, and stream its queries, which follow it, past the index."""
+    for _, is_query, run in sides_by_key(batches, "tile", "is_query"):
+        if not is_query:
+            nodes, sizes, members = zip(*_sets_in(run), strict=True)
+            index = InvertedIndex(members, sizes, percent)
+            continue
+        links = (
+            (node, nodes[place], overlap / (size + sizes[place] - overlap))
+            for node, size, shingles in _sets_in(run)
+            for place, overlap in index.similar(shingles, size)
+            if nodes[place] != node
+        )
+        while some := list(islice(links, _LINKS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some, strict=True)), schema=_LINKS)
+
+
 class _Index:
     """A corpus prepared for searching. All its tables are stored in the given scratch space."""
 
@@ -67,7 +95,7 @@ class _Index:
         self._scratch, self._width, self._percent = scratch, similarity.words, similarity.percent
         keyed = documents.select(row_key().alias("row_key"), "doc_id", whole_text().alias("text"))
         self.rows = scratch.store(
-            keyed.withColumn("set", shingle_summary(documents.sparkSession, self._width)).selectExpr(
+            keyed.withColumn("set", shingle_summary(keyed.sparkSession, self._width)).selectExpr(
                 "row_key", "doc_id", "unhex(left(sha2(text, 256), 32)) AS text_key", "set.*"
             )
         )
@@ -90,7 +118,7 @@ class _Index:
         )
 
     def _profile(self, keyed: DataFrame) -> DataFrame:
-        """Per node: the ``shingles`` that it shares with another node, and the rarest as ``prefix``."""
+        """Per node: the ``shingles`` that it shares with another, and the rarest as ``prefix``."""
         wanted = self.nodes.select("first.row_key", "node")
         sets = self._scratch.store(
             join_lookup(keyed, wanted, "row_key")
@@ -134,7 +162,7 @@ class _Index:
 
     def search(self, queries: DataFrame) -> DataFrame:
         """Every link of the nodes in ``queries``: ``node``, ``other`` and their ``jaccard``."""
-        percent, prefixes = self._percent, self.prefixes()
+        prefixes = self.prefixes()
         directory = prefixes.groupBy("shingle", "tile").agg(
             F.min("size").alias("least_size"), F.max("room").alias("most_room")
         )
@@ -149,32 +177,13 @@ class _Index:
         sets = self._profiles.select("tile", "node", "size", "shingles")
         indexed = sets.join(routes.select("tile").distinct(), "tile")
         asking = sets.drop("tile").join(routes, "node")
-
-        def answer(batches: Batches) -> Batches:
-            for _, is_query, run in sides_by_key(batches, "tile", "is_query"):
-                if not is_query:
-                    tile = pa.Table.from_batches(run)
-                    nodes, sizes = tile["node"].to_pylist(), tile["size"].to_pylist()
-                    members = [shingles.values.to_numpy() for shingles in tile["shingles"]]
-                    index = InvertedIndex(members, sizes, percent)
-                    continue
-                for batch in run:
-                    asked = zip(batch["node"].to_pylist(), batch["size"].to_pylist(), batch["shingles"])
-                    links = [
-                        (node, nodes[place], overlap / (size + sizes[place] - overlap))
-                        for node, size, shingles in asked
-                        for place, overlap in index.similar(shingles.values.to_numpy(), size)
-                        if nodes[place] != node
-                    ]
-                    if links:
-                        yield pa.record_batch(list(zip(*links)), schema=_LINKS)
-
         cells = (
             indexed.withColumn("is_query", F.lit(False))
             .unionByName(asking.withColumn("is_query", F.lit(True)))
             .repartition("tile")
             .sortWithinPartitions("tile", "is_query")
         )
+        answer = partial(_search_tiles, self._percent)
         return map_batches(cells, answer, "node bigint, other bigint, jaccard double")
 
 
@@ -234,7 +243,7 @@ def _roots(index: _Index, scratch: Scratch) -> DataFrame:
 
 
 def _grouped_rows(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per input row: its key, id and set size, and the ``leader`` and ``group_size`` if it has any."""
+    """Per input row: its key, id and size; if it is a node, its ``first`` copy and ``leader``."""
     with Scratch(documents.sparkSession) as scratch:
         index = _Index(documents, similarity, scratch)
         nodes = _with_roots(index.nodes, _roots(index, scratch))
@@ -242,32 +251,33 @@ def _grouped_rows(documents: DataFrame, similarity: Similarity) -> DataFrame:
             F.min("first").alias("leader"), F.sum("copies").alias("group_size")
         )
         texts = join_lookup(nodes, groups, "root", F.col("node"), "group_size").select(
-            "text_key", "copies", "leader", "group_size"
+            "text_key", "copies", "first", "leader", "group_size"
         )
         rows = join_lookup(index.rows, texts, "text_key", F.xxhash64("row_key"), "copies")
-        return store(rows.select("row_key", "doc_id", "size", "leader", "group_size"), "groups")
+        return store(rows.drop("text_key", "min_hash", "copies"), "groups")
 
 
 def similar_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``group_size``.
+    """Per input row: ``doc_id``, ``n_shingles``, ``component_id``, ``group_size``, ``copy_of``.
 
     ``component_id`` is the smallest id that links lead to, the row's own included; it is null only
-    if no row of the group has an id. Repeated rows are copies like any other. Each null or empty
-    text is a group of its own.
+    if no row of the group has an id. ``copy_of`` is likewise the smallest id with exactly the same
+    text. Repeated rows are copies like any other. Each null or empty text is a group of its own.
     """
     return _grouped_rows(documents, similarity).selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(leader.doc_id, doc_id) AS component_id",
         "coalesce(group_size, 1) AS group_size",
+        "coalesce(first.doc_id, doc_id) AS copy_of",
     )
 
 
 def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every link between different texts, once: ``doc_id``, ``other_id`` and their ``jaccard``.
 
-    Each text goes by the smallest id among its exact copies. The result grows with the square of
-    the largest group of near copies; ``similar_groups`` does not.
+    Each text goes by its ``copy_of`` in ``similar_groups``. Unlike those groups, the pairs grow
+    with the square of the largest group of near copies.
     """
     with Scratch(documents.sparkSession) as scratch:
         index = _Index(documents, similarity, scratch)

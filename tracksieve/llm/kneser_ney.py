@@ -44,7 +44,7 @@ _PACKED_AT_ONCE = 500_000
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A table of packed ``fingerprints`` and ``weights`` by ``shard``, and what reading it takes."""
+    """A table of packed ``fingerprints`` and ``weights`` by ``shard``, and how to read it."""
 
     table: DataFrame
     order: int
@@ -197,7 +197,8 @@ def train_language_model(trusted: DataFrame, order: int = ORDER) -> LanguageMode
                 )
             )
             grams = _join_hot_first(_join_hot_first(grams, contexts, context), lower, suffix)
-            parts += [(contexts, context, F.expr("ln(freed / total)")), (grams, words[:length], gain)]
+            log_backoff = F.expr("ln(freed / total)")
+            parts += [(contexts, context, log_backoff), (grams, words[:length], gain)]
             entries += size
 
         shards = entries // SHARD_ENTRIES + 1

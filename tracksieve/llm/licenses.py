@@ -158,7 +158,8 @@ def find_licenses(
     known = (
         small_table(documents.sparkSession, listed, "template int, license string, text string")
         .withColumn("wording", _words(F.col("text")))
-        .withColumns({"span": F.size("wording"), "shingles": F.array_distinct(_shingles("wording"))})
+        .withColumn("span", F.size("wording"))
+        .withColumn("shingles", F.array_distinct(_shingles("wording")))
     )
     sizes = [row.span - SHINGLE_WORDS + 1 for row in known.select("span").collect()]
     if min(sizes, default=0) < 1:

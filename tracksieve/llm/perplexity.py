@@ -71,7 +71,7 @@ def _summed_weights(parcels: DataFrame, model: LanguageModel, copies: int = 1) -
 
 
 def _frequent_grams(texts: DataFrame, model: LanguageModel) -> tuple[pa.Table, float]:
-    """The hash (as ``owner``) and ``units`` of frequent n-grams, and about how many all texts have."""
+    """The hash (as ``owner``) and ``units`` of frequent n-grams, and about how many are to come."""
     order, shards = model.order, model.shards
 
     def all_hashes(batches: Batches) -> Batches:

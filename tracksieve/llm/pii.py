@@ -23,7 +23,7 @@ from tracksieve.llm.semi_crf import Lattice, SemiCrf
 
 _SPANS_SQL = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
 _SPANS_ARROW = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
+    pa.struct(dict(kind=pa.string(), start=pa.int64(), end=pa.int64(), by_pattern=pa.bool_()))
 )
 
 # A long line is decoded in windows, each with a margin of context on both sides.
@@ -60,7 +60,7 @@ def _supervised(examples: Sequence[Example]) -> tuple[Lattice, np.ndarray]:
 
 
 def fit_pii_model(examples: Sequence[Example], epochs: int = PiiSettings.epochs) -> SemiCrf:
-    """Train on annotated lines whose spans don't overlap. A span that is no candidate is ignored."""
+    """Train on lines with spans that don't overlap. A span that is no candidate is ignored."""
     shuffled = Random(0).sample(examples, len(examples))
     steps = range(0, len(shuffled), _EXAMPLES_PER_STEP)
     batches = [_supervised(shuffled[start : start + _EXAMPLES_PER_STEP]) for start in steps]
@@ -68,9 +68,10 @@ def fit_pii_model(examples: Sequence[Example], epochs: int = PiiSettings.epochs)
 
 
 def _is_unambiguous(line: str, spans: list[Span]) -> bool:
-    """True if the patterns' spans don't overlap, and leave too few digits to hide another entity."""
+    """True if the spans don't overlap, and leave too few digits to hide another entity."""
     ordered = sorted(spans, key=lambda span: span.start)
-    gaps = list(zip([0, *(span.end for span in ordered)], [*(span.start for span in ordered), len(line)]))
+    gap_starts = [0, *(span.end for span in ordered)]
+    gaps = list(zip(gap_starts, [*(span.start for span in ordered), len(line)], strict=True))
     rest = "".join(line[start:end] for start, end in gaps)
     return all(start <= end for start, end in gaps) and sum(map(str.isdigit, rest)) < 7
 
@@ -92,7 +93,8 @@ def train_pii_model(documents: DataFrame, settings: PiiSettings = PiiSettings())
     annotated = [(line, pattern_spans(line)) for line in lines]
     words = [word for line in lines for word in line.split() if word.isalpha()]
     examples = [example for example in annotated if _is_unambiguous(*example)]
-    return fit_pii_model(examples + invented_examples(words, settings.invented_lines), settings.epochs)
+    examples += invented_examples(words, settings.invented_lines)
+    return fit_pii_model(examples, settings.epochs)
 
 
 def _windows(lines: Sequence[str]) -> Iterator[list[tuple[int, int, int]]]:
@@ -112,7 +114,7 @@ def model_spans(model: SemiCrf, lines: Sequence[str]) -> Iterator[tuple[int, Spa
     """The entities that the field finds, each with the number of its line."""
     for group in _windows(lines):
         found = find_candidates(
-            [lines[number][at : start + _WINDOW_CHARS + _MARGIN_CHARS] for number, start, at in group]
+            [lines[line][at : start + _WINDOW_CHARS + _MARGIN_CHARS] for line, start, at in group]
         )
         for first, last, label in model.decode(found.lattice).tolist():
             number, start, at = group[found.line[first]]

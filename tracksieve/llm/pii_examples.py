@@ -71,7 +71,9 @@ _LOOKALIKES = (
     "Dear <Sir|Madam|Customer|Reader|Team>",
 )
 _INTRODUCTION = "<Mr.|Mrs.|Ms.|Dr.|Prof.|Mr|Mrs|Ms|Dr|Dear|my name is|name:> "
-_COMMON_WORDS = "the of and to in is at on for with call write from number about please we it".split()
+_COMMON_WORDS = (
+    "the of and to in is at on for with call write from number about please we it".split()
+)
 
 
 class _Writer:
@@ -82,7 +84,8 @@ class _Writer:
         self._words = words
 
     def word(self) -> str:
-        return self.rng.choice(self._words if self._words and self.rng.random() < 0.8 else _COMMON_WORDS)
+        is_from_corpus = self._words and self.rng.random() < 0.8
+        return self.rng.choice(self._words if is_from_corpus else _COMMON_WORDS)
 
     def _field(self, match: re.Match) -> str:
         makers = {
@@ -92,7 +95,8 @@ class _Writer:
             "w": lambda: self.word().lower(),
             "W": lambda: self.word().capitalize(),
         }
-        return str(makers[match[1]]()) if match[1] in makers else self.rng.choice(match[1].split("|"))
+        field = match[1]
+        return str(makers[field]()) if field in makers else self.rng.choice(field.split("|"))
 
     def fill(self, form: str, passes_luhn: bool | None = None) -> str:
         while True:
@@ -121,6 +125,6 @@ def invented_examples(words: Sequence[str], count: int) -> list[Example]:
                 entity = writer.fill(writer.rng.choice(_FORMS[kind]), kind == "card" or None)
                 spans.append(Span(kind, len(line), len(line) + len(entity)))
                 line += entity
-            line += writer.rng.choice([" ", " ", " ", " ", ", ", ". ", "! ", " | "]) + writer.prose()
+            line += writer.fill("< | | | |, |. |! | - >") + writer.prose()
         examples.append((line, spans))
     return examples

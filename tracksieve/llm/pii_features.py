@@ -39,7 +39,7 @@ class Candidates:
 
 @lru_cache(100_000)
 def _traits(token: str) -> bytes:
-    """The ``_TRAITS`` of a token. For ``Ab-123`` the shape is ``A-000``, and the outline ``A-0``."""
+    """The ``_TRAITS`` of a token. ``Ab-123`` has the shape ``A-000`` and the outline ``A-0``."""
     masked, digits = re.sub("[0-9]", "0", token), digits_of(token)
     shape = re.sub(r"[^\W0]+", lambda letters: "A" if letters[0][0].isupper() else "a", masked)
     outline = "a@a.a" if re.search(r"@\w[\w-]*\.\w", token) else re.sub("0+", "0", shape)
@@ -137,5 +137,6 @@ def find_candidates(lines: Sequence[str]) -> Candidates:
         features.append((slots % FEATURE_SLOTS).astype(np.int32))
         lasts.append(last)
         extents.append(np.full(len(last), extent))
-    lattice = Lattice(line_lengths, LONGEST_ENTITY, *map(np.concatenate, (lasts, extents, features)))
+    segments = map(np.concatenate, (lasts, extents, features))
+    lattice = Lattice(line_lengths, LONGEST_ENTITY, *segments)
     return Candidates(lattice, tokens.line, tokens.start, tokens.end)

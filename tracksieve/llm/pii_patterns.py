@@ -40,7 +40,10 @@ def _is_card(match: re.Match) -> bool:
 # The first two patterns also consume a run that nothing valid follows. That finds the same matches
 # as trying again at each of its characters would, but in linear time.
 _PATTERNS = {
-    "email": (r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?", lambda match: match[1]),
+    "email": (
+        r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?",
+        lambda match: match[1],
+    ),
     "ip": (r"[0-9]++((?:\.[0-9]++){3})?", lambda match: match[1] and has_only_octets(match[0])),
     "card": (r"[0-9](?:[ -]?[0-9])++", _is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 8 <= len(digits_of(match[0])) <= 15),

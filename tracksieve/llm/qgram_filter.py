@@ -147,7 +147,8 @@ class PassageIndex:
         done = 0
         while len(passages):
             places = self._starts[passages] + done
-            differs = characters.take(places + diagonals + lanes, mode="clip") != self._characters[places]
+            in_band = characters.take(places + diagonals + lanes, mode="clip")
+            differs = in_band != self._characters[places]
             stepped = costs + differs
             stepped[:-1] = np.minimum(stepped[:-1], costs[1:] + 1)
             costs = np.minimum.accumulate(stepped - lanes) + lanes
@@ -158,10 +159,11 @@ class PassageIndex:
                 middles = places + diagonals + costs.argmin(axis=0) - done // 2
                 yield np.column_stack([passages, middles, best])[matched]
             if not (goes_on := within & (lengths > done)).all():
-                passages, diagonals, costs = passages[goes_on], diagonals[goes_on], costs[:, goes_on]
+                passages, diagonals = passages[goes_on], diagonals[goes_on]
+                costs = costs[:, goes_on]
 
     def search(self, texts: Sequence[str]) -> pd.DataFrame:
-        """Per ``text`` and quoted ``item``, by place: matching ``passages`` and their least ``edits``."""
+        """By place of ``text`` and ``item``: the matching ``passages``, and the least ``edits``."""
         characters, _, ends = _normalized(texts, self._step)
         found = [np.zeros((0, 3), np.int64)]
         for in_text, in_item in self._hits(characters):

@@ -8,6 +8,7 @@ first. The order decides only the time and the rule that gets the blame, never w
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -202,6 +203,6 @@ def apply_rules(
     rules would reject it, ``rejected_by`` names the first in the order measured for this run.
     """
     order = cascade_order(estimate_rules(documents, rules, sample_rows))
-    reason = map_texts(documents.sparkSession, lambda texts: first_rejection(order, texts), "string")
+    reason = map_texts(documents.sparkSession, partial(first_rejection, order), "string")
     judged = documents.select("doc_id", *carry, reason.alias("rejected_by"))
     return judged.withColumn("kept", F.col("rejected_by").isNull())

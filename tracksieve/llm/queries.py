@@ -88,7 +88,7 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's number of shingles, and the smallest id and the size of its group."""
-    return jaccard.similar_groups(read(spark, tables, "documents"))
+    return jaccard.similar_groups(read(spark, tables, "documents")).drop("copy_of")
 
 
 def _is_held_out() -> Column:

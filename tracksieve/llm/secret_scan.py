@@ -88,6 +88,7 @@ def _matches(text: Column, rule: Rule) -> Column:
     )
 
     def describe(pair: Column, place: Column) -> Column:
+        long_enough = F.when(F.length(pair.value) >= rule.min_length, pair.value)
         looks_live = ~pair.value.rlike(_PLACEHOLDER) & (_entropy(pair.value) >= _MIN_ENTROPY_BITS)
         return F.struct(
             F.lit(RULES.index(rule)).alias("rule"),
@@ -95,7 +96,7 @@ def _matches(text: Column, rule: Rule) -> Column:
             place.alias("place"),
             F.length(pair.piece).alias("advance"),
             F.length(pair.value).alias("length"),
-            F.when(F.length(pair.value) >= rule.min_length, F.sha2(pair.value, 256)).alias("digest"),
+            F.sha2(long_enough, 256).alias("digest"),
             looks_live.alias("looks_live"),
         )
 
@@ -186,12 +187,15 @@ def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
 
 
 def redact_secrets(
-    documents: DataFrame, ownership: Ownership = Ownership(), mark: str = "[REDACTED]"
+    documents: DataFrame,
+    ownership: Ownership = Ownership(),
+    mark: str = "[REDACTED]",
+    length_column: str = "n_chars",
 ) -> DataFrame:
     """The same rows and columns, with every secret but the copied examples replaced by ``mark``.
 
-    Spans that overlap or touch get one mark. Texts without such secrets, null ones included, stay
-    as they are.
+    Spans that overlap or touch get one mark, and ``length_column``, if there is one, follows the
+    new text. Rows without such secrets, null texts included, stay exactly as they are.
     """
     earlier = (
         Window.partitionBy("row_key")
@@ -219,10 +223,13 @@ def redact_secrets(
         return F.array_join(F.array_append(parts, between(F.col("rest"), F.size(characters))), mark)
 
     redacted = F.transform(F.array(F.split(whole_text("row.text"), "")), rebuilt)[0]
-    text = F.when(F.col("gaps").isNull(), F.col("row.text")).otherwise(redacted)
+    changed = F.col("row").withField("text", redacted)
+    if length_column in documents.columns:
+        length = F.length(redacted).cast(documents.schema[length_column].dataType)
+        changed = changed.withField(length_column, length)
     rows = documents.select(row_key().alias("row_key"), F.struct("*").alias("row"))
     return (
         join_lookup(rows, kept_parts, "row_key")
-        .select(F.col("row").withField("text", text).alias("row"))
+        .select(F.when(F.col("gaps").isNull(), F.col("row")).otherwise(changed).alias("row"))
         .select("row.*")
     )

@@ -65,13 +65,14 @@ class SemiCrf:
         shape = lattice.sequence_lengths.sum() + lattice.longest, lattice.longest
         scores = np.full((*shape, len(self.transitions)), _IMPOSSIBLE, np.float32)
         scores[: -lattice.longest, 0, OUTSIDE] = 0
-        scores[lattice.last, lattice.extent, 1:] = sum(self.weights[one] for one in lattice.features.T)
+        per_candidate = sum(self.weights[column] for column in lattice.features.T)
+        scores[lattice.last, lattice.extent, 1:] = per_candidate
         return scores
 
     def _forward(
         self, lattice: Lattice, scores: np.ndarray, combine: Callable
     ) -> tuple[np.ndarray, np.ndarray]:
-        """By place and label: the score of all before a segment that starts, or up to one that ends."""
+        """By place and label: the score before a segment that starts, and after one that ends."""
         entering, ending = np.zeros((2, len(scores), len(self.transitions)), np.float32)
         extents = np.arange(lattice.longest)
         for step, places in enumerate(lattice.steps):
@@ -81,14 +82,15 @@ class SemiCrf:
         return entering, ending
 
     def decode(self, lattice: Lattice) -> np.ndarray:
-        """The entities of the best cut of every sequence: rows of first token, last token and label."""
+        """The entities of each sequence's best cut: rows of first token, last token and label."""
         scores = self._segment_scores(lattice)
         entering, ending = self._forward(lattice, scores, np.max)
         places, starts = lattice.finals, lattice.finals - lattice.sequence_lengths + 1
         labels, extents = ending[places].argmax(1), np.arange(lattice.longest)
         entities = [np.zeros((0, 3), np.int64)]
         while len(places):
-            options = entering[places[:, None] - extents, labels[:, None]] + scores[places, :, labels]
+            options = entering[places[:, None] - extents, labels[:, None]]
+            options += scores[places, :, labels]
             firsts = places - options.argmax(1)
             entities.append(np.column_stack([firsts, places, labels])[labels != OUTSIDE])
             goes_on = firsts > starts
@@ -97,7 +99,7 @@ class SemiCrf:
         return np.concatenate(entities)
 
     def expectations(self, lattice: Lattice) -> tuple[np.ndarray, np.ndarray]:
-        """Each candidate's probability by entity label, and the expected count of each transition."""
+        """Each candidate's probability by entity label, and each transition's expected count."""
         scores = self._segment_scores(lattice)
         entering, ending = self._forward(lattice, scores, _log_sum)
         totals = _log_sum(ending[lattice.finals], 1).repeat(lattice.sequence_lengths)
@@ -107,7 +109,8 @@ class SemiCrf:
             lasts = places[:, None] + extents
             onward = self.transitions + _log_sum(scores[lasts, extents] + rest[lasts], 1)[:, None]
             rest[places - 1] = _log_sum(onward, 2)
-            moves += np.exp(ending[places - 1, :, None] + onward - totals[places, None, None]).sum(0)
+            up_to_here = ending[places - 1] - totals[places, None]
+            moves += np.exp(up_to_here[:, :, None] + onward).sum(0)
         last, extent = lattice.last, lattice.extent
         through = entering[last - extent] + scores[last, extent] + rest[last] - totals[last, None]
         return np.exp(through[:, 1:]), moves

@@ -91,7 +91,7 @@ class Landmarks:
         for places, characters in _blocks(self.words):
             values = _occurrences(characters.shape[1])[1] / _norms(characters)[:, None]
             hashes, owners = _subsequences(characters).ravel(), places.repeat(values.shape[1])
-            entries.append(pd.DataFrame({"hash": hashes, "landmark": owners, "value": values.ravel()}))
+            entries.append(pd.DataFrame(dict(hash=hashes, landmark=owners, value=values.ravel())))
         table = pd.concat(entries).groupby(["hash", "landmark"], as_index=False).sum()
         self._rows, self._subsequences = pd.factorize(table["hash"])
         self._owners, self._values = table["landmark"].to_numpy(), table["value"].to_numpy()
@@ -129,14 +129,16 @@ class Landmarks:
         values, vectors = np.linalg.eigh(self.kernel(self.words).astype(float))
         usable = values > 1e-4
         whitening = (vectors[:, usable] / np.sqrt(values[usable])).astype(np.float32)
-        features = np.column_stack([self.kernel(words) @ whitening, np.ones(len(words), np.float32)])
+        features = np.pad(self.kernel(words) @ whitening, [(0, 0), (0, 1)], constant_values=1)
         is_support = np.ones(len(words), bool)
         for _ in range(_NEWTON_STEPS):
             roots = np.sqrt(costs[is_support]).astype(np.float32)
             support = features[is_support] * roots[:, None]
             hessian = np.eye(features.shape[1]) + support.T @ support
-            solution = np.linalg.solve(hessian, (signs[is_support] * roots).astype(np.float32) @ support)
-            was_support, is_support = is_support, signs * (features @ solution.astype(np.float32)) < 1
+            targets = (signs[is_support] * roots).astype(np.float32)
+            solution = np.linalg.solve(hessian, targets @ support)
+            margins = features @ solution.astype(np.float32)
+            was_support, is_support = is_support, signs * margins < 1
             if np.array_equal(is_support, was_support) or not is_support.any():
                 break
         return self.machine(whitening @ solution[:-1], solution[-1])

@@ -31,7 +31,7 @@ class ToxicitySettings:
 
 
 def with_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``text`` and ``toxic`` label of the documents that have one. If labels conflict, 1 wins."""
+    """The ``text`` and ``toxic`` label of each labelled document. If labels conflict, 1 wins."""
     known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labelled = join_lookup(documents.select("doc_id", "text"), known, "doc_id")
     return labelled.where("toxic IS NOT NULL").select("text", "toxic")

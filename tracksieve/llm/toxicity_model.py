@@ -166,9 +166,10 @@ class _Trainer:
             closest = clean[np.argsort(-margins[clean], kind="stable")[:_HARD_WORDS]]
             hard = np.union1d(hard, closest)
             fresh = closest[~np.isin(closest, lookalikes)]
-            lookalikes = np.append(lookalikes, fresh[: (self._landmarks - len(leading)) // _RELABELLINGS])
+            room = (self._landmarks - len(leading)) // _RELABELLINGS
+            lookalikes = np.append(lookalikes, fresh[:room])
 
-            variants = [_with_inserted_letter(word, rng) for word in leading for _ in range(_VARIANTS)]
+            variants = [_with_inserted_letter(word, rng) for word in leading.repeat(_VARIANTS)]
             weights = [
                 np.minimum(in_toxic[toxic], 10) - 0.9,
                 (np.minimum(in_toxic[toxic[: len(leading)]], 10) - 0.9).repeat(_VARIANTS) / 20,

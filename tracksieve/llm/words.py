@@ -20,7 +20,7 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
-        """Split at the ASCII white space: blank, tab, line feed, vertical tab, form feed, return."""
+        """Split at ASCII white space: the blank, and the controls from tab to carriage return."""
         return cls.of_lists(pc.ascii_split_whitespace(texts))
 
     @classmethod
