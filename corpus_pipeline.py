@@ -7,12 +7,15 @@ null ids are carried along, repeated rows leave with the near duplicates, and an
 empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracksieve.llm import bpe, decontamination, jaccard, secret_scan, toxicity
 from tracksieve.llm.queries import read, toxicity_model
 from tracksieve.llm.storage import store
+from tracksieve.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,16 +34,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out all credentials but widely copied examples, and count the characters anew."""
-    redacted = secret_scan.redact_secrets(docs)
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Blank out all credentials but widely copied examples. No document goes."""
+    return secret_scan.redact_secrets(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into ``doc_id``, ``token_ids`` and ``n_tokens``."""
-    encoded = bpe.encode_documents(docs, bpe.Tokenizer.load())
+    """Turn each document into ``token_ids`` that decode to its text, with id and ``n_tokens``."""
+    encoded = bpe.encode_documents(docs, bpe.Tokenizer.load(), verify=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
@@ -59,3 +59,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"corpus-{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    with build_session() as spark:
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
