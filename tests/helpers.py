@@ -2,7 +2,7 @@
 
 import csv
 import math
-import os
+import re
 from pathlib import Path
 
 import duckdb
@@ -11,18 +11,16 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.odd_tables import SCHEMAS
 from tracksieve.queries.shared_sql import with_split
 
 
 def run_sql(tables: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = f"{tables}/{name}.parquet"
-            if os.path.exists(path):
-                files = f"{path}/*.parquet" if os.path.isdir(path) else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(tables).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            if re.search(rf"\b{path.stem}\b", sql):
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
