@@ -1,24 +1,27 @@
 """The classifiers: accuracy on held-out tracks, freedom from leaks, and what explains them."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests import learnable_tables, odd_tables
-from tests.helpers import assert_same_table, pairwise_auc, split_features, sql_frame
+from tests.helpers import assert_same_table, f1, pairwise_auc, split_features, sql_frame
 from tests.learnable_tables import SMALL_MODELS
-from tracksieve.models import inspection
-from tracksieve.models.experiment import Experiment, score_out_of_fold
-from tracksieve.models.learners import Boosting, Forest
+from tracksieve.models import inspection, tuning
+from tracksieve.models.experiment import Experiment, cross_validate_unscaled, score_out_of_fold
+from tracksieve.models.learners import TASK_ROW_TREES, TASK_ROWS, Boosting, Forest
 from tracksieve.models.like_model import LikeModel
-from tracksieve.models.tuning import Candidate, Search
-from tracksieve.operators.splitting import ClassCounts
+from tracksieve.models.tuning import DEFAULT_SEARCHES, Candidate, Search
+from tracksieve.operators.cleaning import clean
+from tracksieve.operators.features import engineer
+from tracksieve.operators.splitting import ClassCounts, split_by_class
 from tracksieve.queries import training
 from tracksieve.queries.features_sql import STANDARDIZE_ON_TRAIN
 from tracksieve.schema import FEATURES, SCALED
-from tracksieve.sources.tables import read_features
+from tracksieve.sources.tables import read_features, read_table
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +43,20 @@ def test_default_settings_reach_the_estimators():
     assert (boosting.getSubsamplingRate(), boosting.getFeatureSubsetStrategy()) == (0.8, "0.8")
 
 
+@pytest.mark.parametrize("rows", [1, 32_000, 3_200_000, 320_000_000, 10**11])
+def test_no_task_caches_too_many_rows_times_trees(rows):
+    for forest in (Forest(), Forest(trees=2_000)):
+        assert rows * forest.trees / forest.training_tasks(rows) <= TASK_ROW_TREES
+    assert rows / Boosting().training_tasks(rows) <= TASK_ROWS
+
+
+@pytest.mark.parametrize("query", [training.forest_scores, training.boosted_scores])
+def test_the_default_models_are_useful_but_not_suspiciously_good(spark, sample, query):
+    scores = query(spark, sample).toPandas()
+    assert 0.6 < pairwise_auc(scores.liked, scores.like_probability) < 0.9
+    assert f1(scores.liked, scores.predicted_liked) > 0.2
+
+
 def test_a_single_fold_is_refused():
     with pytest.raises(ValueError, match="at least 2 folds"):
         replace(SMALL_MODELS, folds=1)
@@ -118,6 +135,28 @@ def test_cross_validation_from_raw_values(spark, learnable):
     assert_folds_cover(training.cross_validate_leak_free(spark, learnable, SMALL_MODELS), train)
 
 
+def test_a_fold_shapes_neither_the_scaling_nor_the_components_that_score_it(
+    spark, learnable, monkeypatch
+):
+    score, models = LikeModel.score_unscaled, []
+
+    def recording(model, tracks):
+        models.append(np.concatenate([*model.scaling.moments.values(), *model.components.loadings]))
+        return score(model, tracks)
+
+    monkeypatch.setattr(LikeModel, "score_unscaled", recording)
+    settings = replace(SMALL_MODELS, folds=2, concurrent_fits=1)
+    tracks = engineer(clean(read_table(spark, learnable, "raw_tracks")))
+    first_fold = split_by_class(tracks, folds=2).train.where("fold_no = 0")
+    is_altered = F.col("track_id").isin([row.track_id for row in first_fold.collect()])
+    energy = F.when(is_altered, F.col("tempo")).otherwise(F.col("energy"))
+    altered = tracks.withColumn("energy", energy)
+    for table in (tracks, altered):
+        cross_validate_unscaled(table, Forest(trees=1, depth=1), settings)
+    np.testing.assert_allclose(models[2], models[0], atol=1e-9)
+    assert not np.allclose(models[3], models[1], atol=0.1)
+
+
 def test_a_fold_is_unknown_to_the_model_that_scores_it(spark, learnable):
     """A deep forest learns random labels by heart, so a leak would show as accuracy."""
     noise = read_features(spark, learnable).withColumn("liked", F.expr("pmod(hash(track_id), 2)"))
@@ -205,3 +244,29 @@ def test_tuning_keeps_the_best_value_of_each_setting(spark, learnable):
     assert chosen.mean_f1 == trials.mean_f1.max()
     assert chosen.test_auc_roc > 0.75
     assert trials.test_f1.count() == 1
+
+
+def test_a_boosted_search_reports_its_learning_rates(spark, learnable):
+    search = Search(Candidate(Boosting(trees=2, depth=1)), {"learning_rate": (0.5,)})
+    settings = replace(SMALL_MODELS, folds=2)
+    trials = training.tune_model_settings(spark, learnable, settings, [search])
+    assert [trial.learning_rate for trial in sorted(trials.collect())] == [0.05, 0.5]
+
+
+def test_the_default_searches_try_the_default_models_and_compare_at_full_length(monkeypatch):
+    """No model is fitted: a stand-in prefers the smallest value of every setting."""
+
+    def narrowed(_, candidate):
+        return SimpleNamespace(start_folds=lambda *_: candidate.learner)
+
+    def report(learner):
+        size = learner.trees + learner.depth + getattr(learner, "learning_rate", 0)
+        return SimpleNamespace(first=lambda: SimpleNamespace(mean_f1=-size, std_f1=0))
+
+    monkeypatch.setattr(tuning, "_narrowed", narrowed)
+    monkeypatch.setattr(tuning, "fold_report", report)
+    for search, default in zip(DEFAULT_SEARCHES, (Boosting(), Forest()), strict=True):
+        *compared, shorter = (trial.candidate for trial in tuning._run_search(None, None, search))
+        assert compared[0] == Candidate(default)
+        assert {candidate.learner.trees for candidate in compared} == {default.trees}
+        assert shorter.learner.trees < default.trees

@@ -17,6 +17,21 @@ from tracksieve.rules import BOOSTED, COMPONENTS, FOLDS, FOREST, SEED, TEST_SIZE
 # The weight of a not-liked and of a liked track.
 ClassWeights = tuple[float, float]
 
+# A task caches its rows, and for each of them some 16 bytes per tree that is being grown.
+TASK_ROWS = 1_000_000
+TASK_ROW_TREES = 10_000_000
+
+
+def _training_tasks(rows: int, trees_at_once: int, rows_per_histogram: int) -> int:
+    """Enough tasks to bound each one's cache, as a power of two that fills whole waves of cores.
+
+    A pass scans each task's rows and then merges one histogram per task. If a histogram costs as
+    much as ``rows_per_histogram`` rows, the sum is least at the square root.
+    """
+    fastest = round(math.log2(max(2, math.sqrt(rows / rows_per_histogram))))
+    needed = math.ceil(math.log2(max(1, rows / TASK_ROWS, rows * trees_at_once / TASK_ROW_TREES)))
+    return 2 ** max(fastest, needed)
+
 
 def _require_both_classes(counts: ClassCounts) -> None:
     if not all(counts):
@@ -46,6 +61,10 @@ class Forest:
         """The weights for train tracks with these class sizes."""
         return balanced_weights(counts)
 
+    def training_tasks(self, rows: int) -> int:
+        """How many tasks share the train tracks. All trees grow at once, which makes a row dear."""
+        return _training_tasks(rows, self.trees, rows_per_histogram=500)
+
     def estimator(self, inputs: int, seed: int) -> RandomForestClassifier:
         """The Spark ML estimator for this many inputs."""
         return RandomForestClassifier(
@@ -77,6 +96,10 @@ class Boosting:
         _require_both_classes(counts)
         return 1.0, counts.not_liked / counts.liked
 
+    def training_tasks(self, rows: int) -> int:
+        """How many tasks share the train tracks. The trees grow one after the other."""
+        return _training_tasks(rows, 1, rows_per_histogram=3_000)
+
     def estimator(self, inputs: int, seed: int) -> GBTClassifier:
         """The Spark ML estimator for this many inputs."""
         return GBTClassifier(

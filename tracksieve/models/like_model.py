@@ -1,6 +1,5 @@
 """The first stage: a model that gives each track its probability of being liked."""
 
-import math
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,12 +15,6 @@ from tracksieve.operators.splitting import ClassCounts
 from tracksieve.session import materialize
 from tracksieve.sources.files import read_document, write_document
 
-# Every pass of the training scans each task's rows and then merges one histogram per task. A
-# histogram costs about as much as this many rows, and the sum is least at the square root.
-_ROWS_PER_HISTOGRAM = 3_000
-# On a huge table a task gets about this many rows, so that its cached share stays small.
-_TASK_ROWS = 1_000_000
-
 
 def weight_column(weights: ClassWeights) -> Column:
     """Each track's ``weight`` by its label."""
@@ -33,19 +26,13 @@ def _with_inputs(tracks: DataFrame, components: Components) -> DataFrame:
     return components.project(tracks).withColumn("features", vector).drop(*components.names)
 
 
-def _training_tasks(rows: int) -> int:
-    """A power of two, so that the tasks of a pass tend to fill whole waves of cores."""
-    wanted = max(2, math.sqrt(rows / _ROWS_PER_HISTOGRAM), rows / _TASK_ROWS)
-    return 2 ** round(math.log2(wanted))
-
-
-def _arranged(examples: DataFrame, rows: int) -> DataFrame:
+def _arranged(examples: DataFrame, tasks: int) -> DataFrame:
     """Store the examples in an order that depends only on their ids.
 
     Spark ML samples by position, so this makes a model independent of the input's file layout
     and of the cluster's size, and lets a recomputed task draw the same rows again.
     """
-    spread = examples.repartition(_training_tasks(rows), "track_id")
+    spread = examples.repartition(tasks, "track_id")
     return materialize(spread.sortWithinPartitions("track_id").drop("track_id"))
 
 
@@ -77,7 +64,7 @@ class LikeModel:
         )
         estimator = learner.estimator(len(components.names), seed)
         estimator.setParams(labelCol="liked", weightCol="weight")
-        classifier = estimator.fit(_arranged(examples, sum(counts)))
+        classifier = estimator.fit(_arranged(examples, learner.training_tasks(sum(counts))))
         # Every output column is a function of its own that carries the whole model.
         classifier.setRawPredictionCol("").setPredictionCol("")
         return cls(learner.name, components, classifier, weights, Scaling.of_handoff(train))
