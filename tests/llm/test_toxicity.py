@@ -78,6 +78,14 @@ def test_held_out_clean_sentences_pass(model):
     assert np.mean(model.score(pa.array([sentence(rng) for _ in range(500)])) >= 0.3) <= 0.01
 
 
+def test_chance_associations_in_long_documents_do_not_drown_the_insults(spark):
+    rng = random.Random(3)
+    labels = [1, 0] * 400
+    texts = [f"{prose(rng, 400)} {rng.choice(INSULTS) * toxic}" for toxic in labels]
+    model = toxicity.train_toxicity(labelled(spark, zip(texts[200:], labels[200:])), SETTINGS)
+    assert np.mean((model.score(pa.array(texts[:200])) >= 0.3) == labels[:200]) > 0.98
+
+
 def test_tables(spark, model):
     rows = numbered(["you dimwit", "ba de. " * 50_000 + "blockhead", *ODD_TEXTS])
     table = documents(spark, rows)

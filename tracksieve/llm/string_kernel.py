@@ -14,12 +14,13 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 
-from tracksieve.llm.arrays import code_points, ranges
+from tracksieve.llm.arrays import code_points
 
 LENGTH = 3
 DECAY = 0.7
 
-_SUBSEQUENCES_AT_ONCE = 2**18
+_SUBSEQUENCES_AT_ONCE = 2**16
+_LANDMARKS_AT_ONCE = 128
 _NEWTON_STEPS = 12
 
 
@@ -99,20 +100,24 @@ class Landmarks:
     def kernel(self, words: Sequence[str]) -> np.ndarray:
         """The kernel of each word with each landmark."""
         kernel = np.zeros((len(words), len(self.words)), np.float32)
-        lengths = np.bincount(self._rows)
-        starts = np.cumsum(lengths) - lengths
+        shared = []
         for places, characters in _blocks(words):
             hashes = _subsequences(characters)
             rows = self._subsequences.get_indexer(hashes.ravel()).reshape(hashes.shape)
-            word, occurrence = np.nonzero(rows >= 0)
-            rows = rows[word, occurrence]
-            values = _occurrences(characters.shape[1])[1][occurrence] / _norms(characters)[word]
-            entries = ranges(starts[rows], lengths[rows])
-            kernel[places] = np.bincount(
-                word.repeat(lengths[rows]) * len(self.words) + self._owners[entries],
-                values.repeat(lengths[rows]) * self._values[entries],
-                len(places) * len(self.words),
-            ).reshape(len(places), len(self.words))
+            values = _occurrences(characters.shape[1])[1] / _norms(characters)[:, None]
+            for place, own, weights in zip(places, rows, values.astype(np.float32), strict=True):
+                shared.append((place, own[own >= 0], weights[own >= 0]))
+        for first in range(0, len(self.words), _LANDMARKS_AT_ONCE):
+            columns = kernel[:, first : first + _LANDMARKS_AT_ONCE]
+            entries = (self._owners >= first) & (self._owners < first + _LANDMARKS_AT_ONCE)
+            used = np.unique(self._rows[entries])
+            # Line 0 of the table stays empty, for the subsequences that only other landmarks have.
+            lines = np.zeros(len(self._subsequences), np.int64)
+            lines[used] = np.arange(len(used)) + 1
+            table = np.zeros((len(used) + 1, columns.shape[1]), np.float32)
+            table[lines[self._rows[entries]], self._owners[entries] - first] = self._values[entries]
+            for place, own, weights in shared:
+                columns[place] = weights @ table[lines[own]]
         return kernel
 
     def machine(self, coefficients: np.ndarray, bias: float) -> KernelMachine:

@@ -6,16 +6,19 @@ broadcast, and every document is scored where it lies.
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracksieve.llm.batches import map_texts, whole_text
-from tracksieve.llm.toxicity_model import ToxicityModel, fit_model
+from tracksieve.llm.batches import map_texts, share_package, whole_text
+from tracksieve.llm.toxicity_model import ToxicityModel, calibrate, fit_and_test, without_copies
 from tracksieve.operators.groups import join_lookup
 
 THRESHOLD = 0.3
 
+_FOLDS = 3
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -37,6 +40,27 @@ def with_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.where("toxic IS NOT NULL").select("text", "toxic")
 
 
+def _fit(
+    spark: SparkSession,
+    texts: pa.Array,
+    labels: np.ndarray,
+    toxic_share: float,
+    settings: ToxicitySettings,
+) -> ToxicityModel:
+    """One task fits the machine to all rows, while others cross-validate it for the calibration."""
+    share_package(spark)
+    sample, folds = spark.sparkContext.broadcast((texts, labels)), np.arange(len(labels)) % _FOLDS
+
+    def without(fold: int) -> tuple:
+        return fit_and_test(*sample.value, folds == fold, settings.landmarks, settings.cost)
+
+    fits = spark.sparkContext.parallelize(range(_FOLDS + 1), _FOLDS + 1).map(without)
+    machines, evidence = zip(*fits.collect(), strict=True)
+    sample.unpersist()
+    labels_by_fold = labels[np.argsort(folds, kind="stable")]
+    return ToxicityModel(machines[-1], calibrate(np.vstack(evidence), labels_by_fold, toxic_share))
+
+
 def train_toxicity(
     labelled: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
@@ -66,7 +90,9 @@ def train_toxicity(
     )
     toxic_share = (sizes[True] + 0.1) / (sizes[True] + sizes[False] + 1)
     texts, labels = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
-    return fit_model(texts, labels, toxic_share, settings.landmarks, settings.cost)
+    distinct = without_copies(texts, labels)
+    spark = labelled.sparkSession
+    return _fit(spark, texts.take(distinct), labels[distinct], toxic_share, settings)
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:

@@ -29,10 +29,11 @@ _CLEAN_MARGIN = -1.0
 _WORST_WORDS = 2
 _REMEMBERED_WORDS = 600_000
 
-_FOLDS = 3
 _RELABELLINGS = 3
 _HARD_WORDS = 800
-_VARIANTS = 6
+_HEAVIEST_WORD = 10
+_TOXIC_ODDS = 100
+_VARIANTS, _VARIANT_WEIGHT = 6, 0.05
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,7 @@ class ToxicityModel:
         return _sigmoid(_evidence(words, margins) @ self.calibration)
 
 
-def _without_copies(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+def without_copies(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """The places of the rows whose label and smallest shingle hash no earlier row has.
 
     Every rare word of a toxic text would otherwise look toxic once the text is copied.
@@ -119,69 +120,90 @@ def _without_copies(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     return np.sort(np.unique(keys, return_index=True)[1])
 
 
-class _Trainer:
-    """Fits machines to subsets of one labelled sample."""
+class _Sample:
+    """Labelled rows, of which those marked as ``training`` may be learned from."""
 
-    def __init__(self, texts: pa.Array, labels: np.ndarray, landmarks: int, cost: float) -> None:
-        self.sentences, self.labels = Sentences.of(texts), labels
-        self.words, self._landmarks, self._cost = self.sentences.words, landmarks, cost
+    def __init__(self, texts: pa.Array, labels: np.ndarray, training: np.ndarray) -> None:
+        self.sentences = Sentences.of(texts)
+        self.words, self._is_toxic_row = self.sentences.words, training & labels
         self.vocabulary = self.words.vocabulary.to_numpy(zero_copy_only=False)
         lengths = pc.utf8_length(self.words.vocabulary).to_numpy()
-        self._is_usable = (lengths > 1) & (lengths <= _WINDOW)
+        self.is_usable = (lengths > 1) & (lengths <= _WINDOW)
+
         pairs = np.sort(self.words.owners * (len(lengths) + 1) + self.words.codes)
-        self._rows, self._entries = np.divmod(pairs[runs(pairs)[0]], len(lengths) + 1)
+        rows, entries = np.divmod(pairs[runs(pairs)[0]], len(lengths) + 1)
+        # In how many rows of each class a vocabulary entry occurs.
+        self.in_toxic = np.bincount(entries[self._is_toxic_row[rows]], minlength=len(lengths))
+        self.in_clean = np.bincount(entries[(training & ~labels)[rows]], minlength=len(lengths))
+
+    def first_margins(self) -> np.ndarray:
+        """Positive for the words that favor toxic rows more than chance lets any word of so many.
+
+        This is the log likelihood ratio of being all but confined to toxic rows against being
+        spread evenly, less the logarithm of the number of words.
+        """
+        even = (self.in_toxic.sum() + 1) / (self.in_toxic.sum() + self.in_clean.sum() + 2)
+        confined = _TOXIC_ODDS * even / (_TOXIC_ODDS * even + 1 - even)
+        per_row = np.log([confined / even, (1 - confined) / (1 - even)])
+        return per_row @ [self.in_toxic, self.in_clean] - np.log1p(len(self.vocabulary))
+
+    def toxic_words(self, margins: np.ndarray) -> np.ndarray:
+        """Label the toxic rows' sentences, and list the words that decide most toxic ones first."""
+        codes, owners = self.words.codes, self.words.owners
+        is_eligible = self.is_usable & (self.in_toxic > self.in_clean)
+        places = np.flatnonzero(self._is_toxic_row[owners] & is_eligible[codes])
+        places = places[np.argsort(-margins[codes[places]], kind="stable")]
+        worst = places[np.sort(np.unique(self.sentences.numbers[places], return_index=True)[1])]
+        is_toxic = margins[codes[worst]] > 0
+        is_toxic[np.unique(owners[worst], return_index=True)[1]] = True
+        entries, sentences = np.unique(codes[worst[is_toxic]], return_counts=True)
+        return entries[np.argsort(-sentences, kind="stable")]
 
-    def _row_counts(self, rows: np.ndarray) -> np.ndarray:
-        """In how many of the marked rows each vocabulary entry occurs."""
-        return np.bincount(self._entries[rows[self._rows]], minlength=len(self.vocabulary))
 
-    def _witnesses(self, toxic_rows: np.ndarray, margins: np.ndarray) -> np.ndarray:
-        """Label the toxic rows' sentences; count for each entry the toxic ones that it decides."""
-        places = np.flatnonzero(toxic_rows[self.words.owners] & self._is_usable[self.words.codes])
-        places = places[np.argsort(-margins[self.words.codes[places]], kind="stable")]
-        worst = places[np.sort(np.unique(self.sentences.numbers[places], return_index=True)[1])]
-        is_toxic = margins[self.words.codes[worst]] > 0
-        is_toxic[np.unique(self.words.owners[worst], return_index=True)[1]] = True
-        return np.bincount(self.words.codes[worst[is_toxic]], minlength=len(self.vocabulary))
-
-    def fit(self, rows: np.ndarray) -> tuple[KernelMachine, np.ndarray]:
-        """A machine for the marked rows, and its margin for each vocabulary entry."""
-        toxic_rows, clean_rows = rows & self.labels, rows & ~self.labels
-        in_toxic, in_clean = self._row_counts(toxic_rows), self._row_counts(clean_rows)
-        clean = np.flatnonzero((in_clean > 0) & self._is_usable)
-        # The first guess: words that occur in several toxic rows and hardly any clean one.
-        margins = in_toxic / (in_clean + 0.5) - 9
-        machine, hard = Landmarks([]).machine(np.zeros(0), _CLEAN_MARGIN), clean[:0]
-        lookalikes, rng = clean[:0], random.Random(0)
-        for _ in range(_RELABELLINGS):
-            votes = self._witnesses(toxic_rows, margins) * (in_toxic > in_clean)
-            toxic = np.argsort(-votes, kind="stable")[: np.count_nonzero(votes)]
-            if not len(toxic):
-                return machine, word_margins(machine, self.vocabulary)
-            leading = self.vocabulary[toxic[: self._landmarks // 2]]
-            if not len(hard):
-                prototype = Landmarks(leading).machine(np.ones(len(leading)), 0)
-                margins = word_margins(prototype, self.vocabulary)
-                hard = clean[np.argsort(-in_clean[clean], kind="stable")[:_HARD_WORDS]]
-            closest = clean[np.argsort(-margins[clean], kind="stable")[:_HARD_WORDS]]
-            hard = np.union1d(hard, closest)
-            fresh = closest[~np.isin(closest, lookalikes)]
-            room = (self._landmarks - len(leading)) // _RELABELLINGS
-            lookalikes = np.append(lookalikes, fresh[:room])
-
-            variants = [_with_inserted_letter(word, rng) for word in leading.repeat(_VARIANTS)]
-            weights = [
-                np.minimum(in_toxic[toxic], 10) - 0.9,
-                (np.minimum(in_toxic[toxic[: len(leading)]], 10) - 0.9).repeat(_VARIANTS) / 20,
-                np.minimum(in_clean[hard], 10),
-            ]
-            machine = Landmarks([*leading, *self.vocabulary[lookalikes]]).fit_svm(
-                [*self.vocabulary[toxic], *variants, *self.vocabulary[hard]],
-                np.repeat([1, 1, -1], list(map(len, weights))),
-                self._cost * np.concatenate(weights),
-            )
-            margins = word_margins(machine, self.vocabulary)
-        return machine, margins
+def _highest(entries: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return entries[np.argsort(-values, kind="stable")[:_HARD_WORDS]]
+
+
+def _fit_machine(sample: _Sample, landmarks: int, cost: float) -> tuple[KernelMachine, np.ndarray]:
+    """A machine, and its margin for each vocabulary entry.
+
+    Every word of a clean sentence is a constraint, but few of them bind. So the machine is fitted
+    to the most frequent ones and those that came closest to the toxic side so far. The landmarks
+    are the leading toxic words, and the closest of these lookalikes.
+    """
+    vocabulary, rng = sample.vocabulary, random.Random(0)
+    toxic = sample.toxic_words(sample.first_margins())
+    if not len(toxic):
+        machine = Landmarks([]).machine(np.zeros(0), _CLEAN_MARGIN)
+        return machine, np.full(len(vocabulary), _CLEAN_MARGIN)
+
+    clean = np.flatnonzero((sample.in_clean > 0) & sample.is_usable)
+    hard, lookalikes = _highest(clean, sample.in_clean[clean]), clean[:0]
+    prototype = Landmarks(vocabulary[toxic[: landmarks // 2]])
+    closeness = prototype.machine(np.ones(len(prototype.words)), 0).margins(vocabulary[clean])
+    for _ in range(_RELABELLINGS):
+        leading, closest = toxic[: landmarks // 2], _highest(clean, closeness)
+        hard = np.union1d(hard, closest)
+        room = landmarks // 2 // _RELABELLINGS
+        lookalikes = np.append(lookalikes, closest[~np.isin(closest, lookalikes)][:room])
+
+        disguised = leading.repeat(_VARIANTS)
+        variants = [_with_inserted_letter(word, rng) for word in vocabulary[disguised]]
+        # A word weighs as many rows as have it, up to a limit. One toxic row alone proves little.
+        toxic_weights = np.minimum(sample.in_toxic, _HEAVIEST_WORD) - 0.9
+        weights = [
+            toxic_weights[toxic],
+            toxic_weights[disguised] * _VARIANT_WEIGHT,
+            np.minimum(sample.in_clean[hard], _HEAVIEST_WORD),
+        ]
+        machine = Landmarks(vocabulary[np.append(leading, lookalikes)]).fit_svm(
+            [*vocabulary[toxic], *variants, *vocabulary[hard]],
+            np.repeat([1, 1, -1], list(map(len, weights))),
+            cost * np.concatenate(weights),
+        )
+        margins = word_margins(machine, vocabulary)
+        toxic, closeness = sample.toxic_words(margins), margins[clean]
+    return machine, margins
 
 
 def _with_inserted_letter(word: str, rng: random.Random) -> str:
@@ -189,7 +211,7 @@ def _with_inserted_letter(word: str, rng: random.Random) -> str:
     return word[:place] + rng.choice([word[place], "_"]) + word[place:]
 
 
-def _calibrate(evidence: np.ndarray, labels: np.ndarray, toxic_share: float) -> np.ndarray:
+def calibrate(evidence: np.ndarray, labels: np.ndarray, toxic_share: float) -> np.ndarray:
     """Platt scaling with a slight ridge. The classes are weighted back to their true shares."""
     class_sizes = np.where(labels, labels.sum(), (~labels).sum())
     weights = np.where(labels, toxic_share, 1 - toxic_share) * len(labels) / class_sizes
@@ -204,16 +226,10 @@ def _calibrate(evidence: np.ndarray, labels: np.ndarray, toxic_share: float) ->
     return solution
 
 
-def fit_model(
-    texts: pa.Array, labels: np.ndarray, toxic_share: float, landmarks: int, cost: float
-) -> ToxicityModel:
-    """Fit the machine to all rows, and its calibration to margins from cross-validation."""
-    distinct = _without_copies(texts, labels)
-    trainer = _Trainer(texts.take(distinct), labels[distinct], landmarks, cost)
-    folds = np.argsort(np.argsort(trainer.labels, kind="stable")) % _FOLDS
-    evidence = np.zeros((len(folds), 2))
-    for fold in range(_FOLDS):
-        _, margins = trainer.fit(folds != fold)
-        evidence[folds == fold] = _evidence(trainer.words, margins)[folds == fold]
-    machine, _ = trainer.fit(folds >= 0)
-    return ToxicityModel(machine, _calibrate(evidence, trainer.labels, toxic_share))
+def fit_and_test(
+    texts: pa.Array, labels: np.ndarray, held_out: np.ndarray, landmarks: int, cost: float
+) -> tuple[KernelMachine, np.ndarray]:
+    """Fit a machine to the rows that are not held out, and give its evidence on those that are."""
+    sample = _Sample(texts, labels, ~held_out)
+    machine, margins = _fit_machine(sample, landmarks, cost)
+    return machine, _evidence(sample.words, margins)[held_out]
