@@ -14,6 +14,7 @@ from tracksieve.schema import HANDOFF_COLUMNS, SCALED, TEXT_FIELDS, present
 from tracksieve.session import materialize
 from tracksieve.sources.csv_files import land_csv, read_catalog_records
 from tracksieve.sources.files import replace_parquet
+from tracksieve.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -40,12 +41,13 @@ def ingest_table(raw: DataFrame, handoff_path: str) -> Ingested:
     """Clean, audit, standardize and export a raw catalog, replacing the last handoff.
 
     The raw rows are parsed and shuffled once; the audit, the scaling and the export all read
-    the stored tally.
+    the stored tally, each only the columns that it needs.
     """
-    tally = engineer(materialize(tally_listings(raw)))
-    audit = cleaning_audit(tally, _NULL_CHECKS).first()
-    _log_audit(audit)
-    handoff = replace_parquet(standardized_handoff(surviving_tracks(tally)), handoff_path)
+    with Scratch(raw.sparkSession) as scratch:
+        tally = engineer(scratch.store(tally_listings(raw)))
+        audit = cleaning_audit(tally, _NULL_CHECKS).first()
+        _log_audit(audit)
+        handoff = replace_parquet(standardized_handoff(surviving_tracks(tally)), handoff_path)
     exported_rows = handoff.count()
     log.info("exported %d rows to %s", exported_rows, handoff_path)
     return Ingested(handoff, audit, exported_rows)
