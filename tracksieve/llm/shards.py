@@ -2,25 +2,29 @@
 
 A corpus has an n-gram for every word, and one Spark row for each would shuffle many times the
 corpus. So all n-grams that a chunk of documents sends to a shard travel in one row. The high half
-of a hash picks the shard, and only the low half, its fingerprint, is sent.
+of a hash picks the shard, and only the low half, its fingerprint, is sent. A shard's replies, one
+amount per document, travel back packed in the same way.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, starmap
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tracksieve.llm.arrays import runs
-from tracksieve.llm.batches import Batches
+from tracksieve.llm.arrays import mix, run_sums, runs
+from tracksieve.llm.batches import Batches, map_batches
 
 PARCEL_SCHEMA = "shard int, fingerprints binary, owners binary, counts binary"
 PARCEL_CHUNK_BYTES = 4 * 2**20
 
 _LONGEST_RUN = 255
+_NEIGHBORING_OWNERS = 64
 
 
 def packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
@@ -35,6 +39,19 @@ def unpacked(column: pa.Array, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), dtype)
 
 
+def _packed_steps(owners: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Owners as steps from the one before, which compress to almost nothing."""
+    steps = np.diff(owners, prepend=0)
+    steps[starts] = owners[starts]
+    return packed(steps, starts)
+
+
+def _unpacked_steps(column: pa.Array) -> np.ndarray:
+    lengths = pc.binary_length(column).to_numpy() // 8
+    so_far = np.append(0, np.cumsum(unpacked(column, np.int64)))
+    return so_far[1:] - np.repeat(so_far[np.cumsum(lengths) - lengths], lengths)
+
+
 def by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A stable order that groups hashes by shard, where each group starts, and its shard."""
     homes = ((hashes >> np.uint64(32)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
@@ -60,15 +77,12 @@ class Parcels:
         opens_run[starts] = opens_run[runs(owners)[0]] = opens_run[::_LONGEST_RUN] = True
         run_starts = np.flatnonzero(opens_run)
         first_runs = np.searchsorted(run_starts, starts)
-        # Owners are sent as steps from the one before, which compress to almost nothing.
-        steps = np.diff(owners[run_starts], prepend=0)
-        steps[first_runs] = owners[starts]
         counts = np.diff(run_starts, append=len(owners)).astype(np.uint8)
         return pa.record_batch(
             {
                 "shard": homes,
                 "fingerprints": packed(hashes[order].astype(np.uint32), starts),
-                "owners": packed(steps, first_runs),
+                "owners": _packed_steps(owners[run_starts], first_runs),
                 "counts": packed(counts, first_runs),
             }
         )
@@ -76,13 +90,41 @@ class Parcels:
     @classmethod
     def read(cls, batch: pa.RecordBatch) -> Self:
         """The content of some rows of ``PARCEL_SCHEMA``."""
-        run_counts = pc.binary_length(batch["counts"]).to_numpy()
-        so_far = np.append(0, np.cumsum(unpacked(batch["owners"], np.int64)))
-        owners = so_far[1:] - np.repeat(so_far[np.cumsum(run_counts) - run_counts], run_counts)
+        owners = _unpacked_steps(batch["owners"])
         fingerprints = unpacked(batch["fingerprints"], np.uint32)
         return cls(fingerprints, owners, unpacked(batch["counts"], np.uint8))
 
 
+def _totals(owners: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(owners, kind="stable")
+    starts, lengths = runs(owners[order])
+    return owners[order[starts]], run_sums(amounts[order], lengths)
+
+
+def summed_replies(
+    shards: DataFrame, reply: Callable[[Batches], Iterable[tuple[np.ndarray, np.ndarray]]]
+) -> DataFrame:
+    """Let each shard ``reply`` with owners and amounts, and add up the ``amount`` per ``owner``."""
+    partitions = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def send(batches: Batches) -> Batches:
+        for owners, amounts in starmap(_totals, reply(batches)):
+            neighborhoods = (owners // _NEIGHBORING_OWNERS).view(np.uint64)
+            order, starts, homes = by_shard(mix(neighborhoods, 0), partitions)
+            columns = [homes, _packed_steps(owners[order], starts), packed(amounts[order], starts)]
+            yield pa.record_batch(columns, names=["home", "owners", "amounts"])
+
+    def receive(batches: Batches) -> Batches:
+        for batch in batches:
+            totals = _totals(_unpacked_steps(batch["owners"]), unpacked(batch["amounts"], np.int64))
+            yield pa.record_batch(list(totals), names=["owner", "amount"])
+
+    sent = map_batches(shards, send, "home int, owners binary, amounts binary")
+    arrived = sent.repartitionById(partitions, "home")
+    sums = map_batches(arrived, receive, "owner bigint, amount bigint")
+    return sums.groupBy("owner").agg(F.sum("amount").alias("amount"))
+
+
 def sides_by_key(batches: Batches, key: str, flag: str) -> Iterator[tuple[int, bool, Batches]]:
     """Stream a partition that is sorted by a key and a flag, as the runs that agree in both."""
 

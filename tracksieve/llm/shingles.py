@@ -1,5 +1,7 @@
 """The word shingles of documents, and how many of them each shares with the rest of the corpus."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tracksieve.llm.arrays import mix, ranges, run_sums
 from tracksieve.llm.batches import Batches, in_chunks, map_batches, map_texts, whole_text
-from tracksieve.llm.shards import PARCEL_CHUNK_BYTES, PARCEL_SCHEMA, Parcels
+from tracksieve.llm.shards import PARCEL_CHUNK_BYTES, PARCEL_SCHEMA, Parcels, summed_replies
 from tracksieve.llm.words import Words
 
 SHARD_SHINGLES = 4_000_000
@@ -88,16 +90,15 @@ def shared_counts(documents: DataFrame, owner: Column, width: int, total: int) -
             hashes[is_surplus] = mix(owners[is_surplus].view(np.uint64), 0) << np.uint64(32)
             yield Parcels.write(hashes, owners, shards)
 
-    def count(batches: Batches) -> Batches:
+    def count(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         if received := list(batches):
             parcels = Parcels.read(pa.concat_batches(received))
             places, repeats = _occurrence_order(parcels.fingerprints)
             is_shared = parcels.fingerprints == 0
             is_shared[places[repeats | np.roll(repeats, -1)]] = True
             shared = run_sums(is_shared, parcels.counts)
-            yield pa.record_batch({"owner": parcels.owners, "shared": shared}).filter(shared > 0)
+            yield parcels.owners[shared > 0], shared[shared > 0]
 
     texts = documents.select(owner.alias("owner"), whole_text().alias("text"))
     parcels = map_batches(texts, send, PARCEL_SCHEMA).repartitionById(shards, "shard")
-    counts = map_batches(parcels, count, "owner bigint, shared bigint")
-    return counts.groupBy("owner").agg(F.sum("shared").alias("shared"))
+    return summed_replies(parcels, count).withColumnRenamed("amount", "shared")
