@@ -1,11 +1,29 @@
 """Connected components of a graph that is given as a table of links."""
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracksieve.llm.storage import Scratch
 
 
+def spanning(links: Iterable[tuple]) -> Iterator[tuple]:
+    """Of one task's links, those whose first two values the earlier ones have not yet connected."""
+    parents: dict[int, int] = {}
+
+    def root_of(node: int) -> int:
+        while node in parents:
+            parents[node] = node = parents.get(parents[node], parents[node])
+        return node
+
+    for link in links:
+        low, high = sorted(map(root_of, link[:2]))
+        if low != high:
+            parents[high] = low
+            yield link
+
+
 def _downward(links: DataFrame) -> DataFrame:
     return (
         links.where("node != other")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracksieve.llm.batches import Batches, map_batches, row_key, whole_text
-from tracksieve.llm.components import connected_components
+from tracksieve.llm.components import connected_components, spanning
 from tracksieve.llm.divide_skip import InvertedIndex
 from tracksieve.llm.shards import sides_by_key
 from tracksieve.llm.shingles import shared_counts, shingle_set, shingle_summary
@@ -71,7 +71,7 @@ def _sets_in(batches: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
         yield from zip(batch["node"].to_pylist(), batch["size"].to_pylist(), shingles, strict=True)
 
 
-def _search_tiles(percent: int, batches: Batches) -> Batches:
+def _search_tiles(percent: int, only_spanning: bool, batches: Batches) -> Batches:
     """Index each tile of a partition, and stream its queries, which follow it, past the index."""
     for _, is_query, run in sides_by_key(batches, "tile", "is_query"):
         if not is_query:
@@ -84,6 +84,7 @@ def _search_tiles(percent: int, batches: Batches) -> Batches:
             for place, overlap in index.similar(shingles, size)
             if nodes[place] != node
         )
+        links = spanning(links) if only_spanning else links
         while some := list(islice(links, _LINKS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some, strict=True)), schema=_LINKS)
 
@@ -160,8 +161,11 @@ class _Index:
             .selectExpr("node", "size", "tile", "reach", "list.*", f"{room} AS room")
         )
 
-    def search(self, queries: DataFrame) -> DataFrame:
-        """Every link of the nodes in ``queries``: ``node``, ``other`` and their ``jaccard``."""
+    def search(self, queries: DataFrame, only_spanning: bool = False) -> DataFrame:
+        """Every link of the nodes in ``queries``: ``node``, ``other`` and their ``jaccard``.
+
+        With ``only_spanning``, a tile leaves out the links that connect nothing new.
+        """
         prefixes = self.prefixes()
         directory = prefixes.groupBy("shingle", "tile").agg(
             F.min("size").alias("least_size"), F.max("room").alias("most_room")
@@ -183,7 +187,7 @@ class _Index:
             .repartition("tile")
             .sortWithinPartitions("tile", "is_query")
         )
-        answer = partial(_search_tiles, self._percent)
+        answer = partial(_search_tiles, self._percent, only_spanning)
         return map_batches(cells, answer, "node bigint, other bigint, jaccard double")
 
 
@@ -234,7 +238,7 @@ def _roots(index: _Index, scratch: Scratch) -> DataFrame:
         ).first()
         queries = outsiders.where("searches").select("node")
         if searching:
-            links = index.search(queries).select("node", "other").union(roots)
+            links = index.search(queries, only_spanning=True).select("node", "other").union(roots)
             roots = connected_components(links, scratch)
         if not postponed:
             return roots
