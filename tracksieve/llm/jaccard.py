@@ -32,7 +32,7 @@ from tracksieve.llm.storage import Scratch, store
 from tracksieve.operators.groups import join_lookup
 
 # A tile has this many nodes, or fewer if they are so long that it would exceed the shingles.
-TILE_NODES = 256
+TILE_NODES = 64
 TILE_SHINGLES = 2**20
 
 # This many members of a crowded list search in the first pass; each pass multiplies the number.
@@ -179,7 +179,8 @@ class _Index:
             .distinct()
         )
         sets = self._profiles.select("tile", "node", "size", "shingles")
-        indexed = sets.join(routes.select("tile").distinct(), "tile")
+        visited = routes.groupBy("tile").agg(F.count("*").alias("visits"))
+        indexed = join_lookup(sets, visited, "tile").where("visits > 0").drop("visits")
         asking = sets.drop("tile").join(routes, "node")
         cells = (
             indexed.withColumn("is_query", F.lit(False))
