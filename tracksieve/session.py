@@ -37,7 +37,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="tracksieve-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tracksieve-"))
+        folder = context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
