@@ -38,10 +38,10 @@ def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sl
     return map(slice, cuts, cuts[1:])
 
 
-def in_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches whose ``text`` has about ``chunk_bytes``."""
+def in_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES, column: str = "text") -> Batches:
+    """The same rows, in batches that have about ``chunk_bytes`` in one column."""
     for batch in batches:
-        yield from (batch[rows] for rows in chunk_slices(batch["text"], chunk_bytes))
+        yield from (batch[rows] for rows in chunk_slices(batch[column], chunk_bytes))
 
 
 def share_package(spark: SparkSession) -> None:

@@ -130,7 +130,8 @@ def _count_grams(trusted: DataFrame, words: list[str]) -> DataFrame:
 
     schema = ", ".join(f"{word} int" for word in words)
     grams = map_batches(trusted.select(whole_text().alias("text")), windows, schema)
-    return grams.groupBy(*words).count()
+    # In order, the stored counts compress much better.
+    return grams.groupBy(*words).count().sortWithinPartitions(*words)
 
 
 def _pack(entries: DataFrame, words: list[str], weight: Column, shards: int) -> DataFrame:

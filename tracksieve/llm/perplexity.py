@@ -7,11 +7,12 @@ only which way an n-gram takes, never its weight.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracksieve.functions.sql_text import double
@@ -24,7 +25,7 @@ from tracksieve.llm.kneser_ney import (
     least_count,
     word_windows,
 )
-from tracksieve.llm.shards import PARCEL_CHUNK_BYTES, PARCEL_SCHEMA, Parcels, sides_by_key, unpacked
+from tracksieve.llm.shards import PARCEL_SCHEMA, Parcels, sides_by_key, summed_replies, unpacked
 from tracksieve.llm.storage import Scratch, store
 from tracksieve.operators.groups import join_lookup
 
@@ -45,7 +46,7 @@ def _summed_weights(parcels: DataFrame, model: LanguageModel, copies: int = 1) -
     A task first receives its shard of the model, and then streams the parcels past it.
     """
 
-    def answer(batches: Batches) -> Batches:
+    def answer(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         known, weights = pd.Index([], np.uint32), np.zeros(1, np.int64)
         for _, is_parcel, run in sides_by_key(batches, "shard", "is_parcel"):
             if not is_parcel:
@@ -54,9 +55,9 @@ def _summed_weights(parcels: DataFrame, model: LanguageModel, copies: int = 1) -
                 sums = np.bincount(entries, unpacked(shard["weights"], np.int16))
                 known, weights = pd.Index(distinct), np.append(sums, 0).astype(np.int64)
                 continue
-            for asked in map(Parcels.read, run):
+            for asked in map(Parcels.read, in_chunks(run, column="fingerprints")):
                 units = run_sums(weights[known.get_indexer(asked.fingerprints)], asked.counts)
-                yield pa.record_batch({"owner": asked.owners, "units": units})
+                yield asked.owners, units
 
     served = model.table.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS copy")
     spread = parcels.withColumn("copy", F.pmod(F.hash("owners"), F.lit(copies)))
@@ -66,8 +67,7 @@ def _summed_weights(parcels: DataFrame, model: LanguageModel, copies: int = 1) -
         .repartitionById(model.shards * copies, F.expr(f"shard * {copies} + copy"))
         .sortWithinPartitions("is_parcel")
     )
-    answers = map_batches(tasks, answer, "owner bigint, units bigint")
-    return answers.groupBy("owner").agg(F.sum("units").alias("units"))
+    return summed_replies(tasks, answer).withColumnRenamed("amount", "units")
 
 
 def _frequent_grams(texts: DataFrame, model: LanguageModel) -> tuple[pa.Table, float]:
@@ -75,7 +75,7 @@ def _frequent_grams(texts: DataFrame, model: LanguageModel) -> tuple[pa.Table, f
     order, shards = model.order, model.shards
 
     def all_hashes(batches: Batches) -> Batches:
-        for chunk in in_chunks(batches, PARCEL_CHUNK_BYTES):
+        for chunk in in_chunks(batches):
             for hashes in gram_hashes(word_windows(chunk["text"], order, lead=1)[0]):
                 distinct, counts = np.unique(hashes.view(np.int64), return_counts=True)
                 yield pa.record_batch({"hash": distinct, "count": counts})
@@ -128,7 +128,7 @@ def score_perplexity(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def ask_for_rest(batches: Batches) -> Batches:
         known, _ = shared.value
-        for chunk in in_chunks(batches, PARCEL_CHUNK_BYTES):
+        for chunk in in_chunks(batches):
             windows, counts = word_windows(chunk["text"], order, lead=1)
             hashes = np.column_stack(list(gram_hashes(windows))).ravel()
             owners = np.repeat(chunk["owner"].to_numpy(), (counts + 2) * order)
@@ -165,18 +165,9 @@ def keep_likely(scored: DataFrame, share: float = KEPT_SHARE) -> DataFrame:
     steps = scored.withColumns(
         {"language": F.struct("lang"), "step": F.ceil(F.log("perplexity") * _STEPS_PER_NAT)}
     )
-    language = Window.partitionBy("language")
-    thresholds = (
-        steps.groupBy("language", "step")
-        .agg(F.count("step").alias("scored"), F.count("*").alias("documents"))
-        .withColumn("so_far", F.sum("scored").over(language.orderBy("step")))
-        .withColumn("needed", F.sum("scored").over(language) * F.lit(share).cast("decimal(10, 9)"))
-        .groupBy("language")
-        .agg(
-            F.expr("min(step) FILTER (WHERE so_far >= needed) AS last_step"),
-            F.sum("documents").alias("documents"),
-        )
-    )
+    # The state of this aggregate is a count for each step of the grid.
+    quantile = f"percentile_disc({double(share)}) WITHIN GROUP (ORDER BY step) AS last_step"
+    thresholds = steps.groupBy("language").agg(F.expr(quantile), F.count("*").alias("documents"))
     return join_lookup(steps, thresholds, "language", F.xxhash64("doc_id"), "documents").selectExpr(
         *scored.columns,
         f"exp(last_step / {_STEPS_PER_NAT}) AS threshold",
