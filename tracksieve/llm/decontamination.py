@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tracksieve.llm.batches import Batches, in_chunks, map_batches, row_key, whole_text
 from tracksieve.llm.qgram_filter import MatchSettings, PassageIndex
-from tracksieve.llm.storage import store
 from tracksieve.operators.groups import join_lookup
+from tracksieve.sources.scratch import store
 
 # A block is closed by the item with which it reaches this size. Its index takes 40 bytes for each.
 BLOCK_CHARS = 2_000_000

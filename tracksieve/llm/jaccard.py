@@ -28,8 +28,8 @@ from tracksieve.llm.components import connected_components, spanning
 from tracksieve.llm.divide_skip import InvertedIndex
 from tracksieve.llm.shards import sides_by_key
 from tracksieve.llm.shingles import shared_counts, shingle_set, shingle_summary
-from tracksieve.llm.storage import Scratch, store
 from tracksieve.operators.groups import join_lookup
+from tracksieve.sources.scratch import Scratch, store
 
 # A tile has this many nodes, or fewer if they are so long that it would exceed the shingles.
 TILE_NODES = 64

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from tracksieve.llm.arrays import mix, ranges
 from tracksieve.llm.batches import Batches, in_chunks, map_batches, whole_text
 from tracksieve.llm.shards import by_shard, packed
-from tracksieve.llm.storage import Scratch, store
 from tracksieve.llm.words import Words
+from tracksieve.sources.scratch import Scratch, store
 
 ORDER = 2
 SHARD_ENTRIES = 1_000_000

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracksieve.llm.batches import row_key, whole_text
-from tracksieve.llm.storage import store
 from tracksieve.operators.groups import join_lookup
+from tracksieve.sources.scratch import store
 
 
 @dataclass(frozen=True)
