@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracksieve.llm.arrays import mix, ranges, run_sums
 from tracksieve.llm.batches import Batches, in_chunks, map_batches, map_texts, whole_text
