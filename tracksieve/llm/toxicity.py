@@ -4,6 +4,7 @@ The machine is fitted to a bounded sample of labelled rows. It is a few hundred
 broadcast, and every document is scored where it lies.
 """
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracksieve.llm.batches import map_texts, share_package, whole_text
+from tracksieve.llm.batches import Batches, map_batches, map_texts, whole_text
 from tracksieve.llm.toxicity_model import ToxicityModel, calibrate, fit_and_test, without_copies
 from tracksieve.operators.groups import join_lookup
 
@@ -48,14 +49,16 @@ def _fit(
     settings: ToxicitySettings,
 ) -> ToxicityModel:
     """One task fits the machine to all rows, while others cross-validate it for the calibration."""
-    share_package(spark)
     sample, folds = spark.sparkContext.broadcast((texts, labels)), np.arange(len(labels)) % _FOLDS
 
-    def without(fold: int) -> tuple:
-        return fit_and_test(*sample.value, folds == fold, settings.landmarks, settings.cost)
+    def without_fold(batches: Batches) -> Batches:
+        for fold in pa.Table.from_batches(batches)["id"].to_pylist():
+            fitted = fit_and_test(*sample.value, folds == fold, settings.landmarks, settings.cost)
+            yield pa.record_batch({"fold": [fold], "fitted": [pickle.dumps(fitted)]})
 
-    fits = spark.sparkContext.parallelize(range(_FOLDS + 1), _FOLDS + 1).map(without)
-    machines, evidence = zip(*fits.collect(), strict=True)
+    tasks = spark.range(_FOLDS + 1, numPartitions=_FOLDS + 1)
+    fits = sorted(map_batches(tasks, without_fold, "fold bigint, fitted binary").collect())
+    machines, evidence = zip(*(pickle.loads(row.fitted) for row in fits), strict=True)
     sample.unpersist()
     labels_by_fold = labels[np.argsort(folds, kind="stable")]
     return ToxicityModel(machines[-1], calibrate(np.vstack(evidence), labels_by_fold, toxic_share))

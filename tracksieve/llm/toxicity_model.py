@@ -27,6 +27,7 @@ _SPACED_LETTERS = r"(?:^|\s)(?:\pL ){3,}\pL(?:\PL|$)"
 _LETTER_GAP = re.compile(r"(?<=(?<!\S)\w) (?=\w(?!\w))")
 _CLEAN_MARGIN = -1.0
 _WORST_WORDS = 2
+_WORDS_AT_ONCE = 50_000
 _REMEMBERED_WORDS = 600_000
 
 _RELABELLINGS = 3
@@ -58,10 +59,14 @@ class Sentences:
 
 def word_margins(machine: KernelMachine, words: Sequence[str]) -> np.ndarray:
     """The decision value of each word, or of the worst window of a long one."""
-    starts = [range(0, max(len(word) - _WINDOW, 0) + _WINDOW_STEP, _WINDOW_STEP) for word in words]
-    windows = [word[at : at + _WINDOW] for word, some in zip(words, starts) for at in some]
-    firsts = np.cumsum([0, *map(len, starts)])[:-1]
-    return np.maximum.reduceat(machine.margins(windows), firsts)
+    margins = np.zeros(len(words))
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        some = words[first : first + _WORDS_AT_ONCE]
+        starts = [range(0, max(len(one) - _WINDOW, 0) + _WINDOW_STEP, _WINDOW_STEP) for one in some]
+        windows = [word[at : at + _WINDOW] for word, own in zip(some, starts) for at in own]
+        offsets = np.cumsum([0, *map(len, starts)])[:-1]
+        margins[first : first + len(some)] = np.maximum.reduceat(machine.margins(windows), offsets)
+    return margins
 
 
 def _evidence(words: Words, margins: np.ndarray) -> np.ndarray:
@@ -231,5 +236,7 @@ def fit_and_test(
 ) -> tuple[KernelMachine, np.ndarray]:
     """Fit a machine to the rows that are not held out, and give its evidence on those that are."""
     sample = _Sample(texts, labels, ~held_out)
+    # Arrow would keep what splitting the sample took, which is as much again as the fit needs.
+    pa.default_memory_pool().release_unused()
     machine, margins = _fit_machine(sample, landmarks, cost)
     return machine, _evidence(sample.words, margins)[held_out]
