@@ -10,8 +10,6 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable
-from functools import cached_property, lru_cache
 from heapq import heappop, heappush
 from typing import Self
 
@@ -26,7 +24,7 @@ from tracksieve.llm.batches import map_texts, share_package
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_CACHED_PIECES = 500_000
+_CACHED_PIECES = 600_000
 _LONGEST_CACHED_PIECE = 64
 
 # Letters and digits that were assigned after Unicode 16. The tokenizers library takes them for
@@ -41,19 +39,67 @@ _NEWER_THAN_UNICODE_16 = """
 _NEWER = re.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), _NEWER_THAN_UNICODE_16)
 
 
-def _piece_pattern(letter: str, digit: str) -> regex.Pattern:
-    return regex.compile(
-        rf"'(?:[stmd]|re|ve|ll)| ?(?:{letter}+|{digit}+|[^\s{letter}{digit}]+)|\s+(?!\S)|\s+",
-        regex.VERSION1,
+def _piece_pattern(letter: str, digit: str, space: str) -> str:
+    return (
+        rf"'(?:[stmd]|re|ve|ll)| ?(?:[{letter}]+|[{digit}]+|[^{space}{letter}{digit}]+)"
+        rf"|[{space}]+(?![^{space}])|[{space}]+"
     )
 
 
-_PIECE = _piece_pattern(rf"[\p{{L}}--[{_NEWER}]]", rf"[\p{{N}}--[{_NEWER}]]")
-# Several times faster, and the same on texts whose characters all precede the newer ones.
-_EARLY_PIECE = _piece_pattern(r"\p{L}", r"\p{N}")
+def _early(kind: str) -> str:
+    """The characters of a kind that precede all the newer ones."""
+    return "".join(regex.findall(kind, "".join(map(chr, range(ord(_NEWER[0]))))))
+
+
+_PIECE = regex.compile(
+    _piece_pattern(rf"[\p{{L}}--[{_NEWER}]]", rf"[\p{{N}}--[{_NEWER}]]", r"\s"), regex.VERSION1
+)
+# Much faster, and the same on texts without a late character, such as Latin or Cyrillic ones.
+_EARLY_PIECE = re.compile(_piece_pattern(_early(r"\p{L}"), _early(r"\p{N}"), _early(r"\s")))
 _LATE_CHARACTER = re.compile(f"[{_NEWER[0]}-\U0010ffff]")
 
 
+class _Pieces(dict):
+    """The ids of any piece. It is merged when first looked up, and kept for a while if short."""
+
+    def __init__(self, byte_ids: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> None:
+        self._byte_ids, self._merges = byte_ids, merges
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._merge(piece)
+        if len(self) >= _CACHED_PIECES:
+            self.clear()
+        if len(piece) <= _LONGEST_CACHED_PIECE:
+            self[piece] = ids
+        return ids
+
+    def _merge(self, piece: str) -> bytes:
+        """The ids of one piece, packed as unsigned 32-bit numbers."""
+        symbols: list[int | None] = [self._byte_ids[byte] for byte in piece.encode()]
+        # One empty place closes the list at both ends: it is the last, and also number -1.
+        symbols.append(None)
+        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
+        queue: list[tuple[int, int, int]] = []
+
+        def offer(left: int, right: int) -> None:
+            if merge := self._merges.get((symbols[left], symbols[right])):
+                heappush(queue, (merge[0], left, merge[1]))
+
+        for place in range(len(symbols) - 2):
+            offer(place, place + 1)
+        while queue:
+            rank, left, merged = heappop(queue)
+            right = after[left]
+            if self._merges.get((symbols[left], symbols[right])) != (rank, merged):
+                continue
+            symbols[left], symbols[right] = merged, None
+            after[left] = after[right]
+            before[after[left]] = left
+            offer(before[left], left)
+            offer(left, after[left])
+        return array("I", [symbol for symbol in symbols if symbol is not None]).tobytes()
+
+
 def _byte_characters() -> dict[str, int]:
     """The characters that stand for bytes in a vocabulary file; visible ones for themselves."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -91,12 +137,12 @@ class Tokenizer:
             if token not in special
         }
         self._strings = pa.array(map(strings.get, range(max(strings) + 1)), pa.large_binary())
-        self._byte_ids = [vocabulary[character] for character in sorted(byte_of, key=byte_of.get)]
-        self._merges = {
+        byte_ids = [vocabulary[character] for character in sorted(byte_of, key=byte_of.get)]
+        ranked = {
             (vocabulary[left], vocabulary[right]): (rank, vocabulary[left + right])
             for rank, (left, right) in enumerate(merges)
         }
-        self._special = special
+        self._pieces, self._special = _Pieces(byte_ids, ranked), special
         longest_first = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
         self._special_pattern = re.compile(f"({longest_first or '(?!)'})")
 
@@ -112,51 +158,15 @@ class Tokenizer:
         special = {token["content"]: token["id"] for token in description["added_tokens"]}
         return cls(model["vocab"], merges, special)
 
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_merge_cached"}
-
-    def _merge(self, piece: str) -> bytes:
-        """The ids of one piece, packed as unsigned 32-bit numbers."""
-        symbols: list[int | None] = [self._byte_ids[byte] for byte in piece.encode()]
-        # One empty place closes the list at both ends: it is the last, and also number -1.
-        symbols.append(None)
-        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-        queue: list[tuple[int, int, int]] = []
-
-        def offer(left: int, right: int) -> None:
-            if merge := self._merges.get((symbols[left], symbols[right])):
-                heappush(queue, (merge[0], left, merge[1]))
-
-        for place in range(len(symbols) - 2):
-            offer(place, place + 1)
-        while queue:
-            rank, left, merged = heappop(queue)
-            right = after[left]
-            if self._merges.get((symbols[left], symbols[right])) != (rank, merged):
-                continue
-            symbols[left], symbols[right] = merged, None
-            after[left] = after[right]
-            before[after[left]] = left
-            offer(before[left], left)
-            offer(left, after[left])
-        return array("I", [symbol for symbol in symbols if symbol is not None]).tobytes()
-
-    @cached_property
-    def _merge_cached(self) -> Callable[[str], bytes]:
-        return lru_cache(_CACHED_PIECES)(self._merge)
-
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. No token is added, and nothing is cut off or padded."""
         pattern = _PIECE if _LATE_CHARACTER.search(text) else _EARLY_PIECE
-        cached, packed = self._merge_cached, []
+        packed = []
         for part in self._special_pattern.split(text):
             if part in self._special:
                 packed.append(array("I", [self._special[part]]).tobytes())
             else:
-                packed += [
-                    cached(piece) if len(piece) <= _LONGEST_CACHED_PIECE else self._merge(piece)
-                    for piece in pattern.findall(part)
-                ]
+                packed += map(self._pieces.__getitem__, pattern.findall(part))
         return np.frombuffer(b"".join(packed), np.int32)
 
     def decode(self, token_ids: pa.ListArray) -> list[str]:
