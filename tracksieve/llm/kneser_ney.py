@@ -138,7 +138,9 @@ def _pack(entries: DataFrame, words: list[str], weight: Column, shards: int) ->
     """Rows of the model's table for the n-grams in ``words``."""
 
     def rows(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        *windows, units = (column.to_numpy() for column in pa.concat_batches(batches).columns)
+        # Equal weights that lie side by side compress to almost nothing.
+        by_weight = pa.concat_batches(batches).sort_by("units")
+        *windows, units = (column.to_numpy() for column in by_weight.columns)
         *_, hashes = gram_hashes(windows)
         order, starts, homes = by_shard(hashes, shards)
         fingerprints = packed(hashes[order].astype(np.uint32), starts)
