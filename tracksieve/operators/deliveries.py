@@ -25,7 +25,7 @@ def _in_header_sql(field: str) -> str:
     return f"coalesce(places[{TRACK_FIELDS.index(field)}] >= 0, false)"
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
+def header_layouts(lines: DataFrame) -> DataFrame:
     """Per well-formed header: its width, and the place of each track field, or -1."""
     places = ", ".join(f"int(array_position(names, '{field}')) - 1" for field in TRACK_FIELDS)
     return (
@@ -37,27 +37,31 @@ def _layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct line with ``malformed``, its typed track fields and its file's ``places``.
+def parse_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Add ``malformed``, the typed track fields and the file's ``places`` to each record.
 
-    A line is malformed if it breaks the quoting rules, is not as wide as its header, or has no
-    well-formed header; its track fields are then null. Headers stay, so that a file without
-    records still shows.
+    A record is malformed if it breaks the quoting rules, is not as wide as its header, or has no
+    well-formed header; its track fields are then null.
     """
-    lines = lines.select(*LINE_KEY, "line_text")
     values = (
         f"CASE WHEN NOT malformed THEN get(fields, places[{place}]) END AS {field}"
         for place, field in enumerate(TRACK_FIELDS)
     )
     block = F.expr(f"xxhash64(line_no DIV {_BLOCK_LINES})")
     return type_fields(
-        join_lookup(lines.distinct(), _layouts(lines), "file_id", salt=block)
+        join_lookup(lines, layouts, "file_id", salt=block)
         .withColumn("fields", csv_fields("line_text"))
         .selectExpr("*", "coalesce(array_size(fields) != width, true) AS malformed")
-        .selectExpr(*LINE_KEY, "line_text", "places", "malformed", *values)
+        .selectExpr(*lines.columns, "places", "malformed", *values)
     )
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Parse each distinct record. Headers stay, so that a file without records still shows."""
+    lines = lines.select(*LINE_KEY, "line_text")
+    return parse_records(lines.distinct(), header_layouts(lines))
+
+
 def records(parsed: DataFrame) -> DataFrame:
     """The typed records of ``parse_lines``, malformed ones included."""
     return parsed.where("line_no != 0").select(*LINE_KEY, "malformed", *TRACK_FIELDS)
@@ -100,3 +104,30 @@ def clean_records(parsed: DataFrame) -> DataFrame:
     )
     earliest = first_row(complete, ["track_id", "own_key"], LINE_KEY)
     return earliest.where(is_in_range()).select(*LINE_KEY, *TRACK_FIELDS)
+
+
+def with_outcomes(parsed: DataFrame) -> DataFrame:
+    """Add to each parsed record what ``clean_records`` makes of it, as ``outcome``.
+
+    That is ``malformed``, ``incomplete``, ``duplicate``, ``out_of_range`` or ``clean``. Only the
+    records that could be duplicates are joined, and only with the ids that do repeat.
+    """
+    competes, place = is_complete() & F.expr(_in_header_sql("track_id")), F.struct(*LINE_KEY)
+    keyed = parsed.where(competes).withColumn("track_key", F.expr("coalesce(track_id, '')"))
+    repeated = (
+        keyed.groupBy("track_key")
+        .agg(F.min(place).alias("earliest"), F.count("*").alias("listings"))
+        .where("listings > 1")
+    )
+    outcome = (
+        F.when(F.col("malformed"), "malformed")
+        .when(~is_complete(), "incomplete")
+        .when(F.col("earliest") < place, "duplicate")
+        .when(~is_in_range(), "out_of_range")
+        .otherwise("clean")
+    )
+    return (
+        join_lookup(keyed, repeated, "track_key", F.xxhash64(*LINE_KEY), weight="listings")
+        .unionByName(parsed.where(~competes), allowMissingColumns=True)
+        .select(*parsed.columns, outcome.alias("outcome"))
+    )

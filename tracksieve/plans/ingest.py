@@ -4,17 +4,21 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tracksieve.operators import deliveries
 from tracksieve.operators.cleaning import rejected_rows, surviving_tracks, tally_listings
 from tracksieve.operators.features import engineer
+from tracksieve.operators.groups import join_lookup
 from tracksieve.operators.quality import cleaning_audit
+from tracksieve.operators.recovery import recover_records
 from tracksieve.operators.scaling import Scaling
-from tracksieve.schema import HANDOFF_COLUMNS, SCALED, TEXT_FIELDS, present
+from tracksieve.schema import HANDOFF_COLUMNS, SCALED, TEXT_FIELDS, TRACK_FIELDS, present
 from tracksieve.session import materialize
 from tracksieve.sources.csv_files import land_csv, read_catalog_records
-from tracksieve.sources.files import replace_parquet
+from tracksieve.sources.files import replace_parquet, write_document
 from tracksieve.sources.scratch import Scratch
+from tracksieve.sources.text_lines import read_lines
 
 log = logging.getLogger(__name__)
 
@@ -107,7 +111,48 @@ def ingest_deliveries(lines: DataFrame, handoff_path: str, report_path: str) ->
         missing = ", ".join(file.missing_required)
         log.warning("file %d lacks %s; see %s for all", file.file_id, missing, report_path)
 
-    tracks = engineer(materialize(deliveries.clean_records(parsed)))
+    return _export_records(materialize(deliveries.clean_records(parsed)), handoff_path)
+
+
+def _export_records(clean: DataFrame, handoff_path: str) -> DataFrame:
+    tracks = engineer(clean)
     scaled = Scaling.fit(tracks).apply(tracks)
     columns = (*deliveries.LINE_KEY, *TEXT_FIELDS, "popularity", "liked", "engagement_score")
     return replace_parquet(scaled.select(*columns, *SCALED), handoff_path)
+
+
+def _count_outcomes(records: DataFrame) -> dict[str, int]:
+    dropped = ("incomplete", "duplicate", "out_of_range")
+    counts = records.selectExpr(
+        "coalesce(sum(line_count), 0) AS lines",
+        "count(*) AS raw",
+        f"count_if(outcome IN {dropped}) AS dropped",
+        *(f"count_if(outcome = '{name}') AS {name}" for name in (*dropped, "malformed", "clean")),
+    )
+    return counts.first().asDict()
+
+
+def ingest_damaged(spark: SparkSession, csv_path: str, handoff_path: str, output: str) -> DataFrame:
+    """Ingest CSV files with any headers and broken quotes, and account for every line.
+
+    A broken quote costs only its own line, and quoted line breaks survive. The clean records
+    replace the handoff. ``output`` gets ``records``, which has each one's outcome and is returned,
+    ``quarantine``, with the text of the malformed ones, and ``counts.json``.
+    """
+    lines, files = read_lines(spark, csv_path)
+    with Scratch(spark) as scratch:
+        parsed = scratch.store(recover_records(lines))
+        malformed = parsed.where("malformed").select(*deliveries.LINE_KEY, "original_text")
+        located = join_lookup(malformed, files, "file_id", salt=F.col("line_no"))
+        replace_parquet(located, f"{output}/quarantine")
+        judged = deliveries.with_outcomes(parsed).selectExpr(
+            "file_id", "line_no AS first_line", "line_count", "outcome", *TRACK_FIELDS
+        )
+        records = replace_parquet(judged, f"{output}/records")
+
+    counts = _count_outcomes(records)
+    write_document(spark, f"{output}/counts.json", counts)
+    log.info("%(raw)d raw: %(malformed)d malformed, %(dropped)d dropped, %(clean)d clean", counts)
+    clean = records.where("outcome = 'clean'").withColumnRenamed("first_line", "line_no")
+    _export_records(clean, handoff_path)
+    return records
