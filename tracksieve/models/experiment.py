@@ -59,7 +59,7 @@ class Experiment:
 
     def pool(self) -> JobPool:
         """A pool that runs as many of this experiment's fits at once as the cluster can hold."""
-        return _fit_pool(self.split.tracks.sparkSession, sum(self.split.train_rows), self.settings)
+        return fit_pool(self.split.tracks.sparkSession, sum(self.split.train_rows), self.settings)
 
     def fit(self, learner: Learner) -> LikeModel:
         """Train a model on all train tracks."""
@@ -88,7 +88,8 @@ class Experiment:
             return fold_report(self.start_folds(pool, learner))
 
 
-def _fit_pool(spark: SparkSession, tracks: int, settings: TrainingSettings) -> JobPool:
+def fit_pool(spark: SparkSession, tracks: int, settings: TrainingSettings) -> JobPool:
+    """A pool that runs as many fits on this many tracks at once as the cluster can hold."""
     room = spark.sparkContext.defaultParallelism * _CACHED_TRACKS_PER_CORE
     return JobPool(spark, settings.concurrent_fits or max(1, room // max(tracks, 1)))
 
@@ -145,7 +146,7 @@ def cross_validate_unscaled(
     stored = materialize(tracks.select("track_id", "liked", *FEATURES))
     split = split_by_class(stored, settings.test_size, settings.folds, settings.seed)
     folds = _folds(split.train, split.train_rows, settings.folds)
-    with _fit_pool(tracks.sparkSession, sum(split.train_rows), settings) as pool:
+    with fit_pool(tracks.sparkSession, sum(split.train_rows), settings) as pool:
         return fold_report(_start_scoring(pool, folds, score))
 
 
@@ -163,5 +164,5 @@ def score_out_of_fold(
 
     counts = count_classes(handoff)
     folds = _folds(deal_folds(handoff, settings.folds, settings.seed), counts, settings.folds)
-    with _fit_pool(handoff.sparkSession, sum(counts), settings) as pool:
+    with fit_pool(handoff.sparkSession, sum(counts), settings) as pool:
         return fold_scores(_start_scoring(pool, folds, score))
