@@ -1,13 +1,16 @@
-"""Queries that turn the stored ``holdout_scores`` into recommendations, without retraining."""
+"""Queries that recommend without training: from stored ``holdout_scores``, or by sound alone."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tracksieve.operators import ranking
+from tracksieve.operators.cleaning import clean
+from tracksieve.operators.neighbors import nearest_liked
+from tracksieve.operators.weight_sweep import sweep_weights
 from tracksieve.plans.reports import export_latest_run
-from tracksieve.rules import BOOSTED
+from tracksieve.rules import BOOSTED, LIKED_ABOVE
 from tracksieve.schema import RECOMMENDATION_COLUMNS
 from tracksieve.session import new_workspace
-from tracksieve.sources.tables import read_table
+from tracksieve.sources.tables import read_features, read_table
 
 GENRE_LIST_LENGTH = 10
 
@@ -74,3 +77,14 @@ def missed_hits(spark: SparkSession, tables: str) -> DataFrame:
 def genre_exposure(spark: SparkSession, tables: str) -> DataFrame:
     """How the filter and the ranking each shift the genre mix of a run."""
     return ranking.genre_shares(_boosted_scores(spark, tables), ["run_date"])
+
+
+def similar_liked_tracks(spark: SparkSession, tables: str) -> DataFrame:
+    """For every track, the ten liked tracks that sound most like it."""
+    return nearest_liked(read_features(spark, tables))
+
+
+def engagement_weight_sweep(spark: SparkSession, tables: str) -> DataFrame:
+    """How the top list of the liked tracks changes with the weights of the engagement score."""
+    tracks = clean(read_table(spark, tables, "raw_tracks"))
+    return sweep_weights(tracks.where(f"popularity > {LIKED_ABOVE}"))

@@ -1,6 +1,6 @@
 """The results of the ranking queries, in DuckDB SQL."""
 
-from tracksieve.queries.shared_sql import BY_ENGAGEMENT, F1, WITH_SCORES
+from tracksieve.queries.shared_sql import BY_ENGAGEMENT, F1, WITH_CATALOG, WITH_SCORES
 
 _LISTED = """track_id, track_name, artists, track_genre, engagement_score, like_probability,
              popularity"""
@@ -104,3 +104,20 @@ SELECT *, scored_tracks / sum(scored_tracks) OVER run AS scored_share,
        candidate_tracks / nullif(sum(candidate_tracks) OVER run, 0) AS candidate_share,
        listed_tracks / nullif(sum(listed_tracks) OVER run, 0) AS listed_share
 FROM genres WINDOW run AS (PARTITION BY run_date)"""
+
+ENGAGEMENT_WEIGHT_SWEEP = f"""{WITH_CATALOG},
+choices AS (
+    SELECT a::INTEGER AS a, b::INTEGER AS b, (100 - a - b)::INTEGER AS c
+    FROM range(0, 101, 5) AS x(a), range(0, 101, 5) AS y(b) WHERE a + b <= 100),
+lists AS (
+    SELECT * FROM choices, clean WHERE popularity > 60
+    QUALIFY row_number() OVER (
+        PARTITION BY a, b
+        ORDER BY popularity / 100 * (a / 100) + energy * (b / 100) + danceability * (c / 100) DESC,
+                 track_id NULLS FIRST) <= 100)
+SELECT a AS popularity_pct, b AS energy_pct, c AS danceability_pct, count(row_id) AS listed,
+       count(*) FILTER (row_id IN (SELECT row_id FROM lists WHERE a = 50 AND b = 25))
+           AS shared_tracks,
+       avg(popularity) AS mean_popularity, avg(energy) AS mean_energy,
+       avg(danceability) AS mean_danceability
+FROM choices LEFT JOIN lists USING (a, b, c) GROUP BY a, b, c"""
