@@ -8,8 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tracksieve.models.learners import DEFAULT_SETTINGS, Boosting, Forest, TrainingSettings
+from tracksieve.models.store import serving_path
 from tracksieve.models.tuning import tune
-from tracksieve.plans import catalog, ingest, recommend, releases
+from tracksieve.operators.neighbors import SearchSettings, nearest_liked
+from tracksieve.plans import catalog, ingest, promotion, recommend, releases
 from tracksieve.plans.explain import explain_model
 from tracksieve.plans.training import archive_run, run_training
 from tracksieve.queries.index import all_queries
@@ -32,11 +34,13 @@ _FEED_STREAMS = {
 }
 _LOCATIONS = {
     "raw": "the raw catalog: a CSV file, or a folder of them",
+    "files": "a folder of CSV files, each with a header of its own",
     "lines": "a Parquet table of delivered records: file_id, line_no, line_text",
     "feed": "the Parquet feed of later fetches",
     "handoff": "the Parquet table of standardized features",
     "catalog": "the folder of the stored clean catalog",
     "model": "the folder of a saved model",
+    "models": "the folder of all model versions, which also names the one in service",
     "source": "the folder in which Parquet files arrive",
     "tables": "a folder with raw_tracks.parquet and the other input tables",
     "output": "the folder for the results",
@@ -98,6 +102,11 @@ def _ingest_deliveries(spark: SparkSession, args: Arguments) -> None:
     ingest.ingest_deliveries(spark.read.parquet(args.lines), args.handoff, args.output)
 
 
+def _ingest_damaged(spark: SparkSession, args: Arguments) -> None:
+    """Ingest CSV files with broken quotes or differing headers, accounting for every line."""
+    ingest.ingest_damaged(spark, args.files, args.handoff, args.output)
+
+
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Test the features, train and evaluate both classifiers, and recommend."""
     require_finished_handoff(spark, args.handoff)
@@ -117,6 +126,12 @@ def _recommend(spark: SparkSession, args: Arguments) -> None:
         recommended.model.save(spark, f"{args.output}/model")
 
 
+def _similar(spark: SparkSession, args: Arguments) -> None:
+    """List for every track the liked tracks that sound most like it."""
+    settings = SearchSettings(args.count, args.recall)
+    replace_parquet(nearest_liked(_finished_handoff(spark, args), settings), args.output)
+
+
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Go from the raw catalog to the top list, skipping stages that are already finished."""
     stages = [args.stage] if args.stage else recommend.STAGES
@@ -146,9 +161,15 @@ def _update_catalog(spark: SparkSession, args: Arguments) -> None:
         catalog.refresh_handoff(stored.read(), args.handoff)
 
 
+def _retrain(spark: SparkSession, args: Arguments) -> None:
+    """Retrain with the feed merged in, and put the better of both models into service."""
+    promotion.retrain(_raw(spark, args), _feed(spark, args), args.models, _settings(args)).show()
+
+
 def _score(spark: SparkSession, args: Arguments) -> None:
-    """Score the feed's new releases with a saved model."""
-    scored = releases.score_releases(_feed(spark, args), _raw(spark, args), args.model)
+    """Score the feed's new releases with a saved model, or with a store's model in service."""
+    model_path = serving_path(spark, args.model)
+    scored = releases.score_releases(_feed(spark, args), _raw(spark, args), model_path)
     replace_parquet(scored, args.output)
 
 
@@ -160,7 +181,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     elif args.job == "score":
         if args.model is None:
             raise ValueError("the score stream needs --model")
-        query = feed.start_scoring(job, args.model)
+        query = feed.start_scoring(job, serving_path(spark, args.model))
     else:
         query = _FEED_STREAMS[args.job](job)
     query.awaitTermination()
@@ -227,6 +248,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_fallback(job)
 
     command("ingest-deliveries", _ingest_deliveries, "lines", "handoff", "output")
+    command("ingest-damaged", _ingest_damaged, "files", "handoff", "output")
 
     job = command("train", _train, "handoff", "output")
     job.add_argument("--use-winner", action="store_true", help="recommend with the better model")
@@ -245,6 +267,12 @@ def build_parser() -> argparse.ArgumentParser:
     _add_fallback(job)
     _add_settings(job)
 
+    job = command("similar", _similar, "handoff", "output")
+    job.add_argument("--count", type=int, default=SearchSettings.count, help="tracks per list")
+    job.add_argument(
+        "--recall", type=float, default=SearchSettings.recall, help="the recall to aim for"
+    )
+
     command("tune", _tune, "handoff", "output")
 
     job = command("explain", _explain, "handoff", "model", "output")
@@ -253,6 +281,8 @@ def build_parser() -> argparse.ArgumentParser:
     job = command("update-catalog", _update_catalog, "raw", "feed", "catalog")
     job.add_argument("--handoff", help="also rebuild this handoff from the merged catalog")
 
+    _add_settings(command("retrain", _retrain, "raw", "feed", "models"))
+
     command("score", _score, "raw", "feed", "model", "output")
 
     job = command("stream", _stream)
