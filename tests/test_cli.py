@@ -17,6 +17,7 @@ from tracksieve.queries.ranking import recommend_with_best_model
 from tracksieve.sources.csv_files import land_csv
 from tracksieve.sources.handoff import read_handoff
 from tracksieve.sources.published import PublishedTable
+from tracksieve.sources.synthetic import synthetic_catalog
 from tracksieve.sources.tables import read_features, read_table, table_path
 
 QUICK = "--boosting-trees 2 --boosting-depth 2 --forest-trees 2 --forest-depth 2 --folds 2".split()
@@ -134,3 +135,26 @@ def test_query(tracksieve, odd, tmp_path, capsys):
 def test_wrong_usage_ends_before_spark_starts(words):
     with pytest.raises(SystemExit, match="2"):
         main(words)
+
+
+def test_ingest_damaged_files_and_list_similar_tracks(tracksieve, spark, tmp_path):
+    raw, handoff = tmp_path / "raw", tmp_path / "handoff"
+    land_csv(synthetic_catalog(spark, 200), str(raw))
+    # Made up for the test: a delivery whose only record is broken.
+    (raw / "broken.csv").write_text('track_name,tempo\n"open,120\n')
+    tracksieve("ingest-damaged", raw, handoff, tmp_path / "audit")
+    counts = json.loads((tmp_path / "audit/counts.json").read_text())
+    assert (counts["clean"], counts["malformed"]) == (200, 1)
+
+    tracksieve("similar", handoff, tmp_path / "lists", "--count", 3)
+    assert len(pd.read_parquet(tmp_path / "lists")) == 600
+
+
+def test_retrain_and_score_with_the_model_in_service(tracksieve, spark, learnable, tmp_path):
+    raw, models = tmp_path / "raw", tmp_path / "models"
+    feed = table_path(learnable, "track_updates")
+    land_csv(read_table(spark, learnable, "raw_tracks"), str(raw))
+    tracksieve("retrain", raw, feed, models, *QUICK)
+    tracksieve("score", raw, feed, models, tmp_path / "new")
+    scores = pd.read_parquet(tmp_path / "new").like_probability
+    assert len(scores) > 100 and scores.between(0, 1).all()
