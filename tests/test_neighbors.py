@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.helpers import sql_frame
+from tests.helpers import assert_same_table, sql_frame
+from tracksieve.functions import vectors
 from tracksieve.operators.neighbors import SearchSettings, nearest_liked
 from tracksieve.queries.ranking import similar_liked_tracks
 
@@ -59,3 +60,35 @@ def test_few_candidates_are_all_listed(spark, liked):
 
 def test_no_liked_tracks_give_no_rows(spark, empty):
     assert similar_liked_tracks(spark, empty).count() == 0
+
+
+def test_waves_regions_and_shards_change_no_list(spark):
+    rng = np.random.default_rng(2)
+    tracks = invented_tracks(rng.normal(size=(300, 4)), rng.random(300) < 0.5)
+    whole, cut = (
+        nearest_liked(spark.createDataFrame(tracks), SearchSettings(max_cells=6, **bounds))
+        for bounds in ({}, {"tile_rows": 6, "wave_rows": 150})
+    )
+    assert_same_table(cut, whole)
+
+
+def test_a_track_is_not_shuffled_once_for_every_cell_that_it_visits(spark):
+    def shuffled_bytes() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    rng = np.random.default_rng(3)
+    tracks = invented_tracks(rng.normal(size=(10_000, 11)), rng.random(10_000) < 0.2)
+    before = shuffled_bytes()
+    assert nearest_liked(spark.createDataFrame(tracks)).toArrow().num_rows == 10 * len(tracks)
+    assert 0 < shuffled_bytes() - before < 1_500 * len(tracks)
+
+
+@pytest.mark.parametrize("outlier", [0, 1e12, 1e200])
+def test_a_far_point_does_not_blur_the_close_ones(outlier):
+    points = np.random.default_rng(4).normal(size=(200, 11))
+    points[0] = outlier
+    _, distances = vectors.nearest(points[1:], points, 5)
+    true = np.hypot.reduce(points[1:, None] - points, axis=2)
+    np.testing.assert_allclose(distances, np.sort(true)[:, :5], rtol=1e-12)

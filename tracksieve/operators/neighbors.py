@@ -4,12 +4,15 @@ The liked tracks are divided into k-means cells, and a track is compared only wi
 cells nearest to it. How many cells that takes is measured on the data: a sample of tracks is
 searched exhaustively, and the number is set so that nearly all their true neighbors are reached.
 Only the two samples and the centers leave the executors, and all three have fixed bounds.
+
+The tracks are searched in waves, each of which frees its shuffle files before the next begins.
 """
 
 import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,7 @@ from tracksieve.functions.sql_text import quoted
 from tracksieve.operators.groups import top_rows
 from tracksieve.schema import feature_columns
 from tracksieve.session import materialize, small_table
+from tracksieve.sources.scratch import Scratch, store
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +36,10 @@ _RESULT = """track_id string, rank_no int, similar_track_id string, distance dou
              engagement_score double"""
 _FOUND = """track_id string,
     found array<struct<distance: double, similar_track_id: string, engagement_score: double>>"""
-_TILE = ("cell", "shard", "block")
+_TILE = ("region", "shard", "block")
 _SAMPLED_PER_CELL = 16
+# Every wave reads the tracks and the candidates again, so their number must not grow with them.
+_MAX_WAVES = 16
 
 
 @dataclass(frozen=True)
@@ -41,7 +47,8 @@ class SearchSettings:
     """The length of a list, the share of true neighbors to aim for, and the bounds of the search.
 
     ``trial_tracks`` are searched exhaustively to measure that share. One task compares about
-    ``tile_rows`` tracks with as many candidates at most, however crowded their cell is.
+    ``tile_rows`` tracks with ``region_rows`` candidates at most, however crowded their cell is.
+    A wave has about ``wave_rows`` tracks, or a fixed share of a very large table.
     """
 
     count: int = 10
@@ -49,6 +56,12 @@ class SearchSettings:
     trial_tracks: int = 1_000
     max_cells: int = 16_384
     tile_rows: int = 20_000
+    wave_rows: int = 400_000
+
+    @property
+    def region_rows(self) -> int:
+        """The candidates of a tile. Four of them take about the room of one track's list."""
+        return 4 * self.tile_rows
 
 
 def _sample(points: DataFrame, total: int, size: int) -> np.ndarray:
@@ -110,42 +123,79 @@ def _cells_to_visit(
     return visits
 
 
+def _regions(centers: np.ndarray, sizes: dict[int, int], rows: int) -> list[list[int]]:
+    """Groups of neighboring cells, each with at most ``rows`` candidates or a single cell."""
+    total = sum(sizes.values())
+    if total <= rows or len(sizes) == 1:
+        return [sorted(sizes)]
+    widest = centers[sorted(sizes)].std(0).argmax()
+    cells = sorted(sizes, key=lambda cell: (centers[cell, widest], cell))
+    middle = max(1, np.searchsorted(np.cumsum([sizes[cell] for cell in cells]), total / 2))
+    halves = ({cell: sizes[cell] for cell in half} for half in (cells[:middle], cells[middle:]))
+    return [region for half in halves for region in _regions(centers, half, rows)]
+
+
 def _search_tiles(
-    visits: DataFrame, index: DataFrame, sizes: dict[int, int], settings: SearchSettings
+    routed: DataFrame,
+    index: DataFrame,
+    regions: list[list[int]],
+    sizes: dict[int, int],
+    settings: SearchSettings,
 ) -> DataFrame:
-    """Per visit of a track to a cell, the nearest candidates that it ``found`` in each shard.
+    """Per visit of a track to a region, the nearest candidates ``found`` in its ``cells`` there.
 
-    A cell's candidates are cut into shards and its visitors into blocks, and each pair of a shard
-    and a block is a tile. One more than a list is kept, since a liked track also finds itself.
+    A region's visitors are cut into blocks and, if it is one crowded cell, its candidates into
+    shards. Each pair of a shard and a block is a tile. So a track travels, and a list comes back,
+    once per region and not per cell. One more than a list is kept, as a liked track finds itself.
     """
-    kept, rows = settings.count + 1, settings.tile_rows
+    kept = settings.count + 1
 
     def search(tracks: pa.Table, candidates: pa.Table) -> pa.Table:
         if not tracks.num_rows or not candidates.num_rows:
-            tracks, places, distances = tracks.slice(0, 0), np.empty((0, 1), int), np.empty(0)
+            tracks, places, distances = tracks.slice(0, 0), np.empty((0, 1), int), np.empty((0, 1))
         else:
             candidates = candidates.sort_by("similar_track_id")
-            matrices = map(vectors.as_matrix, (tracks["vector"], candidates["similar_vector"]))
-            places, distances = vectors.nearest(*matrices, kept)
-        chosen = candidates.select(["similar_track_id", "engagement_score"]).take(places.ravel())
+            places, distances = vectors.nearest_in_cells(
+                vectors.as_matrix(tracks["vector"]),
+                tracks["cells"].combine_chunks(),
+                vectors.as_matrix(candidates["similar_vector"]),
+                candidates["cell"].to_numpy(),
+                kept,
+            )
+        filled = places < candidates.num_rows
+        chosen = candidates.select(["similar_track_id", "engagement_score"]).take(places[filled])
         found = pa.StructArray.from_arrays(
-            [pa.array(distances.ravel()), *(column.combine_chunks() for column in chosen.columns)],
+            [pa.array(distances[filled]), *(column.combine_chunks() for column in chosen.columns)],
             ["distance", *chosen.column_names],
         )
-        lists = vectors.in_lists(found, places.shape[1])
+        lists = pa.ListArray.from_arrays(np.r_[0, filled.sum(1).cumsum()].astype(np.int32), found)
         return pa.table({"track_id": tracks["track_id"], "found": lists})
 
+    homes = {cell: number for number, cells in enumerate(regions) for cell in cells}
+    region_of = f"array({', '.join(str(homes.get(cell, -1)) for cell in range(max(homes) + 1))})"
+    visits = routed.selectExpr(
+        "*", f"explode(array_distinct(transform(cells, cell -> {region_of}[cell]))) AS region"
+    )
     cuts = (
-        (cell, math.ceil(sizes[cell] / rows), math.ceil(visitors / rows))
-        for cell, visitors in visits.groupBy("cell").count().collect()
+        (
+            region,
+            math.ceil(sum(map(sizes.get, regions[region])) / settings.region_rows),
+            math.ceil(visitors / settings.tile_rows),
+        )
+        for region, visitors in visits.groupBy("region").count().collect()
     )
-    tiling = F.broadcast(small_table(index.sparkSession, cuts, "cell int, shards int, blocks int"))
-    tracks = visits.join(tiling, "cell").selectExpr(
-        *visits.columns,
+    tiling = small_table(index.sparkSession, cuts, "region int, shards int, blocks int")
+    tracks = visits.join(F.broadcast(tiling), "region").selectExpr(
+        "region",
+        "track_id",
+        "vector",
+        f"filter(cells, cell -> {region_of}[cell] = region) AS cells",
         "int(pmod(xxhash64(track_id), blocks)) AS block",
         "explode(sequence(0, shards - 1)) AS shard",
     )
-    candidates = index.join(tiling, "cell").selectExpr(
+    placed = index.selectExpr("*", f"{region_of}[cell] AS region")
+    candidates = placed.join(F.broadcast(tiling), "region").selectExpr(
+        "region",
         "cell",
         "similar_track_id",
         "engagement_score",
@@ -156,6 +206,16 @@ def _search_tiles(
     return tracks.groupBy(*_TILE).cogroup(candidates.groupBy(*_TILE)).applyInArrow(search, _FOUND)
 
 
+def _merged(found: DataFrame, count: int) -> DataFrame:
+    """One row per track, with the nearest others of all that were ``found`` for it."""
+    others = "filter(found, one -> NOT one.similar_track_id <=> track_id)"
+    return (
+        found.groupBy("track_id")
+        .agg(F.flatten(F.collect_list("found")).alias("found"))
+        .selectExpr("track_id", f"slice(sort_array({others}), 1, {count}) AS found")
+    )
+
+
 def nearest_liked(handoff: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """Each track's nearest other liked tracks, by Euclidean ``distance`` over the features.
 
@@ -182,17 +242,23 @@ def nearest_liked(handoff: DataFrame, settings: SearchSettings = SearchSettings(
     )
     sizes = dict(index.groupBy("cell").count().collect())
 
-    trial = _sample(points, points.count(), settings.trial_tracks)
+    tracks = points.count()
+    trial = _sample(points, tracks, settings.trial_tracks)
     to_visit = _cells_to_visit(trial, index, centers, sizes, settings)
     cells = _nearest_cells(spark, np.array(sorted(sizes)), centers, to_visit)
-    routed = materialize(points.select("track_id", "vector", cells.alias("cells")))
-    visits = routed.select("track_id", "vector", F.explode("cells").alias("cell"))
-    others = "filter(found, one -> NOT one.similar_track_id <=> track_id)"
+    regions = _regions(centers, sizes, settings.region_rows)
+    waves = min(math.ceil(tracks / settings.wave_rows), _MAX_WAVES)
+
+    def lists_of(wave: int) -> DataFrame:
+        own = points.where(f"pmod(hash(track_id), {waves}) = {wave}")
+        with Scratch(spark) as scratch:
+            routed = scratch.store(own.select("track_id", "vector", cells.alias("cells")))
+            found = _search_tiles(routed, index, regions, sizes, settings)
+            return store(_merged(found, settings.count), "similar-tracks")
+
     return (
-        _search_tiles(visits, index, sizes, settings)
-        .groupBy("track_id")
-        .agg(F.flatten(F.collect_list("found")).alias("found"))
-        .selectExpr("track_id", f"posexplode(slice(sort_array({others}), 1, {settings.count}))")
+        reduce(DataFrame.union, map(lists_of, range(waves)))
+        .selectExpr("track_id", "posexplode(found)")
         .selectExpr(
             "track_id",
             "pos + 1 AS rank_no",
