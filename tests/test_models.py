@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import learnable_tables, odd_tables
 from tests.helpers import assert_same_table, f1, pairwise_auc, split_features, sql_frame
 from tests.learnable_tables import SMALL_MODELS
-from tracksieve.models import inspection, tuning
+from tracksieve.models import inspection, learners, tuning
 from tracksieve.models.experiment import Experiment, cross_validate_unscaled, score_out_of_fold
 from tracksieve.models.learners import TASK_ROW_TREES, TASK_ROWS, Boosting, Forest
 from tracksieve.models.like_model import LikeModel
@@ -112,6 +112,34 @@ def test_a_loaded_model_scores_like_the_saved_one(spark, experiment, tmp_path, l
     assert_same_table(loaded.score(experiment.split.test), model.score(experiment.split.test))
 
 
+def test_a_large_forest_keeps_its_trees_in_parts_that_need_fewer_histograms():
+    rows, forest = 3_200_000, Forest()
+    parts = forest.parts(rows)
+    assert parts == [replace(forest, trees=25)] * 8 and forest.parts(32_000) == [forest]
+    tasks = learners.fewest_tasks(rows, parts[0].trees)
+    assert tasks == forest.training_tasks(rows) / 8 and rows * 25 / tasks <= TASK_ROW_TREES
+
+
+def test_a_forest_in_parts_averages_all_its_trees_and_can_be_stored(
+    spark, experiment, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(learners, "TASK_ROW_TREES", 4_000)
+    monkeypatch.setattr(learners, "PART_TREES", 3)
+    model, test = experiment.fit(Forest(trees=5, depth=3)), experiment.split.test
+    trees = [tree for part in model.classifier.stages for tree in part.trees]
+    assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == 5
+    some = test.orderBy("track_id").limit(5)
+    means = [
+        np.mean([tree.predictProbability(row.features)[1] for tree in trees])
+        for row in model.examples(some).collect()
+    ]
+    np.testing.assert_allclose(model.score(some).toPandas().like_probability, means)
+    assert model.score(test).columns == [*test.columns, "like_probability", "predicted_liked"]
+    assert model.importances().sum() == pytest.approx(1)
+    model.save(spark, str(tmp_path))
+    assert_same_table(LikeModel.load(spark, str(tmp_path)).score(test), model.score(test))
+
+
 def assert_folds_cover(report, train):
     folds = report.toPandas().sort_values("fold_no")
     assert list(folds.fold_no) == [0, 1, 2, 3, 4]
