@@ -57,6 +57,13 @@ def test_the_default_models_are_useful_but_not_suspiciously_good(spark, sample,
     assert f1(scores.liked, scores.predicted_liked) > 0.2
 
 
+def test_fits_that_run_together_take_fewer_tasks_within_the_same_bound():
+    tasks = Boosting().training_tasks
+    assert (tasks(3_200_000), tasks(3_200_000, fits=5)) == (32, 8)
+    assert tasks(32_000, fits=5) == tasks(32_000)
+    assert 10**9 / tasks(10**9, fits=5) <= TASK_ROWS
+
+
 def test_a_single_fold_is_refused():
     with pytest.raises(ValueError, match="at least 2 folds"):
         replace(SMALL_MODELS, folds=1)
