@@ -75,3 +75,16 @@ def test_folds_from_raw_values_are_not_dealt_again_for_each_pass(spark, learnabl
         lambda: training.cross_validate_leak_free(spark, learnable, SETTINGS),
     )
     assert "md5" not in plan_of(train)
+
+
+def test_the_training_job_sorts_the_test_tracks_for_the_forest_only(spark, learnable, monkeypatch):
+    predict, sorted_for = LikeModel._predict, {}
+
+    def recording(model, inputs):
+        sorted_for.setdefault(model.name, []).append("Sort [_cell" in plan_of(inputs))
+        return predict(model, inputs)
+
+    monkeypatch.setattr(LikeModel, "_predict", recording)
+    settings = replace(SETTINGS, boosting=learners.Boosting(trees=1, depth=1))
+    training.train_and_evaluate(spark, learnable, settings)
+    assert sorted_for == {"random_forest": [True] * 3, "gbt": [False] * 3}
