@@ -88,3 +88,10 @@ def test_the_training_job_sorts_the_test_tracks_for_the_forest_only(spark, learn
     settings = replace(SETTINGS, boosting=learners.Boosting(trees=1, depth=1))
     training.train_and_evaluate(spark, learnable, settings)
     assert sorted_for == {"random_forest": [True] * 3, "gbt": [False] * 3}
+
+
+def test_a_search_does_not_deal_the_folds_again_for_each_trial(spark, learnable, monkeypatch):
+    train, *_ = first_call(
+        monkeypatch, LikeModel, "fit", lambda: training.tune_model_settings(spark, learnable)
+    )
+    assert "md5" not in plan_of(train)
