@@ -95,3 +95,8 @@ def test_a_search_does_not_deal_the_folds_again_for_each_trial(spark, learnable,
         monkeypatch, LikeModel, "fit", lambda: training.tune_model_settings(spark, learnable)
     )
     assert "md5" not in plan_of(train)
+
+
+def test_a_forest_in_parts_scores_similar_test_tracks_in_a_row(spark, learnable):
+    plan = plan_of(training.forest_scores(spark, learnable, SETTINGS))
+    assert "Sort [_cell" in plan and "Exchange" not in plan
