@@ -2,14 +2,17 @@
 
 import math
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracksieve.functions.sql_text import double
+from tracksieve.models.boosted import BatchScorer
 from tracksieve.models.learners import (
     CLASSIFIER_TYPES,
     Classifier,
@@ -34,8 +37,8 @@ def weight_column(weights: ClassWeights) -> Column:
 
 
 def _with_inputs(tracks: DataFrame, components: Components) -> DataFrame:
-    vector = array_to_vector(F.array(*components.names))
-    added = {"features": vector, "_cell": components.grid_cell()}
+    scores = F.array(*components.names)
+    added = {"_input": scores, "features": array_to_vector(scores), "_cell": components.grid_cell()}
     return components.project(tracks).withColumns(added).drop(*components.names)
 
 
@@ -115,6 +118,10 @@ class LikeModel:
         trees = sum(part.getNumTrees for part in self.classifier.stages)
         return [(part, part.getNumTrees / trees) for part in self.classifier.stages]
 
+    @cached_property
+    def _scorer(self) -> BatchScorer:
+        return BatchScorer(self.classifier)
+
     def importances(self) -> np.ndarray:
         """Each component's share of what the splits gain."""
         return sum(part.featureImportances.toArray() * share for part, share in self._parts())
@@ -124,6 +131,13 @@ class LikeModel:
         with_inputs = _with_inputs(tracks, self.components)
         return with_inputs.select("liked", "features", weight_column(self.weights))
 
+    def losses(self, tracks: DataFrame) -> list[float]:
+        """A boosted model's weighted mean log loss on standardized tracks, after each tree."""
+        examples = _with_inputs(tracks, self.components).select(
+            "liked", "_input", weight_column(self.weights)
+        )
+        return self._scorer.losses(examples, "_input")
+
     def score(self, tracks: DataFrame) -> DataFrame:
         """Add ``like_probability`` and ``predicted_liked`` to standardized tracks, row by row."""
         return self._predict(_with_inputs(tracks, self.components))
@@ -136,13 +150,21 @@ class LikeModel:
         return self._predict(inputs)
 
     def _predict(self, inputs: DataFrame) -> DataFrame:
+        return (
+            self._with_probability(inputs)
+            .drop("_input", "features", "_cell")
+            .selectExpr("*", f"int({PREDICTED_LIKED}) AS predicted_liked")
+        )
+
+    def _with_probability(self, inputs: DataFrame) -> DataFrame:
+        if isinstance(self.classifier, GBTClassificationModel):
+            return inputs.withColumn("like_probability", self._scorer.probability("_input"))
         shares = {part.getProbabilityCol(): share for part, share in self._parts()}
         mean = sum(vector_to_array(F.col(name))[1] * share for name, share in shares.items())
         return (
             self.classifier.transform(inputs)
             .withColumn("like_probability", F.least(mean, F.lit(1.0)))
-            .drop("features", "_cell", *shares)
-            .selectExpr("*", f"int({PREDICTED_LIKED}) AS predicted_liked")
+            .drop(*shares)
         )
 
     def score_unscaled(self, tracks: DataFrame) -> DataFrame:
