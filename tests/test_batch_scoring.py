@@ -14,6 +14,7 @@ from tracksieve.models.experiment import Experiment
 from tracksieve.models.learners import Boosting
 from tracksieve.models.like_model import LikeModel
 from tracksieve.operators.splitting import split_by_class
+from tracksieve.queries import training
 from tracksieve.session import new_workspace, small_table
 from tracksieve.sources.tables import read_features, table_path
 from tracksieve.streaming import feed
@@ -72,3 +73,9 @@ def test_the_feed_is_scored_in_batches(spark, learnable, raw_model, tmp_path, mo
 
     raw_model.save(spark, str(tmp_path))
     assert_same_in_batches(monkeypatch, scored)
+
+
+def test_a_run_of_both_stages_scores_in_batches(spark, learnable, monkeypatch):
+    assert_same_in_batches(
+        monkeypatch, lambda: training.raw_to_recommendations(spark, learnable, SETTINGS)
+    )
