@@ -14,9 +14,10 @@ from tracksieve.models.experiment import Experiment
 from tracksieve.models.learners import Boosting
 from tracksieve.models.like_model import LikeModel
 from tracksieve.operators.splitting import split_by_class
+from tracksieve.plans.releases import score_releases
 from tracksieve.queries import training
 from tracksieve.session import new_workspace, small_table
-from tracksieve.sources.tables import read_features, table_path
+from tracksieve.sources.tables import read_features, read_table, table_path
 from tracksieve.streaming import feed
 from tracksieve.streaming.runtime import StreamJob
 
@@ -79,3 +80,9 @@ def test_a_run_of_both_stages_scores_in_batches(spark, learnable, monkeypatch):
     assert_same_in_batches(
         monkeypatch, lambda: training.raw_to_recommendations(spark, learnable, SETTINGS)
     )
+
+
+def test_new_releases_are_scored_in_batches(spark, learnable, raw_model, tmp_path, monkeypatch):
+    raw_model.save(spark, str(tmp_path))
+    updates, raw = (read_table(spark, learnable, name) for name in ("track_updates", "raw_tracks"))
+    assert_same_in_batches(monkeypatch, lambda: score_releases(updates, raw, str(tmp_path)))
