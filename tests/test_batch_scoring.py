@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_table
 from tests.learnable_tables import SMALL_MODELS
+from tracksieve.models import inspection
 from tracksieve.models.experiment import Experiment
 from tracksieve.models.learners import Boosting
 from tracksieve.models.like_model import LikeModel
@@ -86,3 +87,9 @@ def test_new_releases_are_scored_in_batches(spark, learnable, raw_model, tmp_pat
     raw_model.save(spark, str(tmp_path))
     updates, raw = (read_table(spark, learnable, name) for name in ("track_updates", "raw_tracks"))
     assert_same_in_batches(monkeypatch, lambda: score_releases(updates, raw, str(tmp_path)))
+
+
+def test_shuffled_variants_are_scored_in_batches(raw_model, split, monkeypatch):
+    assert_same_in_batches(
+        monkeypatch, lambda: inspection.shuffle_importance(raw_model, split.test)
+    )
