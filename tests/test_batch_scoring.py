@@ -93,3 +93,9 @@ def test_shuffled_variants_are_scored_in_batches(raw_model, split, monkeypatch):
     assert_same_in_batches(
         monkeypatch, lambda: inspection.shuffle_importance(raw_model, split.test)
     )
+
+
+def test_candidates_for_the_top_list_are_scored_in_batches(spark, learnable, monkeypatch):
+    assert_same_in_batches(
+        monkeypatch, lambda: training.recommend_top_tracks(spark, learnable, SETTINGS)
+    )
