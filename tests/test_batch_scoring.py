@@ -99,3 +99,20 @@ def test_candidates_for_the_top_list_are_scored_in_batches(spark, learnable, mon
     assert_same_in_batches(
         monkeypatch, lambda: training.recommend_top_tracks(spark, learnable, SETTINGS)
     )
+
+
+def test_losses_add_up_over_batches_and_tasks(spark, raw_model, split, monkeypatch):
+    # With few test tracks in many tasks, some tasks have none.
+    tracks = split.train.union(split.test.orderBy("track_id").limit(3)).repartition(5, "track_id")
+    spread = replace(split, tracks=tracks)
+    deviances = [
+        raw_model.classifier.evaluateEachIteration(raw_model.examples(side))
+        for side in (spread.train, spread.test)
+    ]
+    monkeypatch.delattr(GBTClassificationModel, "evaluateEachIteration")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        curve = inspection.loss_curve(raw_model, spread).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    np.testing.assert_allclose([2 * curve.train_loss, 2 * curve.test_loss], deviances, rtol=1e-12)
