@@ -8,7 +8,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_table
+from tests.helpers import assert_same_table, plan_of
 from tests.learnable_tables import SMALL_MODELS
 from tracksieve.models import inspection
 from tracksieve.models.experiment import Experiment
@@ -116,3 +116,9 @@ def test_losses_add_up_over_batches_and_tasks(spark, raw_model, split, monkeypat
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     np.testing.assert_allclose([2 * curve.train_loss, 2 * curve.test_loss], deviances, rtol=1e-12)
+
+
+def test_held_out_tracks_pass_the_trees_once_and_without_a_shuffle(spark, learnable):
+    plan = plan_of(training.boosted_scores(spark, learnable, SETTINGS))
+    assert plan.count("boosted_margin(") == 1
+    assert "Exchange" not in plan and "UDF(" not in plan
